@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import numpy as np
@@ -9,8 +10,14 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (list, tuple, np.ndarray)):
@@ -20,8 +27,6 @@ def _norm(v):
     if isinstance(v, (np.floating,)):
         f = float(v)
         return None if math.isnan(f) else f
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
     return v
 
 
