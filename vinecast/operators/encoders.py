@@ -117,14 +117,23 @@ def _table(df: DataFrame, column: str, **values: Column) -> DataFrame:
     return df.select(F.col(column).alias(_KEY), *[v.alias(k) for k, v in values.items()])
 
 
+# Up to this many categories are numbered in one task; more are range-partitioned.
+SINGLE_TASK_CATEGORIES = 200_000
+
+
 def dense_ordinal(values: DataFrame, column: str, start: int = 0) -> DataFrame:
     """Number the distinct non-null values of ``column`` in ascending order.
 
-    The distinct values are range-partitioned by a sort; each partition numbers
-    its rows locally and adds the count of all earlier partitions, so no single
-    task ever sees all categories.
+    A category set of known small size is numbered by one window over the
+    distinct values. A larger one is range-partitioned by a sort; each partition
+    numbers its rows locally and adds the count of all earlier partitions, so no
+    single task sees all categories. That path checkpoints the sorted values so
+    a recomputation cannot move partition boundaries.
     """
     distinct = values.where(F.col(column).isNotNull()).select(column).distinct()
+    if distinct.count() <= SINGLE_TASK_CATEGORIES:
+        w = Window.orderBy(column)
+        return distinct.select(column, (F.row_number().over(w) - 1 + start).cast("int").alias("ordinal"))
     ordered = distinct.orderBy(column).select(
         column, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
     ordered = ordered.checkpoint(eager=True)
