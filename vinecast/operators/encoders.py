@@ -20,6 +20,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vinecast.session import reliable_checkpoint
+
 _KEY = "_enc_key"
 
 
@@ -136,7 +138,7 @@ def dense_ordinal(values: DataFrame, column: str, start: int = 0) -> DataFrame:
         return distinct.select(column, (F.row_number().over(w) - 1 + start).cast("int").alias("ordinal"))
     ordered = distinct.orderBy(column).select(
         column, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-    ordered = ordered.checkpoint(eager=True)
+    ordered = reliable_checkpoint(ordered)
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"), F.min("_mid").alias("_first"))
     offsets = sizes.select("_pid", "_first",
                            (F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))

@@ -16,7 +16,7 @@ from vinecast.plans.modeling import (BACKTEST_FOLDS, _forecast_rows, enriched_fr
 from vinecast.plans.panel import materialised_clean_panel
 from vinecast.plans.weather import stage_all, training_frame_of
 from vinecast.schema import HARVEST_COLUMNS
-from vinecast.session import dataset_root
+from vinecast.session import dataset_root, reliable_checkpoint
 from vinecast.sources import read_harvest, read_prior_forecast, write_table
 
 
@@ -85,7 +85,7 @@ def backfill_target(spark: SparkSession, data_dir: str, season: int = 22) -> Dat
         train_and_save(spark, data_dir)
         model = FittedModel.load(spark, path)
     raw = read_harvest(spark, data_dir).withColumn("_row_id", F.monotonically_increasing_id())
-    clean = impute.clean_panel(raw).checkpoint(eager=True)
+    clean = reliable_checkpoint(impute.clean_panel(raw))
     feats = panel.add_harvest_features(clean)
     staged = stage_all(spark, data_dir)
     scored = model.transform(enrich_op(feats.where(F.col("campana") == season),

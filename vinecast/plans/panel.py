@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vinecast.operators import impute, panel
 from vinecast.schema import HARVEST_COLUMNS
-from vinecast.session import dataset_root
+from vinecast.session import dataset_root, reliable_checkpoint
 from vinecast.sources import read_harvest, write_manifest, write_table
 
 
@@ -26,7 +26,7 @@ def materialised_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     Feature plans read the cleaned panel from many branches; checkpointing once
     cuts the five-level fill lineage that every branch would otherwise repeat.
     """
-    return cleaned_panel(spark, data_dir).checkpoint(eager=True)
+    return reliable_checkpoint(cleaned_panel(spark, data_dir))
 
 
 def clean_harvest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,3 +74,9 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder (set up first if needed)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
