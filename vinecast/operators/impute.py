@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinecast.functions.scalar import range_midpoint
+from vinecast.session import reliable_checkpoint
 
 
 def zero_to_null(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -45,14 +46,19 @@ def fill_group_mean(df: DataFrame, cols: list[str], keys: list[str]) -> DataFram
     return filled.select(*df.columns)
 
 
-def fill_cascade(df: DataFrame, col: str, levels: list[list[str]]) -> DataFrame:
+def fill_cascade(df: DataFrame, col: str, levels: list[list[str]], materialise: bool = True) -> DataFrame:
     """Apply :func:`fill_group_mean` level after level.
 
     Each level averages the values present after the level before, so a value
-    filled at one level counts in the means of the next.
+    filled at one level counts in the means of the next. Every level reads its
+    input twice (for the means and for the join), so with ``materialise`` each
+    level's result is checkpointed: the plan stays linear in the number of
+    levels instead of doubling with each one.
     """
     for keys in levels:
         df = fill_group_mean(df, [col], keys)
+        if materialise:
+            df = reliable_checkpoint(df)
     return df
 
 
@@ -99,7 +105,7 @@ def clean_panel(df: DataFrame, fill_altitude: bool = True, fill_area: bool = Tru
     out = parse_altitude(df)
     out = zero_to_null(out, ["altitud", "superficie"])
     if fill_altitude:
-        out = fill_group_mean(out, ["altitud"], ["id_estacion"])
+        out = reliable_checkpoint(fill_group_mean(out, ["altitud"], ["id_estacion"]))
     if fill_area:
         out = fill_cascade(out, "superficie", AREA_FILL_LEVELS)
     return out

@@ -118,11 +118,14 @@ def add_farm_area_features(df: DataFrame) -> DataFrame:
     return out.select(*df.columns, *FARM_AREA_FEATURES)
 
 
+def _station_growth_stats(df: DataFrame) -> DataFrame:
+    return df.groupBy("campana", "id_estacion").agg(
+        F.avg("prod_shift1_gt_shift2").alias("prod_est_mean_change"))
+
+
 def add_station_growth_share(df: DataFrame) -> DataFrame:
     """Share of rows per (season, station) whose last harvest beat the one before."""
-    stats = df.groupBy("campana", "id_estacion").agg(
-        F.avg("prod_shift1_gt_shift2").alias("prod_est_mean_change"))
-    return _join_back(df, stats, ["campana", "id_estacion"], ["prod_est_mean_change"])
+    return _join_back(df, _station_growth_stats(df), ["campana", "id_estacion"], ["prod_est_mean_change"])
 
 
 def season_moments(df: DataFrame, value: str, keys: list[str], season: str = "campana") -> DataFrame:
@@ -159,6 +162,23 @@ def accumulate_moments(moments: DataFrame, keys: list[str], frame_end: int = 0,
     return acc.select(*keys, season, F.col("_cn").alias("n"), mean.alias("mean"), var.alias("var"))
 
 
+def _yield_history_stats(df: DataFrame, value: str = "prod_he_shift1", sentinel: float = SENTINEL):
+    first_season = df.agg(F.min("campana").alias("_first_season"))
+    first = F.col("campana") == F.col("_first_season")
+    out = []
+    for keys, prefix in ((["variedad", "modo", "id_zona"], "prod_he_var_zone"),
+                         (["variedad", "modo"], "prod_he_var")):
+        acc = accumulate_moments(season_moments(df, value, keys), keys)
+        mean_c, std_c = f"{prefix}_mean_hist", f"{prefix}_std_hist"
+        stats = acc.crossJoin(F.broadcast(first_season)).select(
+            *keys, "campana",
+            F.when(first, F.lit(sentinel)).otherwise(F.col("mean")).alias(mean_c),
+            F.when(first | (F.col("n") == 1), F.lit(sentinel)).otherwise(F.sqrt("var")).alias(std_c),
+        )
+        out.append((stats, keys + ["campana"], [mean_c, std_c]))
+    return out
+
+
 def add_yield_history(df: DataFrame, value: str = "prod_he_shift1", sentinel: float = SENTINEL) -> DataFrame:
     """Expanding mean and sample deviation of ``value`` per (variety, mode[, zone])
     over all seasons up to and including the row's season.
@@ -166,40 +186,35 @@ def add_yield_history(df: DataFrame, value: str = "prod_he_shift1", sentinel: fl
     Rows of the panel's first season get the sentinel in all four columns; a
     deviation over one value is the sentinel too.
     """
-    first_season = df.agg(F.min("campana").alias("_first_season"))
     out = df
-    for keys, prefix in ((["variedad", "modo", "id_zona"], "prod_he_var_zone"),
-                         (["variedad", "modo"], "prod_he_var")):
-        acc = accumulate_moments(season_moments(df, value, keys), keys)
-        stats = acc.select(
-            *keys, "campana",
-            F.col("mean").alias(f"{prefix}_mean_hist"),
-            F.when(F.col("n") == 1, F.lit(sentinel)).otherwise(F.sqrt("var")).alias(f"{prefix}_std_hist"),
-        )
-        out = _join_back(out, stats, keys + ["campana"], [f"{prefix}_mean_hist", f"{prefix}_std_hist"])
-    out = out.crossJoin(F.broadcast(first_season))
-    first = F.col("campana") == F.col("_first_season")
-    return out.withColumns({c: F.when(first, F.lit(sentinel)).otherwise(F.col(c)) for c in HISTORY_FEATURES}) \
-        .select(*df.columns, *HISTORY_FEATURES)
+    for stats, keys, cols in _yield_history_stats(df, value, sentinel):
+        out = _join_back(out, stats, keys, cols)
+    return out
 
 
-def add_peer_yield(df: DataFrame, value: str = "prod_he_shift1", sentinel: float = SENTINEL) -> DataFrame:
-    """Mean and sample deviation of ``value`` among rows of the same season,
-    variety and mode, with and without zone. A one-row group has deviation -1."""
-    out = df
+def _peer_stats(df: DataFrame, value: str = "prod_he_shift1", sentinel: float = SENTINEL):
+    out = []
     for keys, prefix in ((["campana", "variedad", "modo", "id_zona"], "prod_he_zone"),
                          (["campana", "variedad", "modo"], "prod_he_var")):
         stats = df.groupBy(*keys).agg(
             F.avg(value).alias(f"{prefix}_mean"),
             F.when(F.count(value) == 1, F.lit(sentinel)).otherwise(F.stddev_samp(value)).alias(f"{prefix}_std"),
         )
-        out = _join_back(out, stats, keys, [f"{prefix}_mean", f"{prefix}_std"])
+        out.append((stats, keys, [f"{prefix}_mean", f"{prefix}_std"]))
     return out
 
 
-def add_aggregate_lags(df: DataFrame, sentinel: float = SENTINEL) -> DataFrame:
-    """Farm-variety and farm harvest totals of the one and two previous seasons present."""
+def add_peer_yield(df: DataFrame, value: str = "prod_he_shift1", sentinel: float = SENTINEL) -> DataFrame:
+    """Mean and sample deviation of ``value`` among rows of the same season,
+    variety and mode, with and without zone. A one-row group has deviation -1."""
     out = df
+    for stats, keys, cols in _peer_stats(df, value, sentinel):
+        out = _join_back(out, stats, keys, cols)
+    return out
+
+
+def _aggregate_lag_stats(df: DataFrame, sentinel: float = SENTINEL):
+    out = []
     for keys, (n1, n2) in ((["id_finca", "variedad"], ("prod_var_shift_1", "prod_var_shift_2")),
                            (["id_finca"], ("prod_finca_shift_1", "prod_finca_shift_2"))):
         totals = df.groupBy(*keys, "campana").agg(
@@ -210,25 +225,40 @@ def add_aggregate_lags(df: DataFrame, sentinel: float = SENTINEL) -> DataFrame:
             F.coalesce(F.lag("_total", 1).over(w), F.lit(sentinel)).alias(n1),
             F.coalesce(F.lag("_total", 2).over(w), F.lit(sentinel)).alias(n2),
         )
-        out = _join_back(out, lags, keys + ["campana"], [n1, n2])
+        out.append((lags, keys + ["campana"], [n1, n2]))
+    return out
+
+
+def add_aggregate_lags(df: DataFrame, sentinel: float = SENTINEL) -> DataFrame:
+    """Farm-variety and farm harvest totals of the one and two previous seasons present."""
+    out = df
+    for stats, keys, cols in _aggregate_lag_stats(df, sentinel):
+        out = _join_back(out, stats, keys, cols)
     return out
 
 
 def add_harvest_features(clean: DataFrame, sentinel: float = SENTINEL) -> DataFrame:
     """All 28 panel features of every cleaned row, over all seasons together.
 
-    Every feature is computed from the cleaned values; afterwards every remaining
-    null in any numeric column (the forecast season's harvest, an area or
-    altitude no group could fill) becomes the sentinel. Extra input columns pass
-    through ahead of the features.
+    Lags are added first (a window over the plot) and that frame is
+    checkpointed; every group statistic is then an aggregate of the same
+    checkpointed frame, joined back once, so the plan grows linearly with the
+    number of statistics. Features are computed from the cleaned values;
+    afterwards every remaining null in any numeric column (the forecast
+    season's harvest, an area or altitude no group could fill) becomes the
+    sentinel. Extra input columns pass through ahead of the features.
     """
+    from vinecast.session import reliable_checkpoint
     base = clean.columns
-    out = add_farm_area_features(clean)
-    out = add_harvest_lags(out, sentinel)
-    out = add_station_growth_share(out)
-    out = add_yield_history(out, sentinel=sentinel)
-    out = add_aggregate_lags(out, sentinel)
-    out = add_peer_yield(out, sentinel=sentinel)
+    lagged = reliable_checkpoint(add_harvest_lags(clean, sentinel))
+    out = add_farm_area_features(lagged)
+    out = _join_back(out, _station_growth_stats(lagged), ["campana", "id_estacion"], ["prod_est_mean_change"])
+    for stats, keys, cols in _yield_history_stats(lagged, sentinel=sentinel):
+        out = _join_back(out, stats, keys, cols)
+    for stats, keys, cols in _aggregate_lag_stats(lagged, sentinel):
+        out = _join_back(out, stats, keys, cols)
+    for stats, keys, cols in _peer_stats(lagged, sentinel=sentinel):
+        out = _join_back(out, stats, keys, cols)
     out = out.select(*base, *HARVEST_FEATURES)
     numeric = [f.name for f in out.schema.fields
                if f.dataType.typeName() in ("integer", "long", "double", "float")]

@@ -60,29 +60,43 @@ def fill_by_partition_mean(df: DataFrame, cols: list[str], keys: list[str]) -> D
     return df.withColumns({c: F.coalesce(F.col(c), F.avg(c).over(w)) for c in cols})
 
 
-def daily_weather_wide(daily: DataFrame) -> DataFrame:
-    """January-June monthly weather, filled, as flat ``<measure>Month<m>`` columns.
+def daily_weather_long(daily: DataFrame) -> DataFrame:
+    """January-June monthly weather, filled, one row per (year, station, month 1-6).
 
-    Rain, snow and gust gaps become 0; other gaps take the measure's mean for the
-    same station and calendar month. After the pivot a month absent for a
-    station-year takes that column's mean over the station's years.
+    Every station-year present gets all six months. Rain, snow and gust gaps in
+    a month with readings become 0; any other gap, and every measure of a month
+    without readings, takes the measure's mean for the same station and calendar
+    month over the station's years.
     """
     monthly = monthly_rollup(daily, MONTHS)
     zero = [m for m in MONTHLY_MEASURES if any(f in m for f in ZERO_FILLED_FAMILIES)]
-    other = [m for m in MONTHLY_MEASURES if m not in zero]
-    monthly = monthly.withColumns({m: F.coalesce(F.col(m), F.lit(0.0)) for m in zero})
-    monthly = fill_by_partition_mean(monthly, other, ["id_estacion", "month"])
-    wide = pivot_months(monthly, ["year", "id_estacion"], MONTHLY_MEASURES, "{m}Month{k}")
-    flat = [f"{m}Month{k}" for m in MONTHLY_MEASURES for k in MONTHS]
-    return fill_by_partition_mean(wide, flat, ["id_estacion"])
+    months = daily.sparkSession.createDataFrame([(m,) for m in MONTHS], "month int")
+    grid = monthly.select("year", "id_estacion").distinct().crossJoin(F.broadcast(months))
+    full = grid.join(monthly.withColumn("_present", F.lit(True)), ["year", "id_estacion", "month"], "left")
+    full = full.withColumns({m: F.when(F.col("_present"), F.coalesce(F.col(m), F.lit(0.0))) for m in zero})
+    w = Window.partitionBy("id_estacion", "month")
+    return full.select("year", "id_estacion", "month",
+                       *[F.coalesce(F.col(m), F.avg(m).over(w)).alias(m) for m in MONTHLY_MEASURES])
 
 
 def daily_weather_table(daily: DataFrame) -> DataFrame:
-    """One row per (year, station); each measure is an array of its six months."""
-    wide = daily_weather_wide(daily)
-    return wide.select(
-        F.col("year").cast("int"), F.col("id_estacion"),
-        *[F.array(*[F.col(f"{m}Month{k}") for k in MONTHS]).alias(m) for m in MONTHLY_MEASURES])
+    """One row per (year, station); each measure is an array of its six months.
+
+    The six monthly rows of a station-year are gathered with one bounded
+    ``collect_list`` (at most six structs per group) and sorted by month.
+    """
+    long = daily_weather_long(daily)
+    packed = long.groupBy("year", "id_estacion").agg(
+        F.array_sort(F.collect_list(F.struct("month", *MONTHLY_MEASURES))).alias("_months"))
+    return packed.select(F.col("year").cast("int"), F.col("id_estacion"),
+                         *[F.col("_months").getField(m).alias(m) for m in MONTHLY_MEASURES])
+
+
+def daily_weather_wide(daily: DataFrame) -> DataFrame:
+    """The station-year table with each month as its own ``<measure>Month<m>`` column."""
+    table = daily_weather_table(daily)
+    return table.select("year", "id_estacion",
+                        *[F.col(m)[k - 1].alias(f"{m}Month{k}") for m in MONTHLY_MEASURES for k in MONTHS])
 
 
 def add_daily_totals(table: DataFrame) -> DataFrame:
