@@ -63,13 +63,13 @@ class ModelSpec:
             steps.append(ENCODERS[name](fit_rows, column, **opts))
         encoded = _apply(steps, train)
         inputs = _input_columns(steps, self.columns)
-        vec_cols = [c for c, _ in inputs]
+        vec_cols = [INPUT_PREFIX + c for c, _ in inputs]
         keep = vec_cols + [self.label] + ([self.weight] if self.weight else [])
         assembled = _assemble_inputs(encoded, inputs).where(F.col(self.label).isNotNull()).select(*keep)
         # The regressor makes several passes over its input (split finding, then
         # one per tree level); keep the encoded rows instead of re-joining them.
         assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
-        hints = [VectorSizeHint(inputCol=c, size=int(kind.split(":")[1]), handleInvalid="error")
+        hints = [VectorSizeHint(inputCol=INPUT_PREFIX + c, size=int(kind.split(":")[1]), handleInvalid="error")
                  for c, kind in inputs if kind != "scalar"]
         assembler = VectorAssembler(inputCols=vec_cols, outputCol="features", handleInvalid="keep")
         try:
@@ -122,14 +122,19 @@ def _input_columns(steps: list[E.FittedStep], columns: list[str]) -> list[tuple[
     return out
 
 
+INPUT_PREFIX = "_x_"
+
+
 def _assemble_inputs(df: DataFrame, inputs: list[tuple[str, str]]) -> DataFrame:
+    """Add the model's input columns (prefixed, so the row's own columns stay
+    untouched): scalars as doubles with nulls as the fill value, arrays as vectors."""
     cols = {}
     for name, kind in inputs:
         if kind == "scalar":
-            cols[name] = F.coalesce(F.col(name).cast("double"), F.lit(FILL))
+            cols[INPUT_PREFIX + name] = F.coalesce(F.col(name).cast("double"), F.lit(FILL))
         else:
             src = name[: -len("_vec")]
-            cols[name] = array_to_vector(F.transform(F.col(src), lambda x: x.cast("double")))
+            cols[INPUT_PREFIX + name] = array_to_vector(F.transform(F.col(src), lambda x: x.cast("double")))
     return df.withColumns(cols)
 
 

@@ -142,3 +142,62 @@ def pca_features(spark: SparkSession, data_dir: str) -> DataFrame:
         run += e / total
         rows.append((i + 1, e / total, run))
     return spark.createDataFrame(rows, "component int, explained_variance_ratio double, cumulative double")
+
+
+ISOLATION_COLUMNS = ["superficie", "altitud", "prod_shift1", "prod_shift2", "prod_he_shift1"]
+
+
+def isolation_flag(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 42) -> DataFrame:
+    """Outlier flag of the panel feature rows from isolation trees fitted on seasons 14-21."""
+    from vinecast.operators.isolation import fit_isolation_forest, isolation_scores
+    from vinecast.plans.panel import harvest_features_frame
+    from vinecast.session import reliable_checkpoint
+    feats = reliable_checkpoint(harvest_features_frame(spark, data_dir))
+    forest = fit_isolation_forest(feats.where(F.col("campana").between(14, 21)), ISOLATION_COLUMNS,
+                                  trees=trees, seed=seed)
+    return isolation_scores(feats, forest).drop("iso_score")
+
+
+# Season-window yield inputs of the two-stage model; prefixed so they never
+# collide with the panel's own expanding-history columns.
+WINDOW_YIELD_COLUMNS = [f"window_{c}" for c in (
+    "prod_he_mean_year", "prod_he_std_year", "prod_he_var_mean_year", "prod_he_var_std_year",
+    "prod_he_mean_hist", "prod_he_std_hist", "prod_he_var_mean_hist", "prod_he_var_std_hist")]
+
+
+def two_stage_forecast(spark: SparkSession, data_dir: str, season: int = 22, cutoff: int = 20,
+                       trees: int = 200) -> DataFrame:
+    """Season forecast after predicting unknown areas with a model, adding
+    previous-season and prior-seasons yield features, and fitting the final
+    forest with old seasons down-weighted."""
+    from vinecast.operators.models import final_forest
+    from vinecast.session import reliable_checkpoint
+    filled = fill_by_model(spark, data_dir).drop("superficie_real")
+    filled = impute.zero_to_null(filled, ["altitud"])
+    filled = reliable_checkpoint(impute.fill_group_mean(filled, ["altitud"], ["id_estacion"]))
+    feats = panel.add_harvest_features(filled)
+    rows = reliable_checkpoint(_attach_window_yield(feats, filled))
+    spec = final_forest(trees=trees)
+    spec.columns = list(WINDOW_YIELD_COLUMNS)
+    spec.weight = "_weight"
+    train = rows.where(F.col("campana").between(14, season - 1)).withColumn(
+        "_weight", F.when(F.col("campana") < cutoff, 0.1).otherwise(1.0))
+    model = spec.fit(train)
+    return _forecast_rows(model.transform(rows.where(F.col("campana") == season)))
+
+
+def _attach_window_yield(feats: DataFrame, filled: DataFrame) -> DataFrame:
+    """Window-yield statistics joined on their group keys (one row per group)."""
+    out = feats
+    for window, suffix in (("previous", "year"), ("prior", "hist")):
+        frame = (-1, -1) if window == "previous" else (None, -1)
+        rows = panel.positive_yield(filled)
+        for keys, prefix in ((["variedad", "modo", "id_zona"], "prod_he"), (["variedad", "modo"], "prod_he_var")):
+            st = panel.season_window_stats(filled, rows, keys, frame)
+            m, s = f"window_{prefix}_mean_{suffix}", f"window_{prefix}_std_{suffix}"
+            ok = F.col("campana").between(18, 22) & (F.col("n") > 0)
+            st = st.select(*keys, "campana", F.when(ok, F.col("mean")).alias(m),
+                           F.when(ok, F.when(F.col("n") == 1, F.lit(-1.0)).otherwise(F.sqrt("var"))).alias(s))
+            out = out.join(st, [*keys, "campana"], "left").select(*feats.columns, *[c for c in out.columns
+                                                                                   if c not in feats.columns], m, s)
+    return out
