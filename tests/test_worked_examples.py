@@ -203,3 +203,24 @@ def test_rmse_and_mape(spark):
     df = spark.createDataFrame([(10.0, 13.0, 1.0), (20.0, 16.0, 1.0)], "produccion double, prediction double, superficie double")
     m = validation.forecast_metrics(df).first()
     assert m.rmse == pytest.approx(math.sqrt(12.5)) and m.mape == pytest.approx(0.25)
+
+
+def test_export_rounding_works_on_the_binary_value(spark):
+    from vinecast.functions.scalar import round_measures
+    got = spark.range(1).select(round_measures(F.lit(1.015)).alias("r"), round_measures(F.lit(2.675)).alias("s")).first()
+    assert (got.r, got.s) == (1.01, 2.67)
+
+
+def test_frame_helpers(spark):
+    from vinecast.operators import frames
+    df = spark.createDataFrame([(19, 1.0, "a"), (20, 0.0, None), (21, 2.0, "c")], "campana int, `Sup-A` double, t string")
+    assert frames.normalize_names(df).columns == ["campana", "sup_a", "t"]
+    assert frames.select_family(df, like="Sup").columns == ["Sup-A"]
+    assert frames.select_family(df, dtype="string", drop=True).columns == ["campana", "Sup-A"]
+    train, test = frames.holdout_split(df, 20)
+    assert (train.count(), test.count()) == (2, 1)
+    train, _ = frames.holdout_split(df, 20, earlier_only=True)
+    assert train.count() == 1
+    assert frames.filter_valid_rows(df, positive=["Sup-A"], not_null=["t"]).count() == 2
+    assert frames.union_slices([df, df]).count() == 6
+    assert frames.top_rows(df, [F.col("Sup-A").desc()], 1).first().campana == 21

@@ -97,3 +97,29 @@ def round_half_away(col: Column | str, places: int = 2) -> Column:
     """Round half away from zero to ``places`` decimals."""
     c = F.col(col) if isinstance(col, str) else col
     return F.round(c, places)
+
+
+def calendar_parts(ts: Column | str) -> dict[str, Column]:
+    """Year, month, hour, date and full month name of a timestamp (no zone shift)."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return {"year": F.year(c), "month": F.month(c), "hour": F.hour(c), "date": F.to_date(c),
+            "month_name": F.date_format(c, "MMMM")}
+
+
+def rate_to_total(col: Column | str, hours: int = 24) -> Column:
+    """An hourly-rate mean turned into a period total (24 for a day, 12 for a half day)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c * F.lit(hours)
+
+
+def row_max(cols) -> Column:
+    """Largest non-null value across columns."""
+    return F.greatest(*_cols(cols))
+
+
+def round_measures(col: Column | str, places: int = 2) -> Column:
+    """Round as the exported forecast does: scale, round half to even on the
+    scaled binary value, scale back (so 1.015 gives 1.01)."""
+    c = F.col(col) if isinstance(col, str) else col
+    scale = float(10 ** places)
+    return F.rint(c * F.lit(scale)) / F.lit(scale)

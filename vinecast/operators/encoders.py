@@ -90,7 +90,7 @@ class FittedStep:
     def save(self, path: str) -> None:
         meta = {"kind": self.kind, "column": self.column, "output": self.output, "params": self.params,
                 "has_table": self.table is not None}
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1) \
             .write.mode("overwrite").text(f"{path}/meta")
         if self.table is not None:

@@ -89,7 +89,8 @@ def make_regressor(kind: str, params: dict, label: str, weight: str | None):
             numTrees=params.get("trees", 200), minInstancesPerNode=params.get("min_leaf", 3),
             featureSubsetStrategy=params.get("max_features", "sqrt"),
             subsamplingRate=params.get("subsample", 1.0), seed=params.get("seed", 42),
-            maxDepth=params.get("max_depth", 14), maxBins=params.get("max_bins", 64), **common)
+            maxDepth=params.get("max_depth", 12), maxBins=params.get("max_bins", 32),
+            cacheNodeIds=True, maxMemoryInMB=params.get("max_memory_mb", 1024), **common)
     if kind == "tree":
         return DecisionTreeRegressor(maxDepth=params.get("max_depth", 30), minInstancesPerNode=1,
                                      maxBins=params.get("max_bins", 256), seed=params.get("seed", 42),
@@ -166,7 +167,7 @@ class FittedModel:
         return list(zip(self.feature_names(), [float(x) for x in imp]))
 
     def save(self, path: str) -> None:
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         meta = {"inputs": self.inputs, "regressor": self.regressor, "steps": len(self.steps)}
         spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1) \
             .write.mode("overwrite").text(f"{path}/meta")

@@ -12,7 +12,7 @@ from vinecast.operators.weather import enrich_with_weather as enrich_op
 from vinecast.operators import impute, panel
 from vinecast.plans.encoding import fit_rows
 from vinecast.plans.modeling import (BACKTEST_FOLDS, _forecast_rows, enriched_frame, group_mean_baseline,
-                                     model_path, train_and_save)
+                                     saved_model)
 from vinecast.plans.panel import materialised_clean_panel
 from vinecast.plans.weather import stage_all, training_frame_of
 from vinecast.schema import HARVEST_COLUMNS
@@ -77,13 +77,7 @@ def backfill_target(spark: SparkSession, data_dir: str, season: int = 22) -> Dat
     very row it was made for, repeated rows included. The result replaces the
     stored back-filled panel on every run.
     """
-    from vinecast.operators.models import FittedModel
-    path = model_path(spark, data_dir)
-    try:
-        model = FittedModel.load(spark, path)
-    except Exception:
-        train_and_save(spark, data_dir)
-        model = FittedModel.load(spark, path)
+    model = saved_model(spark, data_dir)
     raw = read_harvest(spark, data_dir).withColumn("_row_id", F.monotonically_increasing_id())
     clean = reliable_checkpoint(impute.clean_panel(raw))
     feats = panel.add_harvest_features(clean)

@@ -10,7 +10,9 @@ the driver.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from vinecast.operators import models as M
 from vinecast.operators import validation as V
 from vinecast.operators.panel import HARVEST_FEATURES
 from vinecast.operators.weather import enrich_with_weather as enrich_op
-from vinecast.plans.weather import stage_all, training_frame_of
+from vinecast.plans.weather import stage_all, staged_inputs, training_frame_of
 from vinecast.schema import CATEGORICAL_COLUMNS, FORECAST_KEYS, PREDICTION_ID_COLUMNS
 from vinecast.session import dataset_root, run_root, stage
 from vinecast.sources import export_forecast
@@ -31,26 +33,42 @@ NUMERIC_FEATURES = ["altitud", "superficie", "campana"] + [c for c in HARVEST_FE
                                                             if c not in CATEGORICAL_COLUMNS]
 
 
-def enriched_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All enriched panel rows (every season), staged to shared storage."""
-    staged = stage_all(spark, data_dir)
+def enriched_frame(spark: SparkSession, data_dir: str, reuse_staged: bool = False) -> DataFrame:
+    """All enriched panel rows (every season), staged to shared storage.
+
+    With ``reuse_staged`` the staged feature tables of an earlier preparation
+    run are read as they are (built first if missing), as a scoring run does;
+    otherwise they are rebuilt from the raw tables.
+    """
+    staged = staged_inputs(spark, data_dir) if reuse_staged else stage_all(spark, data_dir)
     enriched = enrich_op(staged["harvest_features"], staged["daily_weather_features"],
                          staged["hourly_weather_features"])
     return stage(enriched, f"{run_root(spark)}/enriched")
 
 
+def run_concurrently(tasks: list, workers: int | None = None) -> list:
+    """Run independent driver-side calls (each submitting its own Spark jobs) in
+    threads, so small jobs of different fits overlap on the cluster."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=workers or min(len(tasks), 4)) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
+def score_fold(spec: M.ModelSpec, frame: DataFrame, k: int) -> tuple:
+    """Fit on seasons < k, score seasons < k and season k."""
+    train = frame.where(F.col("campana") < k)
+    test = frame.where(F.col("campana") == k)
+    model = spec.fit(train)
+    tr = model.transform(train).agg(F.count(F.lit(1)).alias("n"), V.rmse().alias("r")).first()
+    te = model.transform(test).agg(F.count(F.lit(1)).alias("n"), V.rmse().alias("r")).first()
+    log.info("fold %s: train rmse %s, test rmse %s", k, tr.r, te.r)
+    return (k, tr.n, te.n, tr.r, te.r)
+
+
 def backtest(spec: M.ModelSpec, frame: DataFrame, folds=BACKTEST_FOLDS) -> list[tuple]:
     """Walk-forward: for each fold k fit on seasons < k, score season k."""
-    results = []
-    for k in folds:
-        train = frame.where(F.col("campana") < k)
-        test = frame.where(F.col("campana") == k)
-        model = spec.fit(train)
-        tr = model.transform(train).agg(F.count(F.lit(1)).alias("n"), V.rmse().alias("r")).first()
-        te = model.transform(test).agg(F.count(F.lit(1)).alias("n"), V.rmse().alias("r")).first()
-        log.info("fold %s: train rmse %s, test rmse %s", k, tr.r, te.r)
-        results.append((k, tr.n, te.n, tr.r, te.r))
-    return results
+    return run_concurrently([lambda k=k: score_fold(spec, frame, k) for k in folds])
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str = "final_forest") -> str:
@@ -62,25 +80,31 @@ def train_and_save(spark: SparkSession, data_dir: str, trees: int = 200) -> Data
     seasons 14-21 saved for scoring. Returns the fold scores."""
     frame = training_frame_of(enriched_frame(spark, data_dir))
     spec = M.final_forest(trees=trees)
-    scores = backtest(spec, frame)
-    spec.fit(frame).save(model_path(spark, data_dir))
+    tasks = [lambda k=k: score_fold(spec, frame, k) for k in BACKTEST_FOLDS]
+    tasks.append(lambda: spec.fit(frame).save(model_path(spark, data_dir)))
+    scores = run_concurrently(tasks)[:-1]
     return spark.createDataFrame(
         scores, "season int, train_rows bigint, test_rows bigint, train_rmse double, test_rmse double")
 
 
+def saved_model(spark: SparkSession, data_dir: str) -> M.FittedModel:
+    """The model saved by :func:`train_and_save`, trained first if none is saved."""
+    path = model_path(spark, data_dir)
+    try:
+        return M.FittedModel.load(spark, path)
+    except AnalysisException:
+        train_and_save(spark, data_dir)
+        return M.FittedModel.load(spark, path)
+
+
 def _forecast_rows(scored: DataFrame) -> DataFrame:
     return sort_forecast(scored.select(*FORECAST_KEYS, F.col("prediction").alias("produccion")))
 
 
 def score_season(spark: SparkSession, data_dir: str, season: int = 22) -> DataFrame:
     """Season-22 forecast from the saved model, written as the submission file."""
-    path = model_path(spark, data_dir)
-    try:
-        model = M.FittedModel.load(spark, path)
-    except Exception:
-        train_and_save(spark, data_dir)
-        model = M.FittedModel.load(spark, path)
-    rows = enriched_frame(spark, data_dir).where(F.col("campana") == season)
+    model = saved_model(spark, data_dir)
+    rows = enriched_frame(spark, data_dir, reuse_staged=True).where(F.col("campana") == season)
     forecast = _forecast_rows(model.transform(rows))
     export_forecast(forecast, f"{dataset_root(spark, data_dir)}/forecast")
     return forecast
@@ -91,9 +115,10 @@ def forecast_end_to_end(spark: SparkSession, data_dir: str, season: int = 22, tr
     enriched = enriched_frame(spark, data_dir)
     frame = training_frame_of(enriched)
     spec = M.final_forest(trees=trees)
-    for k, ntr, nte, rtr, rte in backtest(spec, frame):
+    tasks = [lambda k=k: score_fold(spec, frame, k) for k in BACKTEST_FOLDS] + [lambda: spec.fit(frame)]
+    *scores, model = run_concurrently(tasks)
+    for k, ntr, nte, rtr, rte in scores:
         log.info("season %s: %s train rows rmse %.2f, %s test rows rmse %.2f", k, ntr, rtr, nte, rte)
-    model = spec.fit(frame)
     forecast = _forecast_rows(model.transform(enriched.where(F.col("campana") == season)))
     export_forecast(forecast, f"{run_root(spark)}/forecast")
     return forecast
@@ -160,11 +185,13 @@ def seed_ensemble(spark: SparkSession, data_dir: str, test_season: int = 21, run
                   trees: int = 200) -> DataFrame:
     """Mean and population spread of ``runs`` forests with seeds 42 x (1 + i)."""
     train, test = holdout(spark, data_dir, test_season)
+    models = run_concurrently([lambda i=i: M.final_forest(trees=trees, seed=42 * (1 + i)).fit(train)
+                               for i in range(runs)])
     scored = test
     names = []
-    for i in range(runs):
+    for i, model in enumerate(models):
         name = f"_p{i}"
-        scored = M.final_forest(trees=trees, seed=42 * (1 + i)).fit(train).transform(scored, output=name)
+        scored = model.transform(scored, output=name)
         names.append(name)
     preds = F.array(*[F.col(n) for n in names])
     mean = F.aggregate(preds, F.lit(0.0), lambda a, x: a + x) / len(names)
@@ -228,11 +255,14 @@ def segmented_forecast(spark: SparkSession, data_dir: str, test_season: int = 21
 def grid_search(spark: SparkSession, data_dir: str, trees=(100, 200), min_leaf=(1, 3, 5)) -> DataFrame:
     """Walk-forward mean test RMSE of each forest setting; the best is refitted and saved."""
     frame = training_frame_of(enriched_frame(spark, data_dir))
+    combos = [(t, m) for t in trees for m in min_leaf]
+    tasks = [lambda t=t, m=m, k=k: score_fold(M.final_forest(trees=t, min_leaf=m), frame, k)
+             for t, m in combos for k in BACKTEST_FOLDS]
+    results = run_concurrently(tasks)
     rows = []
-    for t in trees:
-        for m in min_leaf:
-            scores = backtest(M.final_forest(trees=t, min_leaf=m), frame)
-            rows.append((f"min_leaf={m},trees={t}", sum(s[4] for s in scores) / len(scores), t, m))
+    for i, (t, m) in enumerate(combos):
+        scores = results[i * len(BACKTEST_FOLDS):(i + 1) * len(BACKTEST_FOLDS)]
+        rows.append((f"min_leaf={m},trees={t}", sum(s[4] for s in scores) / len(scores), t, m))
     rows.sort(key=lambda r: (r[1], r[0]))
     best = rows[0]
     M.final_forest(trees=best[2], min_leaf=best[3]).fit(frame).save(model_path(spark, data_dir, "grid_best"))
@@ -242,12 +272,7 @@ def grid_search(spark: SparkSession, data_dir: str, trees=(100, 200), min_leaf=(
 
 def feature_importance(spark: SparkSession, data_dir: str, top: int = 50) -> DataFrame:
     """Impurity importances of the saved final forest's inputs, top ``top``."""
-    path = model_path(spark, data_dir)
-    try:
-        model = M.FittedModel.load(spark, path)
-    except Exception:
-        train_and_save(spark, data_dir)
-        model = M.FittedModel.load(spark, path)
+    model = saved_model(spark, data_dir)
     imps = sorted(model.importances(), key=lambda x: (-x[1], x[0]))[:top]
     return spark.createDataFrame([(n, v, i + 1) for i, (n, v) in enumerate(imps)],
                                  "feature string, importance double, rank int")

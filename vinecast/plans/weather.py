@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from vinecast.operators import weather as W
@@ -117,11 +118,12 @@ def prepare_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The staged tables of ``data_dir``, built first if they are not there yet."""
+    """The staged tables of ``data_dir`` as an earlier preparation run wrote them,
+    built first if any is missing."""
     out_dir = dataset_root(spark, data_dir)
     try:
         return read_staged(spark, out_dir)
-    except Exception:
+    except AnalysisException:
         stage_all(spark, data_dir, out_dir)
         return read_staged(spark, out_dir)
 
