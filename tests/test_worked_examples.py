@@ -207,8 +207,11 @@ def test_rmse_and_mape(spark):
 
 def test_export_rounding_works_on_the_binary_value(spark):
     from vinecast.functions.scalar import round_measures
-    got = spark.range(1).select(round_measures(F.lit(1.015)).alias("r"), round_measures(F.lit(2.675)).alias("s")).first()
-    assert (got.r, got.s) == (1.01, 2.67)
+    # 1.015 * 100 is 101.4999... in binary, so it rounds down, unlike decimal
+    # half-up rounding; 2.675 * 100 is exactly 267.5 and goes to the even 268.
+    got = spark.range(1).select(round_measures(F.lit(1.015)).alias("r"), round_measures(F.lit(2.675)).alias("s"),
+                                F.round(F.lit(1.015), 2).alias("half_up")).first()
+    assert (got.r, got.s, got.half_up) == (1.01, 2.68, 1.02)
 
 
 def test_frame_helpers(spark):
