@@ -10,6 +10,8 @@ key (station, variety) would instead send a whole group to one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,20 +48,36 @@ def fill_group_mean(df: DataFrame, cols: list[str], keys: list[str]) -> DataFram
     return filled.select(*df.columns)
 
 
-def fill_cascade(df: DataFrame, col: str, levels: list[list[str]], materialise: bool = True) -> DataFrame:
-    """Apply :func:`fill_group_mean` level after level.
+def fill_cascade(df: DataFrame, col: str, levels: list[list[str]]) -> DataFrame:
+    """Fill nulls in ``col`` with group means, level after level.
 
     Each level averages the values present after the level before, so a value
-    filled at one level counts in the means of the next. Every level reads its
-    input twice (for the means and for the join), so with ``materialise`` each
-    level's result is checkpointed: the plan stays linear in the number of
-    levels instead of doubling with each one.
+    filled at one level counts in the means of the next (a repeated row counts
+    each time). Rows sharing every level's key ("cells") always receive the same
+    fill, so the cascade runs on a per-cell table of row count, known count and
+    known sum: each level is one aggregate and join over cells, the cell table
+    is checkpointed between levels so the plan stays linear, and the panel is
+    joined to the final fill once. A row with a null key is not filled at the
+    levels that use that key.
     """
+    cell_keys = list(dict.fromkeys(k for level in levels for k in level))
+    cells = df.groupBy(*cell_keys).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(col).alias("_known"),
+        F.coalesce(F.sum(col), F.lit(0.0)).alias("_sum"))
+    cells = cells.withColumn("_fill", F.lit(None).cast("double"))
     for keys in levels:
-        df = fill_group_mean(df, [col], keys)
-        if materialise:
-            df = reliable_checkpoint(df)
-    return df
+        unknown = F.col("_rows") - F.col("_known")
+        has_fill = F.col("_fill").isNotNull()
+        level = cells.groupBy(*keys).agg(F.try_divide(
+            F.sum(F.col("_sum") + F.when(has_fill, unknown * F.col("_fill")).otherwise(0.0)),
+            F.sum(F.col("_known") + F.when(has_fill, unknown).otherwise(0))).alias("_mean"))
+        cells = cells.join(level, keys, "left").withColumn("_fill", F.coalesce("_fill", "_mean")).drop("_mean")
+        cells = reliable_checkpoint(cells)
+    fills = cells.select(*[F.col(k).alias(f"_cell_{k}") for k in cell_keys], "_fill")
+    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(fills[f"_cell_{k}"]) for k in cell_keys])
+    out = df.join(fills, cond, "left")
+    return out.withColumn(col, F.coalesce(F.col(col), F.col("_fill").cast(df.schema[col].dataType))) \
+        .select(*df.columns)
 
 
 def fill_global_mean(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -105,7 +123,7 @@ def clean_panel(df: DataFrame, fill_altitude: bool = True, fill_area: bool = Tru
     out = parse_altitude(df)
     out = zero_to_null(out, ["altitud", "superficie"])
     if fill_altitude:
-        out = reliable_checkpoint(fill_group_mean(out, ["altitud"], ["id_estacion"]))
+        out = fill_group_mean(out, ["altitud"], ["id_estacion"])
     if fill_area:
         out = fill_cascade(out, "superficie", AREA_FILL_LEVELS)
     return out
