@@ -227,3 +227,17 @@ def test_frame_helpers(spark):
     assert frames.filter_valid_rows(df, positive=["Sup-A"], not_null=["t"]).count() == 2
     assert frames.union_slices([df, df]).count() == 6
     assert frames.top_rows(df, [F.col("Sup-A").desc()], 1).first().campana == 21
+
+
+@pytest.mark.parametrize("accuracy", [1_000_000, 50])
+def test_exact_quantiles_match_numpy(spark, accuracy):
+    import numpy as np
+    from vinecast.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(7)
+    # Heavy ties (a third of the values are 0) plus a continuous tail and nulls.
+    values = [0.0] * 700 + [float(v) for v in rng.normal(50, 20, 1400)] + [None] * 30
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0, 0.2, 0.25, 0.5, 0.75, 0.9, 1]
+    got = exact_quantiles(df, "x", probs, accuracy=accuracy)
+    want = np.percentile([v for v in values if v is not None], [p * 100 for p in probs])
+    assert got == pytest.approx(list(want), rel=1e-12, abs=1e-9)

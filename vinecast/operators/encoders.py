@@ -295,8 +295,9 @@ def fit_random_effect(fit: DataFrame, column: str, target: str = "produccion") -
 
 def fit_quantile_bins(fit: DataFrame, column: str, bins: int = 5, output: str | None = None) -> FittedStep:
     """Equal-frequency bins: edges at interpolated quantiles, repeated edges merged."""
+    from vinecast.operators.quantiles import exact_quantiles
     probs = [i / bins for i in range(bins + 1)]
-    edges = _scalar(fit.where(F.col(column).isNotNull()), F.percentile(column, probs)) or []
+    edges = [e for e in exact_quantiles(fit, column, probs) if e is not None]
     merged = sorted(set(float(e) for e in edges))
     return FittedStep("bins", column, output or f"{column}_bin", {"edges": merged})
 

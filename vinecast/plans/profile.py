@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vinecast.operators import profile as PR
+from vinecast.operators.quantiles import exact_quantiles
 from vinecast.operators.validation import hashed_unit
 from vinecast.operators.weather import DAILY_FEATURES, HOURLY_FEATURES
 from vinecast.plans.panel import materialised_clean_panel, season_abs_change
@@ -62,11 +63,13 @@ def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tukey_filter(spark: SparkSession, data_dir: str, factor: float = 1.5) -> DataFrame:
+    """Rows whose harvest lies within ``factor`` interquartile ranges of the quartiles."""
     h = read_harvest(spark, data_dir)
-    q = h.agg(F.percentile("produccion", [0.25, 0.75]).alias("q"))
-    iqr = F.col("q")[1] - F.col("q")[0]
-    lo, hi = F.col("q")[0] - factor * iqr, F.col("q")[1] + factor * iqr
-    return h.crossJoin(F.broadcast(q)).where(F.col("produccion").between(lo, hi)).select(*HARVEST_COLUMNS)
+    q1, q3 = exact_quantiles(h, "produccion", [0.25, 0.75])
+    if q1 is None:
+        return h.where(F.lit(False)).select(*HARVEST_COLUMNS)
+    iqr = q3 - q1
+    return h.where(F.col("produccion").between(q1 - factor * iqr, q3 + factor * iqr)).select(*HARVEST_COLUMNS)
 
 
 def random_split(spark: SparkSession, data_dir: str, share: float = 0.2, seed: int = 42) -> DataFrame:
