@@ -241,3 +241,26 @@ def test_exact_quantiles_match_numpy(spark, accuracy):
     got = exact_quantiles(df, "x", probs, accuracy=accuracy)
     want = np.percentile([v for v in values if v is not None], [p * 100 for p in probs])
     assert got == pytest.approx(list(want), rel=1e-12, abs=1e-9)
+
+
+@pytest.mark.parametrize("accuracy", [1_000_000, 50])
+def test_grouped_quantiles_match_numpy(spark, accuracy):
+    import numpy as np
+    from vinecast.operators.quantiles import grouped_quantiles
+    rng = np.random.default_rng(11)
+    rows = [("hot", 0.0)] * 900 + [("hot", float(v)) for v in rng.normal(10, 3, 600)]
+    rows += [("one", 5.0), ("two", 1.0), ("two", 3.0)] + [("wide", float(v)) for v in rng.exponential(100, 333)]
+    rows += [("hot", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.25, 0.5, 0.75]
+    got = {r.g: r.q for r in grouped_quantiles(df, ["g"], "x", probs, accuracy=accuracy).collect()}
+    for g in ("hot", "one", "two", "wide"):
+        vals = [x for k, x in rows if k == g and x is not None]
+        assert got[g] == pytest.approx(list(np.percentile(vals, [25, 50, 75])), rel=1e-12, abs=1e-9)
+
+
+def test_threshold_by_median(spark):
+    fit = spark.createDataFrame([(1, 1.0), (1, 2.0), (1, 100.0), (2, 3.0), (2, 4.0)], "c int, produccion double")
+    got = [r.c_code for r in E.fit_threshold(fit, "c", method="median").transform(
+        spark.createDataFrame([(1,), (2,)], "c int")).orderBy("c").collect()]
+    assert got == [0, 1]    # overall median 3; category medians 2 and 3.5

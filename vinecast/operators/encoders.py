@@ -180,27 +180,28 @@ def fit_quantile_rank(fit: DataFrame, column: str, target: str = "produccion",
     """Code = number of cut points <= the category's mean target, cuts being
     interpolated quantiles of the category means. Unseen categories get the mean
     of the category means (in target units)."""
+    from vinecast.operators.quantiles import exact_quantiles
     means = _seen(fit, column).where(F.col(target).isNotNull()).groupBy(column).agg(F.avg(target).alias("m"))
-    cuts = means.agg(F.percentile("m", list(probs)).alias("cuts"), F.avg("m").alias("unseen"))
-    t = means.crossJoin(F.broadcast(cuts)).select(
-        F.col(column).alias(_KEY),
-        F.aggregate("cuts", F.lit(0), lambda acc, c: acc + F.when(F.col("m") >= c, 1).otherwise(0))
-        .cast("double").alias("code"))
-    unseen = cuts.first().unseen
+    cuts = [c for c in exact_quantiles(means, "m", list(probs)) if c is not None]
+    unseen = _scalar(means, F.avg("m"))
+    code = sum((F.when(F.col("m") >= F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
+    t = means.select(F.col(column).alias(_KEY), code.cast("double").alias("code"))
     return FittedStep("lookup", column, f"{column}_code", {"default": unseen, "type": "double"}, t)
 
 
 def fit_threshold(fit: DataFrame, column: str, target: str = "produccion", method: str = "mean") -> FittedStep:
     """1 if the category's mean (or median) target is >= the overall one, else 0."""
-    if method == "mean":
-        agg = F.avg
-    elif method == "median":
-        agg = F.median
-    else:
+    from vinecast.operators.quantiles import exact_quantiles, grouped_quantiles
+    if method not in ("mean", "median"):
         raise ValueError(f"method must be 'mean' or 'median', not {method!r}")
     rows = fit.where(F.col(target).isNotNull())
-    overall = _scalar(rows, agg(target))
-    stats = _seen(rows, column).groupBy(column).agg(agg(target).alias("s"))
+    if method == "mean":
+        overall = _scalar(rows, F.avg(target))
+        stats = _seen(rows, column).groupBy(column).agg(F.avg(target).alias("s"))
+    else:
+        overall = exact_quantiles(rows, target, [0.5])[0]
+        stats = grouped_quantiles(_seen(rows, column), [column], target, [0.5]).select(
+            column, F.col("q")[0].alias("s"))
     t = _table(stats, column, code=F.when(F.col("s") >= F.lit(overall), 1).otherwise(0))
     return FittedStep("lookup", column, f"{column}_code", {"default": 0, "type": "int"}, t)
 
@@ -216,11 +217,13 @@ def fit_above_mean(fit: DataFrame, column: str, target: str = "produccion") -> F
 def fit_quartile_class(fit: DataFrame, column: str, target: str = "produccion") -> FittedStep:
     """0-3 by the quartiles of the category means; a category with no target gets 3,
     an unseen one null."""
+    from vinecast.operators.quantiles import exact_quantiles
     stats = _seen(fit, column).groupBy(column).agg(F.avg(target).alias("m"))
-    q = stats.agg(F.percentile("m", [0.25, 0.5, 0.75]).alias("q"))
-    m, qs = F.col("m"), F.col("q")
-    code = (F.when(m.isNull(), 3).when(m < qs[0], 0).when(m < qs[1], 1).when(m < qs[2], 2).otherwise(3))
-    t = stats.crossJoin(F.broadcast(q)).select(F.col(column).alias(_KEY), code.alias("code"))
+    q1, q2, q3 = exact_quantiles(stats, "m", [0.25, 0.5, 0.75])
+    m = F.col("m")
+    code = (F.when(m.isNull(), 3).when(m < F.lit(q1), 0).when(m < F.lit(q2), 1).when(m < F.lit(q3), 2)
+            .otherwise(3)) if q1 is not None else F.lit(3)
+    t = stats.select(F.col(column).alias(_KEY), code.alias("code"))
     return FittedStep("lookup", column, f"{column}_percentiles", {"default": None, "type": "int"}, t)
 
 
@@ -259,10 +262,12 @@ def fit_count(fit: DataFrame, column: str, min_group_size: int = 20) -> FittedSt
 def fit_target_quantile(fit: DataFrame, column: str, target: str = "produccion",
                         q: float = 0.5, m: float = 1.0) -> FittedStep:
     """(n * category quantile + m * overall quantile) / (n + m); unseen -> overall."""
+    from vinecast.operators.quantiles import exact_quantiles, grouped_quantiles
     rows = fit.where(F.col(target).isNotNull())
-    qa = _scalar(rows, F.percentile(target, q))
-    stats = _seen(rows, column).groupBy(column).agg(F.count(target).alias("n"),
-                                                    F.percentile(target, q).alias("qc"))
+    qa = exact_quantiles(rows, target, [q])[0]
+    counts = _seen(rows, column).groupBy(column).agg(F.count(target).alias("n"))
+    stats = counts.join(grouped_quantiles(_seen(rows, column), [column], target, [q]), column) \
+        .select(column, "n", F.col("q")[0].alias("qc"))
     t = _table(stats, column, value=(F.col("n") * F.col("qc") + F.lit(m * qa)) / (F.col("n") + F.lit(m)))
     return FittedStep("lookup", column, f"{column}_qe", {"default": qa, "type": "double"}, t)
 

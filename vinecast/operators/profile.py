@@ -66,13 +66,20 @@ def long_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Count, mean, sample deviation, min, interpolated quartiles and max per column.
+
+    Moments come from one aggregate over all columns; quartiles from
+    :func:`exact_quantiles`, which never holds a whole column in one task.
+    """
+    from vinecast.operators.quantiles import grouped_quantiles
     long = long_numeric(df, cols)
     stats = long.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
-        F.max("value").alias("max"))
-    return stats.select("column_name", "count", "mean", "std", "min", F.col("_q")[0].alias("q25"),
-                        F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max")
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    q = grouped_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75])
+    return stats.join(q, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
+        F.col("q")[2].alias("q75"), "max")
 
 
 def describe_categorical(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -141,9 +148,10 @@ def histogram(values: DataFrame, value: str = "v", bins: int = 10) -> DataFrame:
 
 
 def box_summary(df: DataFrame, value: str = "produccion", group: str = "variedad") -> DataFrame:
+    from vinecast.operators.quantiles import grouped_quantiles
     rows = df.where(F.col(value).isNotNull())
-    q = rows.groupBy(group).agg(F.count(F.lit(1)).alias("rows"),
-                                F.percentile(value, [0.25, 0.5, 0.75]).alias("_q"))
+    n = rows.groupBy(group).agg(F.count(F.lit(1)).alias("rows"))
+    q = n.join(grouped_quantiles(rows, [group], value, [0.25, 0.5, 0.75], out="_q"), group)
     q = q.select(group, "rows", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
     j = rows.join(q.select(group, "q1", "q3", "iqr"), group)

@@ -58,3 +58,53 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float], accuracy: int =
         lo, hi = math.floor(pos), math.ceil(pos)
         out.append(at[lo] + (pos - lo) * (at[hi] - at[lo]))
     return out
+
+
+def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
+                      accuracy: int = 1_000_000, out: str = "q") -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group of ``keys``, as an
+    array column ``out`` in the order of ``probs``; one row per group with a value.
+
+    Works like :func:`exact_quantiles`, per group and without any collect:
+    approximate brackets per group, one pass counting rows below each bracket,
+    one pass over the rows inside the brackets reduced to (value, count) pairs.
+    A bracket that misses its rank (small groups) widens to the group's range.
+    """
+    m = len(probs)
+    slack = 2.0 / accuracy
+    lo_p = [max(0.0, p - slack) for p in probs]
+    hi_p = [min(1.0, p + slack) for p in probs]
+    v = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    per = v.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_min"), F.max("_x").alias("_max"),
+        F.percentile_approx("_x", lo_p, accuracy).alias("_a"),
+        F.percentile_approx("_x", hi_p, accuracy).alias("_b"))
+    joined = v.join(per, keys) if keys else v.crossJoin(F.broadcast(per))
+    counts = joined.groupBy(*keys).agg(
+        F.array(*[F.count_if(F.col("_x") < F.col("_a")[i]) for i in range(m)]).alias("_below"),
+        F.array(*[F.count_if(F.col("_x") <= F.col("_b")[i]) for i in range(m)]).alias("_upto"))
+    br = per.join(counts, keys) if keys else per.crossJoin(counts)
+    pos = [F.lit(p) * (F.col("_n") - 1) for p in probs]
+    ok = [(F.col("_below")[i] <= F.floor(pos[i])) & (F.ceil(pos[i]) < F.col("_upto")[i]) for i in range(m)]
+    br = br.select(
+        *keys, "_n",
+        F.array(*[F.when(ok[i], F.col("_a")[i]).otherwise(F.col("_min")) for i in range(m)]).alias("_lo"),
+        F.array(*[F.when(ok[i], F.col("_b")[i]).otherwise(F.col("_max")) for i in range(m)]).alias("_hi"),
+        F.array(*[F.when(ok[i], F.col("_below")[i]).otherwise(F.lit(0)) for i in range(m)]).alias("_bel"))
+    rows = v.join(br, keys) if keys else v.crossJoin(F.broadcast(br))
+    member = F.filter(F.sequence(F.lit(0), F.lit(m - 1)),
+                      lambda i: (F.col("_x") >= F.col("_lo")[i]) & (F.col("_x") <= F.col("_hi")[i]))
+    band = rows.select(*keys, "_n", "_bel", "_x", F.explode(member).alias("_i"))
+    cells = band.groupBy(*keys, "_i", "_x").agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"),
+                                                F.first("_bel").alias("_bel"))
+    w = Window.partitionBy(*keys, "_i").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    p_of = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1)
+    cells = cells.withColumns({"_upto": F.col("_bel")[F.col("_i")] + F.sum("_c").over(w),
+                               "_pos": p_of * (F.col("_n") - 1)})
+    picked = cells.groupBy(*keys, "_i").agg(
+        F.min(F.when(F.col("_upto") > F.floor("_pos"), F.col("_x"))).alias("_vlo"),
+        F.min(F.when(F.col("_upto") > F.ceil("_pos"), F.col("_x"))).alias("_vhi"),
+        F.first("_pos").alias("_pos"))
+    q = picked.withColumn("_q", F.col("_vlo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_vhi") - F.col("_vlo")))
+    return q.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_i", "_q"))).alias("_s")) \
+        .select(*keys, F.col("_s").getField("_q").alias(out))
