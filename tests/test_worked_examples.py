@@ -264,3 +264,27 @@ def test_threshold_by_median(spark):
     got = [r.c_code for r in E.fit_threshold(fit, "c", method="median").transform(
         spark.createDataFrame([(1,), (2,)], "c int")).orderBy("c").collect()]
     assert got == [0, 1]    # overall median 3; category medians 2 and 3.5
+
+
+def test_knn_matches_brute_force(spark):
+    import numpy as np
+    from vinecast.operators.neighbours import knn_mean
+    rng = np.random.default_rng(3)
+    train = [(float(a), float(b), float(y)) for a, b, y in rng.normal(0, 1, (300, 3)) * [10, 1, 5]]
+    train += [(0.0, 0.0, 7.0)] * 40             # a hot spot of identical rows
+    test = [(i, float(a), float(b)) for i, (a, b) in enumerate(rng.normal(0, 1, (40, 2)) * [10, 1])]
+    tr = spark.createDataFrame(train, "a double, b double, y double")
+    te = spark.createDataFrame(test, "qid long, a double, b double")
+    got = {r.qid: r.prediction for r in knn_mean(tr, te, ["a", "b"], "y", "qid", k=10, rows_per_bucket=20).collect()}
+    X = np.array([(a, b) for a, b, _ in train]); Y = np.array([y for *_, y in train])
+    for qid, a, b in test:
+        d = np.sqrt(((X - [a, b]) ** 2).sum(axis=1))
+        order = np.argsort(d, kind="stable")
+        kth = d[order[9]]
+        # Any choice among rows tied at the 10th distance is allowed.
+        strict = Y[d < kth - 1e-12]
+        ties = np.sort(Y[np.abs(d - kth) <= 1e-12])
+        need = 10 - len(strict)
+        lo = (strict.sum() + ties[:need].sum()) / 10
+        hi = (strict.sum() + ties[-need:].sum()) / 10
+        assert lo - 1e-9 <= got[qid] <= hi + 1e-9

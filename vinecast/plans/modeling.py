@@ -22,7 +22,7 @@ from vinecast.operators.panel import HARVEST_FEATURES
 from vinecast.operators.weather import enrich_with_weather as enrich_op
 from vinecast.plans.weather import stage_all, staged_inputs, training_frame_of
 from vinecast.schema import CATEGORICAL_COLUMNS, FORECAST_KEYS, PREDICTION_ID_COLUMNS
-from vinecast.session import dataset_root, run_root, stage
+from vinecast.session import dataset_root, reliable_checkpoint, run_root, stage
 from vinecast.sources import export_forecast
 from vinecast.sources.writers import sort_forecast
 
@@ -276,3 +276,19 @@ def feature_importance(spark: SparkSession, data_dir: str, top: int = 50) -> Dat
     imps = sorted(model.importances(), key=lambda x: (-x[1], x[0]))[:top]
     return spark.createDataFrame([(n, v, i + 1) for i, (n, v) in enumerate(imps)],
                                  "feature string, importance double, rank int")
+
+
+def knn_forecast(spark: SparkSession, data_dir: str, test_season: int = 21, k: int = 10) -> DataFrame:
+    """Mean harvest of each test row's k nearest training rows: ordered target
+    codes of the eight categoricals plus the numeric panel features, unscaled."""
+    from vinecast.operators.encoders import fit_ordered_target
+    from vinecast.operators.neighbours import knn_mean
+    train, test = holdout(spark, data_dir, test_season)
+    steps = [fit_ordered_target(train, c) for c in M.CATEGORICAL]
+    enc_train, enc_test = train, test.withColumn("_qid", F.monotonically_increasing_id())
+    for s in steps:
+        enc_train, enc_test = s.transform(enc_train), s.transform(enc_test)
+    enc_test = reliable_checkpoint(enc_test)
+    features = [s.output for s in steps] + NUMERIC_FEATURES
+    preds = knn_mean(enc_train, enc_test, features, "produccion", "_qid", k=k)
+    return enc_test.join(preds, "_qid", "left").select(*PREDICTION_ID_COLUMNS, "prediction")
