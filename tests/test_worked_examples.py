@@ -288,3 +288,23 @@ def test_knn_matches_brute_force(spark):
         lo = (strict.sum() + ties[:need].sum()) / 10
         hi = (strict.sum() + ties[-need:].sum()) / 10
         assert lo - 1e-9 <= got[qid] <= hi + 1e-9
+
+
+def test_local_outlier_factor_matches_definition(spark):
+    import numpy as np
+    from vinecast.operators.neighbours import local_outlier_factor
+    rng = np.random.default_rng(5)
+    pts = np.vstack([rng.normal(0, 1, (60, 2)), [[8.0, 8.0]]])
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)], "id long, a double, b double")
+    got = {r.id: r.lof for r in local_outlier_factor(df, df, ["a", "b"], "id", "id", k=5).collect()}
+    # Brute-force reference: neighbours exclude the row itself for training rows.
+    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
+    np.fill_diagonal(d, np.inf)
+    nn = np.argsort(d, axis=1, kind="stable")[:, :5]
+    kd = d[np.arange(len(pts))[:, None], nn].max(axis=1)
+    reach = np.maximum(kd[nn], d[np.arange(len(pts))[:, None], nn])
+    lrd = 1 / (reach.mean(axis=1) + 1e-10)
+    want = lrd[nn].mean(axis=1) / lrd
+    for i in range(len(pts)):
+        assert got[i] == pytest.approx(want[i], rel=1e-9)
+    assert got[60] > 1.5 and np.median(list(got.values())) < 1.5

@@ -33,14 +33,17 @@ def _bucket(x: Column, edges: list[float]) -> Column:
     return sum((F.when(x >= F.lit(e), 1).otherwise(0) for e in edges), F.lit(0))
 
 
-def knn_mean(train: DataFrame, test: DataFrame, features: list[str], label: str, query_id: str,
-             k: int = 10, rows_per_bucket: int | None = None) -> DataFrame:
-    """Mean ``label`` of each test row's ``k`` nearest training rows (Euclidean
-    over ``features``; nulls count as -1). Returns ``query_id`` and ``prediction``."""
+def knn_pairs(train: DataFrame, test: DataFrame, features: list[str], query_id: str, k: int = 10,
+              train_id: str | None = None, exclude_self: bool = False,
+              rows_per_bucket: int | None = None) -> DataFrame:
+    """The ``k`` nearest training rows of every test row: (``query_id``, ``_rid``,
+    ``_d``, ``_y``) with ``_y`` the training row's label if ``train`` has a
+    ``_label`` column. With ``exclude_self`` (a table searched against itself,
+    ``train_id`` naming the shared id) a row is not its own neighbour."""
     vec = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in features])
-    tr = train.select(vec.alias("_v"), F.col(label).cast("double").alias("_y")) \
-        .withColumn("_rid", F.monotonically_increasing_id())
-    tr = reliable_checkpoint(tr)
+    label = F.col("_label").cast("double") if "_label" in train.columns else F.lit(None).cast("double")
+    rid = F.col(train_id) if train_id else F.monotonically_increasing_id()
+    tr = reliable_checkpoint(train.select(vec.alias("_v"), label.alias("_y"), rid.alias("_rid")))
     te = test.select(F.col(query_id).alias("_qid"), vec.alias("_qv"))
     variances = tr.select([F.col("_v")[i].alias(f"f{i}") for i in range(len(features))]) \
         .agg(*[F.var_pop(f"f{i}").alias(f"f{i}") for i in range(len(features))]).first()
@@ -55,6 +58,8 @@ def knn_mean(train: DataFrame, test: DataFrame, features: list[str], label: str,
     te = te.withColumns({"_qa": F.col("_qv")[axis]}).withColumn("_qb", _bucket(F.col("_qa"), edges))
 
     def nearest(pairs: DataFrame) -> DataFrame:
+        if exclude_self:
+            pairs = pairs.where(F.col("_qid") != F.col("_rid"))
         w = Window.partitionBy("_qid").orderBy("_d", "_rid")
         return pairs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
 
@@ -72,4 +77,31 @@ def knn_mean(train: DataFrame, test: DataFrame, features: list[str], label: str,
     band = te2.select("_qid", "_qv", "_qa", "_r", F.explode(F.sequence(lo_b, hi_b)).alias("_b"))
     cand = band.join(tr, "_b").where(F.abs(F.col("_a") - F.col("_qa")) <= F.col("_r"))
     best = nearest(cand.withColumn("_d", _distance("_qv", "_v")))
-    return best.groupBy("_qid").agg(F.avg("_y").alias("prediction")).withColumnRenamed("_qid", query_id)
+    return best.select(F.col("_qid").alias(query_id), "_rid", "_d", "_y")
+
+
+def knn_mean(train: DataFrame, test: DataFrame, features: list[str], label: str, query_id: str,
+             k: int = 10, rows_per_bucket: int | None = None) -> DataFrame:
+    """Mean ``label`` of each test row's ``k`` nearest training rows (Euclidean
+    over ``features``; nulls count as -1). Returns ``query_id`` and ``prediction``."""
+    pairs = knn_pairs(train.withColumn("_label", F.col(label)), test, features, query_id, k,
+                      rows_per_bucket=rows_per_bucket)
+    return pairs.groupBy(query_id).agg(F.avg("_y").alias("prediction"))
+
+
+def local_outlier_factor(train: DataFrame, rows: DataFrame, features: list[str], train_id: str,
+                         row_id: str, k: int = 20) -> DataFrame:
+    """Local outlier factor of each of ``rows`` against ``train`` (Breunig et al.,
+    2000): the mean local reachability density of its k nearest training rows
+    over its own. Returns ``row_id`` and ``lof``."""
+    eps = 1e-10
+    own = knn_pairs(train, train, features, train_id, k, train_id=train_id, exclude_self=True)
+    kdist = own.groupBy(F.col(train_id).alias("_rid")).agg(F.max("_d").alias("_kd"))
+    reach = own.join(kdist, "_rid").withColumn("_reach", F.greatest("_kd", "_d"))
+    lrd_train = reach.groupBy(F.col(train_id).alias("_rid")).agg(
+        (1 / (F.avg("_reach") + eps)).alias("_lrd_o"))
+    # A scored row that is also a training row is not its own neighbour.
+    pairs = knn_pairs(train, rows, features, row_id, k, train_id=train_id, exclude_self=True)
+    scored = pairs.join(kdist, "_rid").join(lrd_train, "_rid").withColumn("_reach", F.greatest("_kd", "_d"))
+    return scored.groupBy(row_id).agg(
+        (F.avg("_lrd_o") * (F.avg("_reach") + eps)).alias("lof"))

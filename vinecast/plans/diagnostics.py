@@ -195,3 +195,25 @@ def _attach_window_yield(feats: DataFrame, filled: DataFrame) -> DataFrame:
             out = out.join(st, [*keys, "campana"], "left").select(*feats.columns, *[c for c in out.columns
                                                                                    if c not in feats.columns], m, s)
     return out
+
+
+def local_outlier_flag(spark: SparkSession, data_dir: str, k: int = 20, threshold: float = 1.5) -> DataFrame:
+    """Local-outlier flag of every panel feature row against its 20 nearest
+    training rows (seasons 14-21) on standardised modelling columns: -1 when
+    the local outlier factor exceeds ``threshold``, else 1."""
+    from vinecast.operators.encoders import fit_standard
+    from vinecast.operators.neighbours import local_outlier_factor
+    from vinecast.plans.panel import harvest_features_frame
+    from vinecast.session import reliable_checkpoint
+    feats = harvest_features_frame(spark, data_dir).withColumn("_row_id", F.monotonically_increasing_id())
+    feats = reliable_checkpoint(feats)
+    fit = feats.where(F.col("campana").between(14, 21))
+    scaled = feats
+    for c in ISOLATION_COLUMNS:
+        scaled = fit_standard(fit, c).transform(scaled)
+    zcols = [f"{c}_z" for c in ISOLATION_COLUMNS]
+    train = scaled.where(F.col("campana").between(14, 21))
+    lof = local_outlier_factor(train, scaled, zcols, "_row_id", "_row_id", k=k)
+    out = feats.join(lof, "_row_id", "left")
+    return out.select(*[c for c in feats.columns if c != "_row_id"], "lof",
+                      F.when(F.col("lof") > threshold, -1).otherwise(1).alias("lof_flag"))
