@@ -3,6 +3,7 @@ save and load, and better than predicting the training mean."""
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +71,11 @@ def test_importances_sum_to_one(frame):
     assert abs(sum(v for _, v in imps) - 1.0) < 1e-6
     assert all(v >= 0 for _, v in imps)
     assert len({n for n, _ in imps}) == len(imps)
+
+
+def test_stacked_forecast_scores_every_test_row(spark, sf001):
+    from vinecast.plans.modeling import stacked_forecast
+    out = stacked_forecast(spark, sf001, rounds=5).toPandas()
+    assert len(out) > 0
+    assert out["prediction"].notna().all()
+    assert np.isfinite(out["prediction"]).all()

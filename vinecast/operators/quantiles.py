@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 def exact_quantiles(df: DataFrame, col: str, probs: list[float], accuracy: int = 1_000_000) -> list:
     """Linearly interpolated quantiles of the non-null values of ``col``."""
+    if not probs:
+        return []
     vals = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
     n = vals.count()
     if n == 0:

@@ -292,3 +292,82 @@ def knn_forecast(spark: SparkSession, data_dir: str, test_season: int = 21, k: i
     features = [s.output for s in steps] + NUMERIC_FEATURES
     preds = knn_mean(enc_train, enc_test, features, "produccion", "_qid", k=k)
     return enc_test.join(preds, "_qid", "left").select(*PREDICTION_ID_COLUMNS, "prediction")
+
+
+RIDGE_PENALTIES = [0.1, 1.0, 10.0]
+
+
+def _ridge(df: DataFrame, inputs: list[str], alpha: float):
+    """Least squares with penalty ``alpha`` on the squared coefficients (an
+    intercept is fitted and not penalised), via MLlib's normal-equation solver."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+    data = VectorAssembler(inputCols=inputs, outputCol="_f").transform(df)
+    n = max(df.count(), 1)
+    return LinearRegression(featuresCol="_f", labelCol="produccion", predictionCol="_pred",
+                            regParam=alpha / n, elasticNetParam=0.0, standardization=False,
+                            solver="normal").fit(data)
+
+
+def stacked_forecast(spark: SparkSession, data_dir: str, test_season: int = 21, folds: int = 5,
+                     seed: int = 42, rounds: int = 500) -> DataFrame:
+    """Ridge blend of the neighbour and boosting forecasts.
+
+    Each base model's predictions for the training rows come from five folds
+    (each fold predicted by models fitted on the other four); a ridge regression
+    with its penalty chosen by cross-validation over those out-of-fold
+    predictions blends them; the base models are refitted on all training rows
+    and their test predictions combined by the ridge.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from vinecast.operators.encoders import fit_ordered_target
+    from vinecast.operators.neighbours import knn_mean
+    train, test = holdout(spark, data_dir, test_season)
+    train = reliable_checkpoint(train.withColumn("_sid", F.monotonically_increasing_id()).withColumn(
+        "_fold", F.floor(V.hashed_unit(train.columns[:39], seed) * folds).cast("int")))
+    test = reliable_checkpoint(test.withColumn("_sid", F.monotonically_increasing_id()))
+    boost = M.boosted_spec(NUMERIC_FEATURES, rounds=rounds)
+
+    def knn_predict(fit_rows: DataFrame, rows: DataFrame) -> DataFrame:
+        steps = [fit_ordered_target(fit_rows, c) for c in M.CATEGORICAL]
+        a, b = fit_rows, rows
+        for s in steps:
+            a, b = s.transform(a), s.transform(b)
+        feats = [s.output for s in steps] + NUMERIC_FEATURES
+        return knn_mean(a, b, feats, "produccion", "_sid").withColumnRenamed("prediction", "_p_knn")
+
+    def boost_predict(fit_rows: DataFrame, rows: DataFrame) -> DataFrame:
+        return boost.fit(fit_rows).transform(rows, output="_p_boost").select("_sid", "_p_boost")
+
+    def fold_task(f: int, kind: str):
+        fit_rows, rows = train.where(F.col("_fold") != f), train.where(F.col("_fold") == f)
+        return stage((knn_predict if kind == "knn" else boost_predict)(fit_rows, rows),
+                     f"{run_root(spark)}/oof-{kind}-{f}")
+
+    tasks = [lambda f=f, k=k: fold_task(f, k) for f in range(folds) for k in ("knn", "boost")]
+    tasks += [lambda: stage(knn_predict(train, test), f"{run_root(spark)}/test-knn"),
+              lambda: stage(boost_predict(train, test), f"{run_root(spark)}/test-boost")]
+    parts = run_concurrently(tasks)
+    oof_knn = parts[0:2 * folds:2]
+    oof_boost = parts[1:2 * folds:2]
+    union = lambda frames: frames[0] if len(frames) == 1 else frames[0].unionByName(union(frames[1:]))
+    oof = train.select("_sid", "_fold", "produccion").join(union(oof_knn), "_sid").join(union(oof_boost), "_sid")
+    oof = reliable_checkpoint(oof.where(F.col("produccion").isNotNull()))
+    inputs = ["_p_knn", "_p_boost"]
+    # Penalty by cross-validation over the same folds of the out-of-fold table.
+    scores = []
+    for alpha in RIDGE_PENALTIES:
+        errs = []
+        for f in range(folds):
+            fit_rows, rows = oof.where(F.col("_fold") != f), oof.where(F.col("_fold") == f)
+            if fit_rows.limit(1).count() == 0 or rows.limit(1).count() == 0:
+                continue
+            model = _ridge(fit_rows, inputs, alpha)
+            pred = model.transform(VectorAssembler(inputCols=inputs, outputCol="_f").transform(rows))
+            errs.append(pred.agg(F.avg((F.col("produccion") - F.col("_pred")) ** 2)).first()[0])
+        scores.append((sum(errs) / len(errs) if errs else float("inf"), alpha))
+    best_alpha = min(scores)[1]
+    blend = _ridge(oof, inputs, best_alpha)
+    scored = test.join(parts[-2], "_sid").join(parts[-1], "_sid")
+    out = blend.transform(VectorAssembler(inputCols=inputs, outputCol="_f").transform(scored))
+    return out.select(*PREDICTION_ID_COLUMNS, F.col("_pred").alias("prediction"))
