@@ -1,7 +1,7 @@
 """Scans of the panel and weather tables with declared schemas.
 
 Parquet tables are read by name and cast to the declared types. Delimited text
-(the raw competition files are pipe-delimited with a header) is read as text,
+(raw panel and weather files are pipe-delimited with a header) is read as text,
 renamed by position and cast, so a header spelled differently (``CAMPAÑA``)
 still lands on the right column.
 """
