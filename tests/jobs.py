@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-MODULES = ["panel", "weather", "encoding", "modeling", "profile", "diagnostics", "streaming"]
+MODULES = ["panel", "weather", "encoding", "modeling", "profiling", "diagnostics", "streaming"]
 
 
 def find_job(name: str):

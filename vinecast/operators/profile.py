@@ -126,7 +126,9 @@ def target_correlation(df: DataFrame, features: dict[str, Column], target: str =
         structs.append(F.struct(F.lit(n).alias("feature"), cnt.alias("n"), corr.alias("corr")))
     out = row.select(F.explode(F.array(*structs)).alias("s")).select("s.*").withColumn("abs_corr", F.abs("corr"))
     # One row per feature: a window over this small table is bounded by the column count.
-    w = Window.orderBy(F.col("abs_corr").desc_nulls_last(), F.col("feature"))
+    # Ranking on |corr| to 12 decimals keeps equal correlations tied whatever
+    # the summation order, so the name decides between them.
+    w = Window.orderBy(F.round("abs_corr", 12).desc_nulls_last(), F.col("feature"))
     return out.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
