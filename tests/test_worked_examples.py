@@ -308,3 +308,13 @@ def test_local_outlier_factor_matches_definition(spark):
     for i in range(len(pts)):
         assert got[i] == pytest.approx(want[i], rel=1e-9)
     assert got[60] > 1.5 and np.median(list(got.values())) < 1.5
+
+
+def test_lags_over_a_hot_group_of_copies(spark):
+    # Season 20 repeated many times: copies look back to each other.
+    rows = [row(19, 1, 1.0, 10.0)] + [row(20, 1, 1.0, 20.0)] * 500 + [row(21, 1, 1.0, 30.0)]
+    out = panel.add_harvest_lags(harvest(spark, rows)).select("campana", "prod_shift1", "prod_shift2").collect()
+    got = sorted((r.campana, r.prod_shift1, r.prod_shift2) for r in out)
+    want = sorted([(19, -1.0, -1.0), (20, 10.0, -1.0), (20, 20.0, 10.0)] + [(20, 20.0, 20.0)] * 498
+                  + [(21, 20.0, 20.0)])
+    assert got == want

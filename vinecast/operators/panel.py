@@ -71,23 +71,63 @@ def _trend(a: Column, b: Column, sentinel: float) -> tuple[Column, Column]:
     return a - b, F.when(b == F.lit(sentinel), a).otherwise((a + b) / 2)
 
 
+def _null_safe(left: DataFrame, right: DataFrame, keys: list[str], prefix: str = "_k_") -> Column:
+    """Join condition: every key equal, a null equal to a null."""
+    return _all([left[k].eqNullSafe(right[f"{prefix}{k}"]) for k in keys])
+
+
 def add_harvest_lags(df: DataFrame, sentinel: float = SENTINEL) -> DataFrame:
     """Lags one and two rows back within the plot, with trend columns.
 
     A missing or null lag is ``sentinel``; the sentinel then enters the trend
     columns as a number.
+
+    Rows that tie on the plot and every ordering column (repeated rows above
+    all) are collapsed to one row with a count before the plot window, so a
+    huge group of copies never sits in one window partition. Within a group the
+    first copy looks back to the previous distinct rows, the second copy to the
+    first and the previous distinct row, and every later copy to copies of
+    itself; copies are told apart by their smallest row ids, found with two
+    aggregates.
     """
+    from vinecast.session import reliable_checkpoint
+    keys = PLOT_KEYS + [c for c in PLOT_ORDER]
+    ided = reliable_checkpoint(df.withColumn("_lid", F.monotonically_increasing_id()))
+    groups = ided.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_lid").alias("_id0"))
+    g0 = groups.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_id0")
+    rest = ided.join(g0, _null_safe(ided, g0, keys)).where(F.col("_lid") != F.col("_id0"))
+    second = rest.groupBy(*keys).agg(F.min("_lid").alias("_id1"))
     w = plot_window()
-
-    def lagged(x: Column, k: int) -> Column:
-        return F.coalesce(F.lag(x, k).over(w), F.lit(sentinel))
-
-    prod, area, he = F.col("produccion"), F.col("superficie"), yield_per_hectare()
-    out = df.withColumns({
-        "prod_shift1": lagged(prod, 1), "prod_shift2": lagged(prod, 2),
-        "sup_shift1": lagged(area, 1), "sup_shift2": lagged(area, 2),
-        "prod_he_shift1": lagged(he, 1), "prod_he_shift2": lagged(he, 2),
-    })
+    he = yield_per_hectare()
+    d = groups.withColumn("_he", he)
+    d = d.select(*keys, "_c", "_id0",
+                 *[F.lag(x, k).over(w).alias(f"_{n}{k}") for n, x in (("p", "produccion"), ("s", "superficie"),
+                                                                      ("h", "_he")) for k in (1, 2)],
+                 F.lag("_c", 1).over(w).alias("_c1"))
+    s2 = second.select(*[F.col(k).alias(f"_k2_{k}") for k in keys], "_id1")
+    d = d.join(s2, _null_safe(d, s2, keys, "_k2_"), "left").drop(*[f"_k2_{k}" for k in keys])
+    dk = d.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in d.columns if c not in keys])
+    j = ided.join(dk, _null_safe(ided, dk, keys)).drop(*[f"_k_{k}" for k in keys])
+    first = F.col("_lid") == F.col("_id0")
+    second_copy = F.col("_lid") == F.col("_id1")
+    own = {"p": F.col("produccion"), "s": F.col("superficie"), "h": he}
+
+    def lag1(n: str) -> Column:
+        return F.when(first, F.col(f"_{n}1")).otherwise(own[n])
+
+    def lag2(n: str) -> Column:
+        back = F.when(F.col("_c1") >= 2, F.col(f"_{n}1")).otherwise(F.col(f"_{n}2"))
+        return F.when(first, back).when(second_copy, F.col(f"_{n}1")).otherwise(own[n])
+
+    def filled(c: Column) -> Column:
+        return F.coalesce(c, F.lit(sentinel))
+
+    out = j.withColumns({
+        "prod_shift1": filled(lag1("p")), "prod_shift2": filled(lag2("p")),
+        "sup_shift1": filled(lag1("s")), "sup_shift2": filled(lag2("s")),
+        "prod_he_shift1": filled(lag1("h")), "prod_he_shift2": filled(lag2("h")),
+    }).select(*df.columns, "prod_shift1", "prod_shift2", "sup_shift1", "sup_shift2",
+              "prod_he_shift1", "prod_he_shift2")
     a, b = F.col("prod_shift1"), F.col("prod_shift2")
     ha, hb = F.col("prod_he_shift1"), F.col("prod_he_shift2")
     change, avg = _trend(a, b, sentinel)
@@ -102,6 +142,13 @@ def add_harvest_lags(df: DataFrame, sentinel: float = SENTINEL) -> DataFrame:
     })
 
 
+def _all(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out
+
+
 def add_farm_area_features(df: DataFrame) -> DataFrame:
     """Farm area per season, the farm's mean seasonal area, and varieties per season.
 
