@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinecast.llm.texts import with_text_columns
@@ -160,7 +160,7 @@ def with_shared_passages(documents: DataFrame, benchmark: DataFrame, keep: list[
     return gathered.withColumn("n_hit", F.expr(COVERED))
 
 
-def contaminated(share: int = 20) -> F.Column:
+def contaminated(share: int = 20) -> Column:
     """Whether shared passages hold at least one in ``share`` of a document's words."""
     return (F.col("n_hit") > 0) & (F.col("n_hit") * share >= F.col("n_words"))
 

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinecast.llm.texts import with_text_columns
@@ -118,7 +118,7 @@ def with_language(documents: DataFrame, model: LanguageModel, keep: list[str] |
     return with_text_columns(documents, "text", "lang_pred string, score double", start, keep)
 
 
-def held_out() -> F.Column:
+def held_out() -> Column:
     """A fifth of the documents, by checksum of the id, that training never sees."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
 

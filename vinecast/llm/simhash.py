@@ -159,6 +159,15 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = MAX_
     return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
+    """``documents`` with only the row of the smallest ``doc_id`` of each group of near duplicates.
+
+    Rows without ``doc_id`` stay, and so do repeated rows of a document that stays.
+    """
+    found = near_duplicates(documents, shingle, max_bits)
+    return documents.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose three-word SimHash fingerprints differ in at most two bits."""
     found = near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
