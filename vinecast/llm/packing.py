@@ -27,7 +27,7 @@ WINDOW = 1024
 CLASSES = 16
 DEPTH = 4
 #: Documents are packed together until they hold this many tokens.
-TOKENS_AT_ONCE = 8_000_000
+TOKENS_AT_ONCE = 4_000_000
 PIECES = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
           "`offset` bigint, ids binary")
 

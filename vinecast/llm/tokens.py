@@ -11,11 +11,14 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
-CACHED_WORDS = 700_000
-CHARS_AT_ONCE = 2_000_000
+CACHED_WORDS = 600_000
+CHARS_AT_ONCE = 500_000
+#: New words that the tokenizer gets in one text; it takes longer for each word of a longer one.
+WORDS_A_CALL = 100
 ID = np.dtype("<u4")
 _RUN = re.compile(r"\s\s|^\s|\s$")
 #: A text without any of these has no run of white space, but for its ends.
@@ -47,20 +50,26 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.line_break = self._ids("\n")
+        #: A mark after a letter at a word's end is a piece of its own.
+        self.marks = {mark: self._ids(mark).tobytes() for mark in ",."}
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID)
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words in one call, one a line; a word is kept with the space or break before it."""
-        ids = self._ids("\n".join(w[1:] if w[0] == "\n" else f" {w}" for w in words))
-        ends = np.append(np.flatnonzero(ids == self.line_break[0]), len(ids)).tolist()
-        raw, lead, start = ids.tobytes(), self.line_break.tobytes(), 0
-        for word, end in zip(words, ends, strict=True):
-            body = raw[ID.itemsize * start:ID.itemsize * end]
-            self.words[word] = lead + body if word[0] == "\n" else body
-            start = end + 1
+        """Encode new words, one a line; a word is kept with the space or break before it."""
+        lead, size = self.line_break.tobytes(), ID.itemsize
+        groups = [words[i:i + WORDS_A_CALL] for i in range(0, len(words), WORDS_A_CALL)]
+        for some in (groups[i:i + WORDS_A_CALL] for i in range(0, len(groups), WORDS_A_CALL)):
+            lines = ["\n".join(w[1:] if w[0] == "\n" else f" {w}" for w in group) for group in some]
+            for group, coded in zip(some, self.tokenizer.encode_batch_fast(lines, add_special_tokens=False), strict=True):
+                ids, start = np.array(coded.ids, ID), 0
+                raw = ids.tobytes()
+                for word, end in zip(group, [*np.flatnonzero(ids == self.line_break[0]).tolist(), len(ids)], strict=True):
+                    body = raw[size * start:size * end]
+                    self.words[word] = lead + body if word[0] == "\n" else body
+                    start = end + 1
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; none for a null or an empty one. Works on a few texts at a time."""
@@ -76,12 +85,14 @@ class TextEncoder:
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+            # Frequent words were met first; the later half is mostly words that never return.
+            self.words = dict(islice(self.words.items(), CACHED_WORDS // 2))
         split = [None if not t or _has_runs(t) else f"\n{t}".replace("\n", " \n").split(" ")[1:]
                  for t in texts]
         new = set().union(*filter(None, split)).difference(self.words)
-        if new:
-            self._learn(list(new))
+        ended = {w: w[:-1] for w in new if w[-1] in self.marks and w[-2:-1].isalpha()}
+        self._learn(list(new.difference(ended).union(ended.values()).difference(self.words)))
+        self.words.update((w, self.words[stem] + self.marks[w[-1]]) for w, stem in ended.items())
         return [b"".join(map(self.words.__getitem__, words))[ID.itemsize:] if words
                 else self._ids(text).tobytes() if text else b""
                 for text, words in zip(texts, split, strict=True)]
