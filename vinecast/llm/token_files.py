@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,10 @@ from vinecast.llm.tokens import ID, text_encoder, tokenizer_file
 
 LONGEST_CODE = 18
 SPACING = 256
+#: Words that a task keeps the ids of; more than by default, as it holds no documents besides.
+CACHED_WORDS = 900_000
 #: A block ends with the document that brings it to this many tokens.
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 2_000_000
 BLOCKS = ("part int, start_in_part bigint, doc_ids array<bigint>, n_tokens array<int>, "
           "payload binary, checkpoints binary")
 
@@ -85,8 +88,13 @@ def encode(docs: list[np.ndarray], codes: np.ndarray, lengths: np.ndarray) -> li
     at = ends[:-1] + np.repeat(32 * first[:-1] - ends[edges[:-1]], sizes)
     placed = codes[ids].astype(np.uint64) << (64 - widths - (at & 31)).astype(np.uint64)
     word = at >> 5
-    out = np.bincount(word, (placed >> np.uint64(32)).astype(float), minlength=first[-1] + 1)
-    out += np.bincount(word + 1, (placed & np.uint64(0xFFFFFFFF)).astype(float), minlength=len(out))[:len(out)]
+    starts = np.flatnonzero(np.diff(word, prepend=-1))
+    out = np.zeros(first[-1] + 1, np.uint64)
+    if len(starts):
+        # Codes are shorter than a word, so those that start in it never overlap and only reach into the next.
+        both = np.add.reduceat(placed >> np.uint64(32), starts), np.add.reduceat(placed & np.uint64(0xFFFFFFFF), starts)
+        out[word[starts]] = both[0]
+        out[word[starts] + 1] |= both[1]
     raw = out.astype(">u4").tobytes()
     return [(raw[4 * a:4 * b], (at[i:j:SPACING] - 32 * a).astype("<u4"))
             for a, b, i, j in zip(first[:-1].tolist(), first[1:].tolist(), edges[:-1].tolist(), edges[1:].tolist())]
@@ -127,7 +135,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None,
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(file), np.array([end_id], ID).tobytes()
+        encoder, end = text_encoder(file, CACHED_WORDS), np.array([end_id], ID).tobytes()
         small = np.dtype("<u2") if encoder.tokenizer.get_vocab_size() <= 1 << 16 else ID
         for batch in batches:
             ids = [np.frombuffer(t + end, ID).astype(small).tobytes()
@@ -139,8 +147,9 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids, width in zip(batch.column(0), batch.column(1).to_pylist()):
-                seen = np.bincount(np.frombuffer(ids.as_buffer(), f"<u{width}"), minlength=len(total))
+            for width in set(batch.column(1).to_pylist()):
+                ids = b"".join(batch.column(0).filter(pc.equal(batch.column(1), width)).to_pylist())
+                seen = np.bincount(np.frombuffer(ids, f"<u{width}"), minlength=len(total))
                 seen[:len(total)] += total
                 total = seen
         used = np.flatnonzero(total)
@@ -159,7 +168,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None,
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, widths, edges = code.value
         for whole in batches:
-            for batch in (whole.slice(i, 256) for i in range(0, whole.num_rows, 256)):
+            for batch in (whole.slice(i, 32) for i in range(0, whole.num_rows, 32)):
                 docs = [np.frombuffer(ids.as_buffer(), f"<u{w}") for ids, w in
                         zip(batch.column(1), batch.column(2).to_pylist())]
                 coded = encode(docs, codes, widths)

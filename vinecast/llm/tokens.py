@@ -43,10 +43,11 @@ class TextEncoder:
     cannot smuggle in an end-of-text id.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_words: int):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.cached_words = cached_words
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.line_break = self._ids("\n")
@@ -84,9 +85,9 @@ class TextEncoder:
         yield from self._encode(some)
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.words) > CACHED_WORDS:
+        if len(self.words) > self.cached_words:
             # Frequent words were met first; the later half is mostly words that never return.
-            self.words = dict(islice(self.words.items(), CACHED_WORDS // 2))
+            self.words = dict(islice(self.words.items(), self.cached_words // 2))
         split = [None if not t or _has_runs(t) else f"\n{t}".replace("\n", " \n").split(" ")[1:]
                  for t in texts]
         new = set().union(*filter(None, split)).difference(self.words)
@@ -98,7 +99,7 @@ class TextEncoder:
                 for text, words in zip(texts, split, strict=True)]
 
 
-@lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+@lru_cache(maxsize=1)
+def text_encoder(path: str, cached_words: int = CACHED_WORDS) -> TextEncoder:
     """One encoder for each Python worker, kept between tasks."""
-    return TextEncoder(path)
+    return TextEncoder(path, cached_words)
