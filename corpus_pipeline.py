@@ -16,6 +16,9 @@ from vinecast.llm.packing import pack_documents
 from vinecast.llm.scratch import Scratch
 from vinecast.llm.simhash import without_near_duplicates
 
+#: The workers that pack have served the other stages before and hold some of their memory, so they cache fewer words.
+CACHED_WORDS = 150_000
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any language, and state the language where the source did not."""
@@ -41,7 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut the documents' tokens into full training sequences."""
-    return pack_documents(docs)
+    return pack_documents(docs, cached_words=CACHED_WORDS)
 
 
 STAGES = [

@@ -105,7 +105,7 @@ def with_language(documents: DataFrame, model: LanguageModel, keep: list[str] |
         def predict(texts: list[bytes | None]) -> list:
             names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
             at = [i for i, t in enumerate(texts) if t and model.languages and _LETTER.search(t.decode())]
-            for some in (at[i:i + 256] for i in range(0, len(at), 256)):
+            for some in (at[i:i + 64] for i in range(0, len(at), 64)):
                 found = model.score([texts[i] for i in some])
                 best = found.argmax(1)
                 ordered = np.sort(np.column_stack([found, np.full(len(found), -1.0)]), axis=1)

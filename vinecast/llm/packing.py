@@ -21,13 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinecast.llm.tokens import ID, text_encoder, tokenizer_file
+from vinecast.llm.tokens import CACHED_WORDS, ID, text_encoder, tokenizer_file
 
 WINDOW = 1024
 CLASSES = 16
 DEPTH = 4
 #: Documents are packed together until they hold this many tokens.
-TOKENS_AT_ONCE = 4_000_000
+TOKENS_AT_ONCE = 2_000_000
+PIECES_AT_ONCE = 1024
 PIECES = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
           "`offset` bigint, ids binary")
 
@@ -116,7 +117,7 @@ def pack(lengths: np.ndarray, window: int = WINDOW) -> Iterator[list[tuple[int,
 
 
 def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: int = WINDOW,
-                   end_id: int = 0) -> DataFrame:
+                   end_id: int = 0, cached_words: int = CACHED_WORDS) -> DataFrame:
     """The pieces of all documents with their place in the packed sequences.
 
     Takes ``doc_id`` and ``text``; a null text counts as empty, and each document
@@ -127,28 +128,32 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: i
     are ignored. An empty table gives no pieces.
 
     Each task packs the documents it reads, so nothing is shuffled, and holds
-    ``TOKENS_AT_ONCE`` tokens at most besides one document.
+    ``TOKENS_AT_ONCE`` tokens at most besides one document, and the ids of
+    ``cached_words`` words; fewer take less memory and more time.
     """
     path, end = tokenizer_file(tokenizer), np.array([end_id], ID).tobytes()
 
-    def packed(ids: list, tokens: list[bytes], first: int) -> tuple[list[pa.RecordBatch], int]:
+    def packed(ids: list, tokens: list[bytes], first: int) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
+        kinds = [pa.int64()] * 6 + [pa.binary()]
         rows: list[tuple] = []
         lengths = np.array([len(t) // ID.itemsize for t in tokens])
-        sequence = first
         for sequence, pieces in enumerate(pack(lengths, window), first):
             offset = 0
             for doc, start, length in pieces:
                 rows.append((ids[doc], start, length, int(lengths[doc]), sequence, offset,
                              memoryview(tokens[doc])[ID.itemsize * start:ID.itemsize * (start + length)]))
                 offset += length
-        names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
-        kinds = [pa.int64()] * 6 + [pa.binary()]
-        return [pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[i:i + 4096]), kinds)], names)
-                for i in range(0, len(rows), 4096)], sequence + 1
+            if len(rows) >= PIECES_AT_ONCE:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+                rows = []
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(path)
-        sequence = TaskContext.get().partitionId() << 36
+        encoder = text_encoder(path, cached_words)
+        # A group of documents cannot fill more sequences than it has tokens, so ranges of that size never meet.
+        sequence = TaskContext.get().partitionId() << 40
         ids: list = []
         tokens: list[bytes] = []
         held = 0
@@ -159,11 +164,11 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: i
                 tokens.append(coded + end)
                 held += len(coded) // ID.itemsize + 1
                 if held >= TOKENS_AT_ONCE:
-                    out, sequence = packed(ids, tokens, sequence)
-                    yield from out
+                    yield from packed(ids, tokens, sequence)
+                    sequence += held
                     ids, tokens, held = [], [], 0
         if ids:
-            yield from packed(ids, tokens, sequence)[0]
+            yield from packed(ids, tokens, sequence)
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)
 

@@ -7,10 +7,10 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 #: Texts are handed over in lists of about this many bytes; a longer text comes alone.
-BYTES_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 4_000_000
 
 
 def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
@@ -36,15 +36,18 @@ def with_text_columns(df: DataFrame, text: str, fields: str, start: Callable[[],
     """
     new = StructType.fromDDL(fields)
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in {f.lower() for f in new.names}]
-    source = df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").cast("string").cast("binary").alias("__text"))
+    # A text that is returned anyway is sent once.
+    sent = text in kept and df.schema[text].dataType == StringType()
+    extra = [] if sent else [F.col(f"`{text}`").cast("string").alias("__text")]
+    source, at = df.select(*(F.col(f"`{c}`") for c in kept), *extra), kept.index(text) if sent else len(kept)
     schema = StructType([source.schema[c] for c in kept] + new.fields)
     types = [pa.field(f.name, t) for f, t in zip(new.fields, _arrow_types(new))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for whole in batches:
-            for batch in slices(whole, len(kept)):
-                made = compute(batch.column(len(kept)).to_pylist())
+            for batch in slices(whole, at):
+                made = compute(batch.column(at).cast(pa.binary()).to_pylist())
                 made = [v if isinstance(v, pa.Array) else pa.array(v, t.type) for v, t in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *made], [*kept, *new.names])
 
