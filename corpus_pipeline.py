@@ -16,7 +16,7 @@ from vinecast.llm.packing import pack_documents
 from vinecast.llm.scratch import Scratch
 from vinecast.llm.simhash import without_near_duplicates
 
-#: The workers that pack have served the other stages before and hold some of their memory, so they cache fewer words.
+#: The workers that pack serve the other stages too, so they cache fewer words and drop them after each task.
 CACHED_WORDS = 150_000
 
 
@@ -44,7 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut the documents' tokens into full training sequences."""
-    return pack_documents(docs, cached_words=CACHED_WORDS)
+    return pack_documents(docs, cached_words=CACHED_WORDS, keep_words=False)
 
 
 STAGES = [

@@ -117,7 +117,8 @@ def pack(lengths: np.ndarray, window: int = WINDOW) -> Iterator[list[tuple[int,
 
 
 def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: int = WINDOW,
-                   end_id: int = 0, cached_words: int = CACHED_WORDS) -> DataFrame:
+                   end_id: int = 0, cached_words: int = CACHED_WORDS,
+                   keep_words: bool = True) -> DataFrame:
     """The pieces of all documents with their place in the packed sequences.
 
     Takes ``doc_id`` and ``text``; a null text counts as empty, and each document
@@ -129,7 +130,8 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: i
 
     Each task packs the documents it reads, so nothing is shuffled, and holds
     ``TOKENS_AT_ONCE`` tokens at most besides one document, and the ids of
-    ``cached_words`` words; fewer take less memory and more time.
+    ``cached_words`` words; fewer take less memory and more time. With ``keep_words``, a worker keeps them
+    for its next task.
     """
     path, end = tokenizer_file(tokenizer), np.array([end_id], ID).tobytes()
 
@@ -169,6 +171,8 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: i
                     ids, tokens, held = [], [], 0
         if ids:
             yield from packed(ids, tokens, sequence)
+        if not keep_words:
+            text_encoder.cache_clear()
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)
 
