@@ -34,3 +34,10 @@ def test_stream_equals_batch_and_resumes(spark, sf001, tmp_path):
     got = spark.read.parquet(table).toPandas()
     expected = hourly_daily_summary(hourly).select(*OUTPUT_COLUMNS).toPandas()
     assert_same_rows(got[OUTPUT_COLUMNS], expected)
+
+
+def test_folder_of_part_files_is_read(spark, sf001, tmp_path):
+    hourly = read_hourly_weather(spark, sf001)
+    hourly.repartition(3).write.parquet(str(tmp_path / "in" / "hourly_weather.parquet"))
+    got = run_rollup(spark, str(tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "ckpt")).toPandas()
+    assert_same_rows(got, hourly_daily_summary(hourly).select(*OUTPUT_COLUMNS).toPandas())

@@ -255,7 +255,8 @@ def mutual_information(df: DataFrame, numeric: dict[str, Column], categorical: l
     allf = df.sparkSession.createDataFrame([(n,) for n in names], "feature string")
     out = allf.join(mi, "feature", "left").select("feature", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                                                   F.coalesce("mi", F.lit(0.0)).alias("mi"))
-    w = Window.orderBy(F.col("mi").desc(), F.col("feature"))
+    # Equal columns can differ in the last digits of their sums.
+    w = Window.orderBy(F.round("mi", 9).desc(), F.col("feature"))
     return out.withColumn("rank", F.row_number().over(w).cast("int"))
 
 

@@ -232,20 +232,21 @@ def transformed_target(spark: SparkSession, data_dir: str, test_season: int = 21
 
 
 def segmented_forecast(spark: SparkSession, data_dir: str, test_season: int = 21, trees: int = 200) -> DataFrame:
-    """One final forest per area class (three equal-frequency bins of area)."""
+    """One final forest per area class (three equal-frequency bins of area).
+
+    Test rows of a class without training rows go to the nearest class that has a model.
+    """
     from vinecast.operators.encoders import fit_quantile_bins
     train, test = holdout(spark, data_dir, test_season)
     bins = fit_quantile_bins(train, "superficie", bins=3, output="_segment")
     middle = max(0, (len(bins.params["edges"]) - 2) // 2)
     seg = lambda df: bins.transform(df).withColumn("_segment", F.coalesce("_segment", F.lit(middle)))
     train_s, test_s = seg(train), seg(test)
-    parts = []
-    for s in range(max(1, len(bins.params["edges"]) - 1)):
-        tr = train_s.where(F.col("_segment") == s)
-        te = test_s.where(F.col("_segment") == s)
-        if tr.limit(1).count() == 0:
-            continue
-        parts.append(_predictions(M.final_forest(trees=trees).fit(tr).transform(te)))
+    trained = sorted(int(r[0]) for r in train_s.select("_segment").distinct().collect())
+    nearest = {s: min(trained, key=lambda t: (abs(t - s), t)) for s in range(max(1, len(bins.params["edges"]) - 1))}
+    parts = [_predictions(M.final_forest(trees=trees).fit(train_s.where(F.col("_segment") == s))
+                          .transform(test_s.where(F.col("_segment").isin([c for c, t in nearest.items() if t == s]))))
+             for s in trained]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

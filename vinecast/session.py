@@ -44,6 +44,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="vinecast-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
@@ -51,14 +53,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def storage_root(spark: SparkSession) -> str:
-    """Folder for staged tables and models: a sibling area of the checkpoint folder."""
-    root = ensure_checkpoint_dir(spark)
-    return root.rstrip("/") + "/vinecast"
+    """Folder for staged tables and models, the same in every session with one ``spark.checkpoint.dir``.
+
+    Spark's own checkpoints go to a sub-folder that is new in each session.
+    """
+    own = ensure_checkpoint_dir(spark).rstrip("/").rpartition("/")[0]
+    return (spark.conf.get("spark.checkpoint.dir", None) or own).rstrip("/") + "/vinecast"
 
 
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
     """Stable folder for outputs derived from one input folder; reruns replace them."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/data-{digest}"
 
 

@@ -26,14 +26,24 @@ def daily_summary(readings: DataFrame) -> DataFrame:
     return hourly_daily_summary(readings).select(*OUTPUT_COLUMNS)
 
 
+def _holds_folders(spark: SparkSession, pattern: str) -> bool:
+    """Whether the pattern names folders of part files rather than single files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return any(status.isDirectory() for status in found or [])
+
+
 def start_rollup(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
                  file_glob: str = "hourly_weather*.parquet", files_per_trigger: int | None = None,
                  available_now: bool = True):
     """Start the streaming roll-up; returns the ``StreamingQuery``."""
-    reader = spark.readStream.schema(HOURLY_WEATHER_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(HOURLY_WEATHER_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(source_dir)
+    if _holds_folders(spark, f"{source_dir}/{file_glob}"):
+        stream = reader.parquet(f"{source_dir}/{file_glob}")
+    else:
+        stream = reader.option("pathGlobFilter", file_glob).parquet(source_dir)
     summary = daily_summary(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
