@@ -144,7 +144,7 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: i
             offset = 0
             for doc, start, length in pieces:
                 rows.append((ids[doc], start, length, int(lengths[doc]), sequence, offset,
-                             memoryview(tokens[doc])[ID.itemsize * start:ID.itemsize * (start + length)]))
+                             tokens[doc][ID.itemsize * start:ID.itemsize * (start + length)]))
                 offset += length
             if len(rows) >= PIECES_AT_ONCE:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
