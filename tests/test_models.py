@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from vinecast.operators import models as M
 from vinecast.operators import validation as V
-from vinecast.plans.modeling import enriched_frame
+from vinecast.plans.storage import enriched_rows
 from vinecast.plans.weather import training_frame_of
 
 
 @pytest.fixture(scope="module")
 def frame(spark, sf01):
-    return training_frame_of(enriched_frame(spark, sf01)).cache()
+    return training_frame_of(enriched_rows(spark, sf01)).cache()
 
 
 def test_forest_predictions_are_finite_and_in_range(frame):

@@ -7,7 +7,7 @@ import shutil
 from tests.frames import assert_same_rows
 from vinecast.operators.weather import hourly_daily_summary
 from vinecast.sources import read_hourly_weather
-from vinecast.streaming.hourly_rollup import OUTPUT_COLUMNS, run_rollup
+from vinecast.streaming.hourly_rollup import OUTPUT_COLUMNS, read_rollup, run_rollup
 
 
 def test_stream_equals_batch_and_resumes(spark, sf001, tmp_path):
@@ -31,7 +31,7 @@ def test_stream_equals_batch_and_resumes(spark, sf001, tmp_path):
     arrive("part2", "hourly_weather_2.parquet")
     run_rollup(spark, str(source), table, ckpt)
     run_rollup(spark, str(source), table, ckpt)   # a rerun with nothing new changes nothing
-    got = spark.read.parquet(table).toPandas()
+    got = read_rollup(spark, table).toPandas()
     expected = hourly_daily_summary(hourly).select(*OUTPUT_COLUMNS).toPandas()
     assert_same_rows(got[OUTPUT_COLUMNS], expected)
 

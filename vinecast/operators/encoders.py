@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vinecast.session import reliable_checkpoint
 
@@ -91,10 +92,9 @@ class FittedStep:
         meta = {"kind": self.kind, "column": self.column, "output": self.output, "params": self.params,
                 "has_table": self.table is not None}
         spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(f"{path}/meta")
+        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{path}/meta")
         if self.table is not None:
-            self.table.write.mode("overwrite").parquet(f"{path}/table")
+            self.table.write.parquet(f"{path}/table")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FittedStep":
@@ -119,43 +119,58 @@ def _table(df: DataFrame, column: str, **values: Column) -> DataFrame:
     return df.select(F.col(column).alias(_KEY), *[v.alias(k) for k, v in values.items()])
 
 
-# Up to this many categories are numbered in one task; more are range-partitioned.
-SINGLE_TASK_CATEGORIES = 200_000
+def dense_ordinals(values: DataFrame, columns: list[str], start: int = 0) -> dict[str, DataFrame]:
+    """For each column, its distinct non-null values numbered in ascending order: (column, ``ordinal``).
 
+    All columns of one kind are numbered in one go. The distinct values are
+    range-partitioned by a sort; each partition numbers its rows locally and adds
+    the count of all earlier partitions, so no single task sees all categories.
+    The sorted values are checkpointed, so a recomputation cannot move partition
+    boundaries.
+    """
+    kinds: dict[T.DataType, list[str]] = {}
+    for c in columns:
+        t = values.schema[c].dataType
+        kinds.setdefault(T.LongType() if isinstance(t, T.IntegralType) else t, []).append(c)
+    out = {}
+    for kind, same in kinds.items():
+        cells = F.explode(F.array(*[F.struct(F.lit(i).alias("_at"), F.col(c).cast(kind).alias("_value")) for i, c in enumerate(same)]))
+        distinct = values.select(cells.alias("c")).select("c.*").where("_value IS NOT NULL").distinct()
+        ordered = reliable_checkpoint(distinct.orderBy("_at", "_value").select(
+            "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")))
+        parts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"), F.min("_mid").alias("_first"))
+        before = F.coalesce(F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        placed = ordered.join(F.broadcast(parts.select("_pid", (before - F.col("_first")).alias("_shift"))), "_pid").select(
+            "_at", "_value", (F.col("_mid") + F.col("_shift")).alias("_place"))
+        placed = reliable_checkpoint(placed)
+        first = dict(placed.groupBy("_at").agg(F.min("_place")).collect())
+        for i, c in enumerate(same):
+            out[c] = placed.where(F.col("_at") == i).select(
+                F.col("_value").cast(values.schema[c].dataType).alias(c),
+                (F.col("_place") - first.get(i, 0) + start).cast("int").alias("ordinal"))
+    return out
 
-def dense_ordinal(values: DataFrame, column: str, start: int = 0) -> DataFrame:
-    """Number the distinct non-null values of ``column`` in ascending order.
 
-    A category set of known small size is numbered by one window over the
-    distinct values. A larger one is range-partitioned by a sort; each partition
-    numbers its rows locally and adds the count of all earlier partitions, so no
-    single task sees all categories. That path checkpoints the sorted values so
-    a recomputation cannot move partition boundaries.
-    """
-    distinct = values.where(F.col(column).isNotNull()).select(column).distinct()
-    if distinct.count() <= SINGLE_TASK_CATEGORIES:
-        w = Window.orderBy(column)
-        return distinct.select(column, (F.row_number().over(w) - 1 + start).cast("int").alias("ordinal"))
-    ordered = distinct.orderBy(column).select(
-        column, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-    ordered = reliable_checkpoint(ordered)
-    sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"), F.min("_mid").alias("_first"))
-    offsets = sizes.select("_pid", "_first",
-                           (F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-                           .alias("_offset"))
-    return ordered.join(F.broadcast(offsets), "_pid").select(
-        column, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_mid") - F.col("_first") + start)
-        .cast("int").alias("ordinal"))
+def dense_ordinal(values: DataFrame, column: str, start: int = 0) -> DataFrame:
+    """Number the distinct non-null values of ``column`` in ascending order."""
+    return dense_ordinals(values, [column], start)[column]
 
 
 # ---------------------------------------------------------------------------
 # category encoders: fit(fit_rows, column, target) -> FittedStep
 
 
-def fit_ordinal(fit: DataFrame, column: str, unseen: int = -1, output: str | None = None) -> FittedStep:
+def fit_ordinals(fit: DataFrame, columns: list[str], unseen: int = -1) -> list[FittedStep]:
     """Sorted distinct values -> 0..K-1 (numbers sort as numbers); unseen -> ``unseen``."""
-    t = dense_ordinal(fit, column).select(F.col(column).alias(_KEY), F.col("ordinal").alias("code"))
-    return FittedStep("lookup", column, output or f"{column}_ord", {"default": unseen, "type": "int"}, t)
+    return [FittedStep("lookup", c, f"{c}_ord", {"default": unseen, "type": "int"},
+                       t.select(F.col(c).alias(_KEY), F.col("ordinal").alias("code")))
+            for c, t in dense_ordinals(fit, columns).items()]
+
+
+def fit_ordinal(fit: DataFrame, column: str, unseen: int = -1, output: str | None = None) -> FittedStep:
+    step = fit_ordinals(fit, [column], unseen)[0]
+    step.output = output or step.output
+    return step
 
 
 def fit_one_hot(fit: DataFrame, column: str) -> FittedStep:
@@ -181,7 +196,9 @@ def fit_quantile_rank(fit: DataFrame, column: str, target: str = "produccion",
     interpolated quantiles of the category means. Unseen categories get the mean
     of the category means (in target units)."""
     from vinecast.operators.quantiles import exact_quantiles
-    means = _seen(fit, column).where(F.col(target).isNotNull()).groupBy(column).agg(F.avg(target).alias("m"))
+    # Stored before the cuts are found: a mean summed again in another order could fall on a cut's other side.
+    means = reliable_checkpoint(_seen(fit, column).where(F.col(target).isNotNull()).groupBy(column)
+                                .agg(F.avg(target).alias("m")))
     cuts = [c for c in exact_quantiles(means, "m", list(probs)) if c is not None]
     unseen = _scalar(means, F.avg("m"))
     code = sum((F.when(F.col("m") >= F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
@@ -218,7 +235,7 @@ def fit_quartile_class(fit: DataFrame, column: str, target: str = "produccion")
     """0-3 by the quartiles of the category means; a category with no target gets 3,
     an unseen one null."""
     from vinecast.operators.quantiles import exact_quantiles
-    stats = _seen(fit, column).groupBy(column).agg(F.avg(target).alias("m"))
+    stats = reliable_checkpoint(_seen(fit, column).groupBy(column).agg(F.avg(target).alias("m")))
     q1, q2, q3 = exact_quantiles(stats, "m", [0.25, 0.5, 0.75])
     m = F.col("m")
     code = (F.when(m.isNull(), 3).when(m < F.lit(q1), 0).when(m < F.lit(q2), 1).when(m < F.lit(q3), 2)
@@ -307,9 +324,14 @@ def fit_quantile_bins(fit: DataFrame, column: str, bins: int = 5, output: str |
     return FittedStep("bins", column, output or f"{column}_bin", {"edges": merged})
 
 
+def fit_minmaxes(fit: DataFrame, columns: list[str]) -> list[FittedStep]:
+    """Scale each column's range over the fit rows to 0..1; one scan serves all columns."""
+    r = fit.agg(*[f(c) for c in columns for f in (F.min, F.max)]).first()
+    return [FittedStep("minmax", c, f"{c}_mm", {"lo": r[2 * i], "hi": r[2 * i + 1]}) for i, c in enumerate(columns)]
+
+
 def fit_minmax(fit: DataFrame, column: str) -> FittedStep:
-    r = fit.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    return FittedStep("minmax", column, f"{column}_mm", {"lo": r.lo, "hi": r.hi})
+    return fit_minmaxes(fit, [column])[0]
 
 
 def fit_standard(fit: DataFrame, column: str) -> FittedStep:

@@ -3,9 +3,10 @@
 Each tree is grown on a small random sample of the fit rows, so the work that
 needs all of a tree's rows in one place is bounded by the sample size:
 
-1. every fit row is offered to each tree with a small probability and each tree
-   keeps the ``sample_size`` rows with the smallest random keys (a window over
-   at most a few hundred rows per tree);
+1. every fit row is offered to each tree with a small probability, drawn from a
+   hash of its values and its number among equal rows, so a seed gives the same
+   sample however the rows are stored; each tree keeps the ``sample_size`` rows
+   with the smallest keys (a window over a few hundred rows per tree);
 2. trees are grown in parallel, one ``applyInPandas`` group per tree;
 3. the grown trees (a few hundred nodes each) are shipped to the tasks and all
    rows are scored in Arrow batches with ``mapInPandas``.
@@ -28,16 +29,15 @@ from pyspark.sql import types as T
 # needs numpy and pandas but not this package on its path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EULER_GAMMA = 0.5772156649015329
+#: Equal rows numbered by one task.
+COPIES_AT_ONCE = 10_000
 
 
 def average_path(n: float) -> float:
     """Mean path length of an unsuccessful search in a binary search tree of n keys."""
     if n <= 1:
         return 0.0
-    if n == 2:
-        return 1.0
-    return 2.0 * (math.log(n - 1) + EULER_GAMMA) - 2.0 * (n - 1) / n
+    return 2.0 * math.fsum(1 / i for i in range(1, int(n))) - 2.0 * (n - 1) / n
 
 
 def grow_tree(x: np.ndarray, features: np.ndarray, rng: np.random.Generator) -> dict:
@@ -93,12 +93,18 @@ def path_lengths(tree: dict, x: np.ndarray) -> np.ndarray:
 def fit_isolation_forest(df: DataFrame, cols: list[str], trees: int = 100, sample_size: int = 256,
                          max_features: float = 0.7, seed: int = 42) -> dict:
     """Grow ``trees`` isolation trees on samples of ``df``; returns the forest description."""
-    n = df.count()
-    fraction = min(1.0, 3.0 * sample_size / max(n, 1))
-    offered = (df.select(*[F.col(c).cast("double").alias(c) for c in cols],
-                         F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-               .withColumn("_u", F.rand(seed)).where(F.col("_u") < fraction))
-    w = Window.partitionBy("tree").orderBy("_u")
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    n = values.count()
+    limit = int(min(1.0, 3.0 * sample_size / max(n, 1)) * 2**32)
+    chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPIES_AT_ONCE)))
+    last = F.least(F.col("_copies"), (F.col("_chunk") + 1) * COPIES_AT_ONCE)
+    rows = (values.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_chunk", chunk).repartition(*cols, "_chunk")
+            .withColumn("_copy", F.explode(F.sequence(F.col("_chunk") * COPIES_AT_ONCE + 1, last))))
+    draw = lambda tree: F.pmod(F.xxhash64(F.lit(seed), tree, *cols, "_copy"), F.lit(2**32))
+    joined = F.filter(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.struct(draw(t).alias("u"), t.alias("tree"))),
+                      lambda d: d["u"] < limit)
+    offered = rows.select(*cols, "_copy", F.explode(joined).alias("d")).select(*cols, "_copy", F.col("d.tree").alias("tree"), F.col("d.u").alias("_u"))
+    w = Window.partitionBy("tree").orderBy("_u", *cols, "_copy")
     sample = offered.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= sample_size)
     n_feat = max(1, int(max_features * len(cols)))
 
@@ -106,7 +112,7 @@ def fit_isolation_forest(df: DataFrame, cols: list[str], trees: int = 100, sampl
         tree_id = int(pdf["tree"].iloc[0])
         rng = np.random.default_rng(seed * 100_003 + tree_id)
         features = np.sort(rng.choice(len(cols), size=n_feat, replace=False))
-        x = pdf[cols].to_numpy(dtype=float)
+        x = pdf.sort_values("_r")[cols].to_numpy(dtype=float)
         t = grow_tree(x, features, rng)
         t["n"] = int(len(x))
         return pd.DataFrame({"tree": [tree_id], "model": [json.dumps(t)]})

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinecast.operators import encoders as E
+from vinecast.session import run_concurrently
 
 FILL = -1.0
 
@@ -39,6 +40,8 @@ ENCODERS: dict[str, Callable] = {
     "ordered_target": E.fit_ordered_target,
     "one_hot": E.fit_one_hot,
 }
+# Encoders that fit many columns in one pass.
+FITTED_TOGETHER = {"ordinal": E.fit_ordinals, "minmax": E.fit_minmaxes}
 
 
 @dataclass
@@ -57,10 +60,7 @@ class ModelSpec:
                          {**self.params, **params}, self.label, self.weight)
 
     def fit(self, train: DataFrame) -> "FittedModel":
-        steps = []
-        for name, column, opts in self.encoders:
-            fit_rows = train.where(F.col(self.label).isNotNull()) if name != "minmax" else train
-            steps.append(ENCODERS[name](fit_rows, column, **opts))
+        steps = self._fit_encoders(train)
         encoded = _apply(steps, train)
         inputs = _input_columns(steps, self.columns)
         vec_cols = [INPUT_PREFIX + c for c, _ in inputs]
@@ -80,6 +80,19 @@ class ModelSpec:
         return FittedModel(steps, inputs, model, self.regressor)
 
 
+    def _fit_encoders(self, train: DataFrame) -> list[E.FittedStep]:
+        """Ranges come from all rows, everything else from those with a label."""
+        rows = {name: train if name == "minmax" else train.where(F.col(self.label).isNotNull()) for name in ENCODERS}
+        columns = {name: [c for n, c, opts in self.encoders if n == name and not opts] for name in FITTED_TOGETHER}
+        alone = [(i, e) for i, e in enumerate(self.encoders) if e[1] not in columns.get(e[0], [])]
+        tasks = [lambda n=n: FITTED_TOGETHER[n](rows[n], columns[n]) for n in columns if columns[n]]
+        tasks += [lambda n=n, c=c, o=opts: [ENCODERS[n](rows[n], c, **o)] for _, (n, c, opts) in alone]
+        fitted = [step for steps in run_concurrently(tasks) for step in steps]
+        order = [i for n in columns for i, e in enumerate(self.encoders) if e[0] == n and e[1] in columns[n]]
+        order += [i for i, _ in alone]
+        return [step for _, step in sorted(zip(order, fitted), key=lambda pair: pair[0])]
+
+
 def make_regressor(kind: str, params: dict, label: str, weight: str | None):
     common = {"featuresCol": "features", "labelCol": label, "predictionCol": "prediction"}
     if weight:
@@ -167,13 +180,13 @@ class FittedModel:
         return list(zip(self.feature_names(), [float(x) for x in imp]))
 
     def save(self, path: str) -> None:
+        """Save to a new ``path``; ``meta`` comes last, so a model that has it is complete."""
         spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-        meta = {"inputs": self.inputs, "regressor": self.regressor, "steps": len(self.steps)}
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(f"{path}/meta")
         for i, s in enumerate(self.steps):
             s.save(f"{path}/step_{i:02d}")
-        self.model.write().overwrite().save(f"{path}/pipeline")
+        self.model.write().save(f"{path}/pipeline")
+        meta = {"inputs": self.inputs, "regressor": self.regressor, "steps": len(self.steps)}
+        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{path}/meta")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FittedModel":

@@ -387,3 +387,10 @@ def add_window_yield(df: DataFrame, window: str = "previous", lo: int = 18, hi:
         out = _join_back(out, stats, [*keys, "campana"], [mean_c, std_c])
         new_cols += [mean_c, std_c]
     return out
+
+
+def harvest_feature_table(raw: DataFrame) -> DataFrame:
+    """The raw panel's rows, cleaned, with all panel features."""
+    from vinecast.operators.impute import clean_panel
+    from vinecast.session import reliable_checkpoint
+    return add_harvest_features(reliable_checkpoint(clean_panel(raw))).select(*HARVEST_FEATURE_TABLE)

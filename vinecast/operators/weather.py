@@ -108,6 +108,15 @@ def add_daily_totals(table: DataFrame) -> DataFrame:
     })
 
 
+def gust_peak(table: DataFrame) -> DataFrame:
+    """The largest of each row's 18 monthly gust means: average, highest and lowest of the day.
+
+    The column's name says sum, as users of the table know it, but it holds the maximum.
+    """
+    gusts = F.concat(*[F.col(f"MeanGustLocalDay{s}") for s in ("Avg", "Max", "Min")])
+    return table.select("year", "id_estacion", F.array_max(gusts).alias("GustDaySumMonth"))
+
+
 def daily_feature_array(table: DataFrame) -> Column:
     """The 233 daily features of a row as one array, in manifest order."""
     return F.concat(*[F.col(m) for m in MONTHLY_MEASURES],

@@ -11,28 +11,30 @@ from vinecast.operators.models import ModelSpec
 from vinecast.operators.weather import enrich_with_weather as enrich_op
 from vinecast.operators import impute, panel
 from vinecast.plans.encoding import fit_rows
-from vinecast.plans.modeling import (BACKTEST_FOLDS, _forecast_rows, enriched_frame, group_mean_baseline,
-                                     saved_model)
+from vinecast.plans.modeling import BACKTEST_FOLDS, group_mean_baseline, saved_model
 from vinecast.plans.panel import materialised_clean_panel
-from vinecast.plans.weather import stage_all, training_frame_of
-from vinecast.schema import HARVEST_COLUMNS
+from vinecast.plans.storage import current
+from vinecast.plans.weather import training_frame_of
+from vinecast.schema import FORECAST_KEYS, HARVEST_COLUMNS
 from vinecast.session import dataset_root, reliable_checkpoint
-from vinecast.sources import read_harvest, read_prior_forecast, write_table
+from vinecast.sources import read_harvest, read_prior_forecast, write_version
+from vinecast.sources.writers import sort_forecast
 
 
-def _training(spark, data_dir):
-    return training_frame_of(enriched_frame(spark, data_dir))
+def _seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The season of every modelling row; later steps neither add nor drop rows."""
+    return training_frame_of(read_harvest(spark, data_dir).select("campana"))
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str, lo: int = 19, hi: int = 21) -> DataFrame:
     """Per fold k: train on seasons < k, test on k."""
-    return V.fold_table(_training(spark, data_dir), list(range(lo, hi + 1)),
+    return V.fold_table(_seasons(spark, data_dir), list(range(lo, hi + 1)),
                         lambda season, k: season < k, lambda season, k: season == k)
 
 
 def leave_season_out_folds(spark: SparkSession, data_dir: str, seasons=tuple(BACKTEST_FOLDS)) -> DataFrame:
     """Per fold k: test on k, train on every other season (later ones included)."""
-    return V.fold_table(_training(spark, data_dir), list(seasons),
+    return V.fold_table(_seasons(spark, data_dir), list(seasons),
                         lambda season, k: season != k, lambda season, k: season == k)
 
 
@@ -41,8 +43,8 @@ SHUFFLE_COLUMNS = ["campana", "id_finca", "variedad", "modo", "tipo", "color", "
 
 def shuffled_folds(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42) -> DataFrame:
     """Each row's fold from a seeded hash of its values: order- and partition-free."""
-    frame = _training(spark, data_dir)
-    fold = F.floor(V.hashed_unit(frame.columns[:39], seed) * folds).cast("int")
+    frame = training_frame_of(current(spark, data_dir, "harvest_features"))
+    fold = F.floor(V.hashed_unit(frame.columns, seed) * folds).cast("int")
     return frame.withColumn("fold", fold).select(*SHUFFLE_COLUMNS, "fold")
 
 
@@ -75,21 +77,21 @@ def backfill_target(spark: SparkSession, data_dir: str, season: int = 22) -> Dat
 
     Rows carry an id from the scan onwards, so each forecast row lands on the
     very row it was made for, repeated rows included. The result replaces the
-    stored back-filled panel on every run.
+    back-filled panel of earlier runs as its newest version.
     """
     model = saved_model(spark, data_dir)
     raw = read_harvest(spark, data_dir).withColumn("_row_id", F.monotonically_increasing_id())
     clean = reliable_checkpoint(impute.clean_panel(raw))
     feats = panel.add_harvest_features(clean)
-    staged = stage_all(spark, data_dir)
     scored = model.transform(enrich_op(feats.where(F.col("campana") == season),
-                                       staged["daily_weather_features"], staged["hourly_weather_features"]))
+                                       current(spark, data_dir, "daily_weather_features"),
+                                       current(spark, data_dir, "hourly_weather_features")))
     preds = scored.select("_row_id", F.col("prediction").alias("_pred"))
     out = clean.join(preds, "_row_id", "left")
     fill = (F.col("campana") == season) & F.col("produccion").isNull() & F.col("_pred").isNotNull()
     out = out.select(*[F.when(fill, F.col("_pred")).otherwise(F.col(c)).alias(c) if c == "produccion" else c
                        for c in HARVEST_COLUMNS], fill.alias("predicted"))
-    return write_table(out, f"{dataset_root(spark, data_dir)}/backfilled_panel")
+    return write_version(out, f"{dataset_root(spark, data_dir)}/backfilled_panel")
 
 
 def fill_by_model(spark: SparkSession, data_dir: str, trees: int = 50) -> DataFrame:
@@ -143,13 +145,16 @@ ISOLATION_COLUMNS = ["superficie", "altitud", "prod_shift1", "prod_shift2", "pro
 
 def isolation_flag(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 42) -> DataFrame:
     """Outlier flag of the panel feature rows from isolation trees fitted on seasons 14-21."""
+    return isolation_flag_scores(spark, data_dir, trees, seed).drop("iso_score")
+
+
+def isolation_flag_scores(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 42) -> DataFrame:
+    """The isolation score behind each flag, next to the flag."""
     from vinecast.operators.isolation import fit_isolation_forest, isolation_scores
-    from vinecast.plans.panel import harvest_features_frame
-    from vinecast.session import reliable_checkpoint
-    feats = reliable_checkpoint(harvest_features_frame(spark, data_dir))
+    feats = current(spark, data_dir, "harvest_features")
     forest = fit_isolation_forest(feats.where(F.col("campana").between(14, 21)), ISOLATION_COLUMNS,
                                   trees=trees, seed=seed)
-    return isolation_scores(feats, forest).drop("iso_score")
+    return isolation_scores(feats, forest)
 
 
 # Season-window yield inputs of the two-stage model; prefixed so they never
@@ -177,7 +182,8 @@ def two_stage_forecast(spark: SparkSession, data_dir: str, season: int = 22, cut
     train = rows.where(F.col("campana").between(14, season - 1)).withColumn(
         "_weight", F.when(F.col("campana") < cutoff, 0.1).otherwise(1.0))
     model = spec.fit(train)
-    return _forecast_rows(model.transform(rows.where(F.col("campana") == season)))
+    scored = model.transform(rows.where(F.col("campana") == season))
+    return sort_forecast(scored.select(*FORECAST_KEYS, F.col("prediction").alias("produccion")))
 
 
 def _attach_window_yield(feats: DataFrame, filled: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Training, backtesting, scoring and the model-variant jobs.
 
-The enriched training rows are staged once (written as Parquet under the
-session's shared storage) before any fold loop, so each of the per-fold fits
-starts from materialised input instead of recomputing the feature plans.
+The enriched rows are stored once per state of the input, before any fold loop,
+so each fit starts from a written table instead of recomputing the feature plans.
 Each fit is distributed by MLlib; only fold scores (a few numbers) return to
 the driver.
 """
@@ -10,20 +9,25 @@ the driver.
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vinecast.operators import models as M
 from vinecast.operators import validation as V
+from vinecast.operators.encoders import fit_ordered_target
+from vinecast.operators.linear import least_squares, ridge
+from vinecast.operators.neighbours import knn_mean
 from vinecast.operators.panel import HARVEST_FEATURES
 from vinecast.operators.weather import enrich_with_weather as enrich_op
-from vinecast.plans.weather import stage_all, staged_inputs, training_frame_of
+from vinecast.plans.panel import labelled_panel
+from vinecast.plans.storage import FEATURE_TABLES, current, enriched_rows
+from vinecast.plans.weather import training_frame_of
 from vinecast.schema import CATEGORICAL_COLUMNS, FORECAST_KEYS, PREDICTION_ID_COLUMNS
-from vinecast.session import dataset_root, reliable_checkpoint, run_root, stage
-from vinecast.sources import export_forecast
+from vinecast.session import dataset_root, reliable_checkpoint, run_concurrently, run_root, stage
+from vinecast.sources import export_forecast, latest_version, new_version, read_forecast_file, write_features, write_version
+from vinecast.sources.readers import read_daily_weather_text, read_harvest_text, read_hourly_weather_text
 from vinecast.sources.writers import sort_forecast
 
 log = logging.getLogger("vinecast")
@@ -33,28 +37,6 @@ NUMERIC_FEATURES = ["altitud", "superficie", "campana"] + [c for c in HARVEST_FE
                                                             if c not in CATEGORICAL_COLUMNS]
 
 
-def enriched_frame(spark: SparkSession, data_dir: str, reuse_staged: bool = False) -> DataFrame:
-    """All enriched panel rows (every season), staged to shared storage.
-
-    With ``reuse_staged`` the staged feature tables of an earlier preparation
-    run are read as they are (built first if missing), as a scoring run does;
-    otherwise they are rebuilt from the raw tables.
-    """
-    staged = staged_inputs(spark, data_dir) if reuse_staged else stage_all(spark, data_dir)
-    enriched = enrich_op(staged["harvest_features"], staged["daily_weather_features"],
-                         staged["hourly_weather_features"])
-    return stage(enriched, f"{run_root(spark)}/enriched")
-
-
-def run_concurrently(tasks: list, workers: int | None = None) -> list:
-    """Run independent driver-side calls (each submitting its own Spark jobs) in
-    threads, so small jobs of different fits overlap on the cluster."""
-    if len(tasks) <= 1:
-        return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=workers or min(len(tasks), 4)) as pool:
-        return list(pool.map(lambda t: t(), tasks))
-
-
 def score_fold(spec: M.ModelSpec, frame: DataFrame, k: int) -> tuple:
     """Fit on seasons < k, score seasons < k and season k."""
     train = frame.where(F.col("campana") < k)
@@ -71,57 +53,75 @@ def backtest(spec: M.ModelSpec, frame: DataFrame, folds=BACKTEST_FOLDS) -> list[
     return run_concurrently([lambda k=k: score_fold(spec, frame, k) for k in folds])
 
 
-def model_path(spark: SparkSession, data_dir: str, name: str = "final_forest") -> str:
+def fit_and_backtest(spec: M.ModelSpec, frame: DataFrame) -> tuple[list[tuple], M.FittedModel]:
+    """The scores of all folds and the model fitted on the whole frame, side by side."""
+    *scores, model = run_concurrently([lambda k=k: score_fold(spec, frame, k) for k in BACKTEST_FOLDS]
+                                      + [lambda: spec.fit(frame)])
+    return scores, model
+
+
+def _models(spark: SparkSession, data_dir: str, name: str = "final_forest") -> str:
     return f"{dataset_root(spark, data_dir)}/models/{name}"
 
 
-def train_and_save(spark: SparkSession, data_dir: str, trees: int = 200) -> DataFrame:
-    """Walk-forward backtest of the final forest on seasons 19-21, then a refit on
-    seasons 14-21 saved for scoring. Returns the fold scores."""
-    frame = training_frame_of(enriched_frame(spark, data_dir))
-    spec = M.final_forest(trees=trees)
-    tasks = [lambda k=k: score_fold(spec, frame, k) for k in BACKTEST_FOLDS]
-    tasks.append(lambda: spec.fit(frame).save(model_path(spark, data_dir)))
-    scores = run_concurrently(tasks)[:-1]
+def train_and_save(spark: SparkSession, data_dir: str, trees: int = 200, depth: int = 12, bins: int = 32,
+                   model_path: str | None = None) -> DataFrame:
+    """Walk-forward backtest of the final forest on seasons 19-21, then a refit on seasons 14-21.
+
+    The refitted model is saved to ``model_path``, which must be new, or as the
+    newest version of the dataset's model. Returns the fold scores.
+    """
+    frame = training_frame_of(enriched_rows(spark, data_dir))
+    scores, model = fit_and_backtest(M.final_forest(trees=trees, max_depth=depth, max_bins=bins), frame)
+    model.save(model_path or new_version(_models(spark, data_dir)))
     return spark.createDataFrame(
         scores, "season int, train_rows bigint, test_rows bigint, train_rmse double, test_rmse double")
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> M.FittedModel:
-    """The model saved by :func:`train_and_save`, trained first if none is saved."""
-    path = model_path(spark, data_dir)
-    try:
-        return M.FittedModel.load(spark, path)
-    except AnalysisException:
+    """The newest model saved by :func:`train_and_save`, in whichever session; trained first if there is none."""
+    if not latest_version(spark, _models(spark, data_dir), "meta"):
         train_and_save(spark, data_dir)
-        return M.FittedModel.load(spark, path)
+    return M.FittedModel.load(spark, latest_version(spark, _models(spark, data_dir), "meta"))
 
 
-def _forecast_rows(scored: DataFrame) -> DataFrame:
-    return sort_forecast(scored.select(*FORECAST_KEYS, F.col("prediction").alias("produccion")))
+def write_forecast(model: M.FittedModel, rows: DataFrame, path: str) -> DataFrame:
+    """Score ``rows``, write the forecast file to ``path`` and return its sorted rows."""
+    export_forecast(model.transform(rows).select(*FORECAST_KEYS, F.col("prediction").alias("produccion")), path)
+    return sort_forecast(read_forecast_file(rows.sparkSession, path))
 
 
-def score_season(spark: SparkSession, data_dir: str, season: int = 22) -> DataFrame:
-    """Season-22 forecast from the saved model, written as the submission file."""
-    model = saved_model(spark, data_dir)
-    rows = enriched_frame(spark, data_dir, reuse_staged=True).where(F.col("campana") == season)
-    forecast = _forecast_rows(model.transform(rows))
-    export_forecast(forecast, f"{dataset_root(spark, data_dir)}/forecast")
-    return forecast
+def score_season(spark: SparkSession, data_dir: str, season: int = 22, model_path: str | None = None,
+                 forecast_path: str | None = None) -> DataFrame:
+    """The season's forecast from the saved model, written as the submission file."""
+    model = M.FittedModel.load(spark, model_path) if model_path else saved_model(spark, data_dir)
+    rows = enriched_rows(spark, data_dir).where(F.col("campana") == season)
+    return write_forecast(model, rows, forecast_path or new_version(f"{dataset_root(spark, data_dir)}/forecast"))
 
 
 def forecast_end_to_end(spark: SparkSession, data_dir: str, season: int = 22, trees: int = 200) -> DataFrame:
     """Raw inputs to the season forecast in one run, logging the backtest on the way."""
-    enriched = enriched_frame(spark, data_dir)
-    frame = training_frame_of(enriched)
-    spec = M.final_forest(trees=trees)
-    tasks = [lambda k=k: score_fold(spec, frame, k) for k in BACKTEST_FOLDS] + [lambda: spec.fit(frame)]
-    *scores, model = run_concurrently(tasks)
-    for k, ntr, nte, rtr, rte in scores:
-        log.info("season %s: %s train rows rmse %.2f, %s test rows rmse %.2f", k, ntr, rtr, nte, rte)
-    forecast = _forecast_rows(model.transform(enriched.where(F.col("campana") == season)))
-    export_forecast(forecast, f"{run_root(spark)}/forecast")
-    return forecast
+    enriched = enriched_rows(spark, data_dir)
+    _, model = fit_and_backtest(M.final_forest(trees=trees), training_frame_of(enriched))
+    return write_forecast(model, enriched.where(F.col("campana") == season), f"{run_root(spark)}/forecast")
+
+
+def forecast_from_files(spark: SparkSession, inputs: dict[str, str], features: dict[str, str], model_path: str,
+                        forecast_path: str, season: int = 22, trees: int = 200) -> DataFrame:
+    """From three pipe-delimited text deliveries to the season's forecast file, whose rows are returned.
+
+    ``inputs`` gives the paths of ``harvest``, ``daily_weather`` and
+    ``hourly_weather``, ``features`` those that the three feature tables are
+    written to, by table name. All output paths must be new.
+    """
+    read = {"harvest": read_harvest_text, "daily_weather": read_daily_weather_text,
+            "hourly_weather": read_hourly_weather_text}
+    tables = [write_features(build(read[source](spark, inputs[source], line_breaks=True)), names, features[name])
+              for name, (source, build, names) in FEATURE_TABLES.items()]
+    enriched = stage(enrich_op(*tables), f"{run_root(spark)}/enriched")
+    _, model = fit_and_backtest(M.final_forest(trees=trees), training_frame_of(enriched))
+    model.save(model_path)
+    return write_forecast(M.FittedModel.load(spark, model_path), enriched.where(F.col("campana") == season), forecast_path)
 
 
 # ---------------------------------------------------------------------------
@@ -129,7 +129,10 @@ def forecast_end_to_end(spark: SparkSession, data_dir: str, season: int = 22, tr
 
 
 def holdout(spark: SparkSession, data_dir: str, test_season: int = 21):
-    frame = training_frame_of(enriched_frame(spark, data_dir))
+    return split_at(training_frame_of(enriched_rows(spark, data_dir)), test_season)
+
+
+def split_at(frame: DataFrame, test_season: int) -> tuple[DataFrame, DataFrame]:
     return frame.where(F.col("campana") < test_season), frame.where(F.col("campana") == test_season)
 
 
@@ -154,9 +157,12 @@ def tree_forecast(spark: SparkSession, data_dir: str, test_season: int = 21) ->
     return _predictions(M.tree_spec().fit(train).transform(test))
 
 
-def linear_baseline(spark: SparkSession, data_dir: str, test_season: int = 21) -> DataFrame:
-    """Least-squares line of harvest on area, from distributed moments."""
-    train, test = holdout(spark, data_dir, test_season)
+def linear_baseline(spark: SparkSession, data_dir: str, test_season: int = 21,
+                    all_features: bool = False) -> DataFrame:
+    """Least-squares line of harvest on area, or on all panel features."""
+    if all_features:
+        return linear_all_features(spark, data_dir, test_season)
+    train, test = split_at(labelled_panel(spark, data_dir), test_season)
     fit = train.where(F.col("produccion").isNotNull() & F.col("superficie").isNotNull())
     coef = fit.agg(F.regr_slope("produccion", "superficie").alias("slope"),
                    F.regr_intercept("produccion", "superficie").alias("intercept"),
@@ -167,10 +173,20 @@ def linear_baseline(spark: SparkSession, data_dir: str, test_season: int = 21) -
         .select(*PREDICTION_ID_COLUMNS, "prediction")
 
 
+def linear_all_features(spark: SparkSession, data_dir: str, test_season: int = 21) -> DataFrame:
+    """Least-squares forecast from all panel features: the linear yardstick for the tree models."""
+    train, test = split_at(training_frame_of(current(spark, data_dir, "harvest_features")), test_season)
+    steps = run_concurrently([lambda c=c: fit_ordered_target(train, c) for c in M.CATEGORICAL])
+    for step in steps:
+        train, test = step.transform(train), step.transform(test)
+    line = least_squares(reliable_checkpoint(train), [s.output for s in steps] + NUMERIC_FEATURES, "produccion")
+    return _predictions(test.withColumn("prediction", line))
+
+
 def group_mean_baseline(spark: SparkSession, data_dir: str, test_season: int = 21,
                         group=("id_finca", "variedad", "modo")) -> DataFrame:
     """Mean past harvest of the row's group, or the overall training mean."""
-    train, test = holdout(spark, data_dir, test_season)
+    train, test = split_at(labelled_panel(spark, data_dir), test_season)
     return group_mean_predictions(train, test, list(group))
 
 
@@ -255,7 +271,7 @@ def segmented_forecast(spark: SparkSession, data_dir: str, test_season: int = 21
 
 def grid_search(spark: SparkSession, data_dir: str, trees=(100, 200), min_leaf=(1, 3, 5)) -> DataFrame:
     """Walk-forward mean test RMSE of each forest setting; the best is refitted and saved."""
-    frame = training_frame_of(enriched_frame(spark, data_dir))
+    frame = training_frame_of(enriched_rows(spark, data_dir))
     combos = [(t, m) for t in trees for m in min_leaf]
     tasks = [lambda t=t, m=m, k=k: score_fold(M.final_forest(trees=t, min_leaf=m), frame, k)
              for t, m in combos for k in BACKTEST_FOLDS]
@@ -266,7 +282,7 @@ def grid_search(spark: SparkSession, data_dir: str, trees=(100, 200), min_leaf=(
         rows.append((f"min_leaf={m},trees={t}", sum(s[4] for s in scores) / len(scores), t, m))
     rows.sort(key=lambda r: (r[1], r[0]))
     best = rows[0]
-    M.final_forest(trees=best[2], min_leaf=best[3]).fit(frame).save(model_path(spark, data_dir, "grid_best"))
+    M.final_forest(trees=best[2], min_leaf=best[3]).fit(frame).save(new_version(_models(spark, data_dir, "grid_best")))
     return spark.createDataFrame([(r[0], r[1], i + 1) for i, r in enumerate(rows)],
                                  "params string, mean_test_rmse double, rank int")
 
@@ -282,8 +298,6 @@ def feature_importance(spark: SparkSession, data_dir: str, top: int = 50) -> Dat
 def knn_forecast(spark: SparkSession, data_dir: str, test_season: int = 21, k: int = 10) -> DataFrame:
     """Mean harvest of each test row's k nearest training rows: ordered target
     codes of the eight categoricals plus the numeric panel features, unscaled."""
-    from vinecast.operators.encoders import fit_ordered_target
-    from vinecast.operators.neighbours import knn_mean
     train, test = holdout(spark, data_dir, test_season)
     steps = [fit_ordered_target(train, c) for c in M.CATEGORICAL]
     enc_train, enc_test = train, test.withColumn("_qid", F.monotonically_increasing_id())
@@ -296,79 +310,88 @@ def knn_forecast(spark: SparkSession, data_dir: str, test_season: int = 21, k: i
 
 
 RIDGE_PENALTIES = [0.1, 1.0, 10.0]
+BASE_MODELS = ["knn_forecast", "boosted_forecast"]
 
 
-def _ridge(df: DataFrame, inputs: list[str], alpha: float):
-    """Least squares with penalty ``alpha`` on the squared coefficients (an
-    intercept is fitted and not penalised), via MLlib's normal-equation solver."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-    data = VectorAssembler(inputCols=inputs, outputCol="_f").transform(df)
-    n = max(df.count(), 1)
-    return LinearRegression(featuresCol="_f", labelCol="produccion", predictionCol="_pred",
-                            regParam=alpha / n, elasticNetParam=0.0, standardization=False,
-                            solver="normal").fit(data)
+def fit_stack(spark: SparkSession, data_dir: str, test_season: int = 21, folds: int = 5, seed: int = 42,
+              rounds: int = 500, with_test: bool = True) -> tuple[DataFrame, DataFrame | None]:
+    """The out-of-fold predictions of both base models for the training rows, and their predictions for the test rows.
 
-
-def stacked_forecast(spark: SparkSession, data_dir: str, test_season: int = 21, folds: int = 5,
-                     seed: int = 42, rounds: int = 500) -> DataFrame:
-    """Ridge blend of the neighbour and boosting forecasts.
-
-    Each base model's predictions for the training rows come from five folds
-    (each fold predicted by models fitted on the other four); a ridge regression
-    with its penalty chosen by cross-validation over those out-of-fold
-    predictions blends them; the base models are refitted on all training rows
-    and their test predictions combined by the ridge.
+    Each fold is predicted by models fitted on the others; the test rows by
+    models fitted on all training rows, or not at all without ``with_test``.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from vinecast.operators.encoders import fit_ordered_target
-    from vinecast.operators.neighbours import knn_mean
     train, test = holdout(spark, data_dir, test_season)
     train = reliable_checkpoint(train.withColumn("_sid", F.monotonically_increasing_id()).withColumn(
         "_fold", F.floor(V.hashed_unit(train.columns[:39], seed) * folds).cast("int")))
     test = reliable_checkpoint(test.withColumn("_sid", F.monotonically_increasing_id()))
     boost = M.boosted_spec(NUMERIC_FEATURES, rounds=rounds)
 
-    def knn_predict(fit_rows: DataFrame, rows: DataFrame) -> DataFrame:
+    def by_neighbours(fit_rows: DataFrame, rows: DataFrame) -> DataFrame:
         steps = [fit_ordered_target(fit_rows, c) for c in M.CATEGORICAL]
-        a, b = fit_rows, rows
         for s in steps:
-            a, b = s.transform(a), s.transform(b)
+            fit_rows, rows = s.transform(fit_rows), s.transform(rows)
         feats = [s.output for s in steps] + NUMERIC_FEATURES
-        return knn_mean(a, b, feats, "produccion", "_sid").withColumnRenamed("prediction", "_p_knn")
-
-    def boost_predict(fit_rows: DataFrame, rows: DataFrame) -> DataFrame:
-        return boost.fit(fit_rows).transform(rows, output="_p_boost").select("_sid", "_p_boost")
-
-    def fold_task(f: int, kind: str):
-        fit_rows, rows = train.where(F.col("_fold") != f), train.where(F.col("_fold") == f)
-        return stage((knn_predict if kind == "knn" else boost_predict)(fit_rows, rows),
-                     f"{run_root(spark)}/oof-{kind}-{f}")
-
-    tasks = [lambda f=f, k=k: fold_task(f, k) for f in range(folds) for k in ("knn", "boost")]
-    tasks += [lambda: stage(knn_predict(train, test), f"{run_root(spark)}/test-knn"),
-              lambda: stage(boost_predict(train, test), f"{run_root(spark)}/test-boost")]
-    parts = run_concurrently(tasks)
-    oof_knn = parts[0:2 * folds:2]
-    oof_boost = parts[1:2 * folds:2]
-    union = lambda frames: frames[0] if len(frames) == 1 else frames[0].unionByName(union(frames[1:]))
-    oof = train.select("_sid", "_fold", "produccion").join(union(oof_knn), "_sid").join(union(oof_boost), "_sid")
-    oof = reliable_checkpoint(oof.where(F.col("produccion").isNotNull()))
-    inputs = ["_p_knn", "_p_boost"]
-    # Penalty by cross-validation over the same folds of the out-of-fold table.
-    scores = []
-    for alpha in RIDGE_PENALTIES:
-        errs = []
-        for f in range(folds):
-            fit_rows, rows = oof.where(F.col("_fold") != f), oof.where(F.col("_fold") == f)
-            if fit_rows.limit(1).count() == 0 or rows.limit(1).count() == 0:
-                continue
-            model = _ridge(fit_rows, inputs, alpha)
-            pred = model.transform(VectorAssembler(inputCols=inputs, outputCol="_f").transform(rows))
-            errs.append(pred.agg(F.avg((F.col("produccion") - F.col("_pred")) ** 2)).first()[0])
-        scores.append((sum(errs) / len(errs) if errs else float("inf"), alpha))
-    best_alpha = min(scores)[1]
-    blend = _ridge(oof, inputs, best_alpha)
-    scored = test.join(parts[-2], "_sid").join(parts[-1], "_sid")
-    out = blend.transform(VectorAssembler(inputCols=inputs, outputCol="_f").transform(scored))
-    return out.select(*PREDICTION_ID_COLUMNS, F.col("_pred").alias("prediction"))
+        return knn_mean(fit_rows, rows, feats, "produccion", "_sid").withColumnRenamed("prediction", "knn_forecast")
+
+    def by_boosting(fit_rows: DataFrame, rows: DataFrame) -> DataFrame:
+        return boost.fit(fit_rows).transform(rows, output="boosted_forecast").select("_sid", "boosted_forecast")
+
+    parts = [(train.where(F.col("_fold") != f), train.where(F.col("_fold") == f)) for f in range(folds)]
+    parts += [(train, test)] if with_test else []
+    done = run_concurrently([lambda p=p, m=m: stage(m(*p), f"{run_root(spark)}/base")
+                             for p in parts for m in (by_neighbours, by_boosting)])
+    scored = [rows.join(done[2 * i], "_sid").join(done[2 * i + 1], "_sid") for i, (_, rows) in enumerate(parts)]
+    held_out = reduce(DataFrame.unionByName, scored[:folds])
+    return (write_version(held_out.select(*PREDICTION_ID_COLUMNS, *BASE_MODELS),
+                          f"{dataset_root(spark, data_dir)}/stack_training"), scored[folds] if with_test else None)
+
+
+def _blend(held_out: DataFrame) -> tuple[list[float], float, float]:
+    return ridge(held_out.where(F.col("produccion").isNotNull()), BASE_MODELS, "produccion", RIDGE_PENALTIES)
+
+
+def stacked_forecast(spark: SparkSession, data_dir: str, test_season: int = 21, folds: int = 5,
+                     seed: int = 42, rounds: int = 500) -> DataFrame:
+    """Ridge blend of the neighbour and boosting forecasts, fitted on their out-of-fold predictions."""
+    held_out, test = fit_stack(spark, data_dir, test_season, folds, seed, rounds)
+    weights, intercept, _ = _blend(held_out)
+    blend = sum((F.lit(w) * F.col(m) for w, m in zip(weights, BASE_MODELS)), F.lit(intercept))
+    return _predictions(test.withColumn("prediction", blend))
+
+
+def stacked_forecast_weights(spark: SparkSession, data_dir: str, test_season: int = 21, folds: int = 5,
+                             seed: int = 42, rounds: int = 500) -> DataFrame:
+    """The stack's blend weights, intercept and penalty, so that the blend can be checked without its base models."""
+    held_out, _ = fit_stack(spark, data_dir, test_season, folds, seed, rounds, with_test=False)
+    weights, intercept, penalty = _blend(held_out)
+    return spark.createDataFrame([(t, w, penalty) for t, w in zip([*BASE_MODELS, "intercept"], [*weights, intercept])],
+                                 "term string, weight double, penalty double")
+
+
+def final_forest_forecast(spark: SparkSession, data_dir: str, test_season: int = 21) -> DataFrame:
+    """The forecast model, fitted on the seasons before ``test_season``."""
+    train, test = holdout(spark, data_dir, test_season)
+    return _predictions(M.final_forest().fit(train).transform(test))
+
+
+#: The models compared by default; any job that takes ``test_season`` can be compared.
+COMPARED = {
+    "final_forest": final_forest_forecast, "group_mean_baseline": group_mean_baseline,
+    "linear_baseline": linear_baseline, "linear_all_features": linear_all_features, "tree_forecast": tree_forecast,
+    "knn_forecast": knn_forecast, "boosted_forecast": boosted_forecast, "subsampled_forest": subsampled_forest,
+}
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str, models: dict = COMPARED) -> DataFrame:
+    """Every model's walk-forward scores on the same seasons, ranked by their mean."""
+    enriched_rows(spark, data_dir)
+
+    def score(name: str, season: int) -> tuple:
+        found = V.forecast_metrics(models[name](spark, data_dir, test_season=season)).first()
+        return name, season, found.n, found.rmse, found.mape
+
+    scores = spark.createDataFrame(run_concurrently([lambda n=n, k=k: score(n, k) for n in models for k in BACKTEST_FOLDS]),
+                                   "model string, season int, test_rows bigint, test_rmse double, test_mape double")
+    means = scores.groupBy("model").agg(F.avg("test_rmse").alias("mean_test_rmse"))
+    ranked = means.withColumn("rank", F.row_number().over(Window.orderBy(F.col("mean_test_rmse").asc_nulls_last(), "model")))
+    return scores.join(ranked, "model")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from vinecast.operators import impute, panel
 from vinecast.schema import HARVEST_COLUMNS
+from vinecast.plans.storage import write_current
 from vinecast.session import dataset_root, reliable_checkpoint
-from vinecast.sources import read_harvest, write_manifest, write_table
+from vinecast.sources import read_harvest, write_version
 
 
 def cleaned_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,30 +30,26 @@ def materialised_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliable_checkpoint(cleaned_panel(spark, data_dir))
 
 
+def labelled_panel(spark: SparkSession, data_dir: str, lo: int = 14, hi: int = 21) -> DataFrame:
+    """The modelling rows with their panel columns alone, as the feature table holds them."""
+    rows = cleaned_panel(spark, data_dir).select(*HARVEST_COLUMNS).na.fill(panel.SENTINEL)
+    return rows.where(F.col("campana").between(lo, hi))
+
+
 def clean_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned panel, written as a table under the dataset's output folder."""
     out = cleaned_panel(spark, data_dir).select(*HARVEST_COLUMNS)
-    return write_table(out, f"{dataset_root(spark, data_dir)}/clean_harvest")
+    return write_version(out, f"{dataset_root(spark, data_dir)}/clean_harvest")
 
 
 def harvest_features_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The harvest feature table (39 columns) as a lazy plan over a checkpointed clean panel."""
-    return panel.add_harvest_features(materialised_clean_panel(spark, data_dir)) \
-        .select(*panel.HARVEST_FEATURE_TABLE)
-
-
-def write_harvest_features(spark: SparkSession, features: DataFrame, out_dir: str) -> DataFrame:
-    """Write the feature table and its manifest (feature names without the target)."""
-    written = write_table(features, f"{out_dir}/harvest_features")
-    names = [c for c in features.columns if c != "produccion"]
-    write_manifest(spark, names, f"{out_dir}/harvest_features_manifest")
-    return written
+    return panel.harvest_feature_table(read_harvest(spark, data_dir))
 
 
 def harvest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 28 panel features of every cleaned row, written with their manifest."""
-    return write_harvest_features(spark, harvest_features_frame(spark, data_dir),
-                                  dataset_root(spark, data_dir))
+    return write_current(spark, data_dir, "harvest_features")
 
 
 def _clean_with(spark: SparkSession, data_dir: str, fn, cols: list[str]) -> DataFrame:

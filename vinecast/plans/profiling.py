@@ -201,16 +201,16 @@ def modelling_numeric_columns(frame: DataFrame) -> dict:
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vinecast.plans.modeling import enriched_frame
+    from vinecast.plans.storage import enriched_rows
     from vinecast.plans.weather import training_frame_of
-    frame = training_frame_of(enriched_frame(spark, data_dir))
+    frame = training_frame_of(enriched_rows(spark, data_dir))
     return PR.target_correlation(frame, modelling_numeric_columns(frame))
 
 
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vinecast.plans.modeling import enriched_frame
+    from vinecast.plans.storage import enriched_rows
     from vinecast.plans.weather import training_frame_of
-    frame = training_frame_of(enriched_frame(spark, data_dir))
+    frame = training_frame_of(enriched_rows(spark, data_dir))
     return PR.mutual_information(frame, modelling_numeric_columns(frame), CATEGORICAL_COLUMNS)
 
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from vinecast.operators import weather as W
-from vinecast.plans.panel import harvest_features_frame, write_harvest_features
+from vinecast.plans.storage import FEATURE_TABLES, current_features, write_current
 from vinecast.session import dataset_root
-from vinecast.sources import read_daily_weather, read_hourly_weather, write_manifest, write_table
+from vinecast.sources import read_daily_weather, read_hourly_weather, write_version
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,39 +19,26 @@ def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_weather_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """January-June monthly weather, filled, one row per station and year (written)."""
     out = W.daily_weather_table(read_daily_weather(spark, data_dir))
-    return write_table(out, f"{dataset_root(spark, data_dir)}/daily_weather_table")
+    return write_version(out, f"{dataset_root(spark, data_dir)}/daily_weather_table")
 
 
 def daily_weather_features_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.add_daily_totals(W.daily_weather_table(read_daily_weather(spark, data_dir)))
 
 
-def write_daily_weather_features(spark: SparkSession, table: DataFrame, out_dir: str) -> DataFrame:
-    written = write_table(table, f"{out_dir}/daily_weather_features")
-    write_manifest(spark, W.DAILY_FEATURES, f"{out_dir}/daily_weather_features_manifest")
-    return written
-
-
 def daily_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station-year daily table plus rain and snow totals (written, with manifest)."""
-    return write_daily_weather_features(spark, daily_weather_features_frame(spark, data_dir),
-                                        dataset_root(spark, data_dir))
-
-
-def hourly_weather_features_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.hourly_weather_features(read_hourly_weather(spark, data_dir))
-
-
-def write_hourly_weather_features(spark: SparkSession, table: DataFrame, out_dir: str) -> DataFrame:
-    written = write_table(table, f"{out_dir}/hourly_weather_features")
-    write_manifest(spark, W.HOURLY_FEATURES, f"{out_dir}/hourly_weather_features_manifest")
-    return written
+    return write_current(spark, data_dir, "daily_weather_features")
 
 
 def hourly_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly afternoon temperature and light hours per station-year (written, with manifest)."""
-    return write_hourly_weather_features(spark, hourly_weather_features_frame(spark, data_dir),
-                                         dataset_root(spark, data_dir))
+    return write_current(spark, data_dir, "hourly_weather_features")
+
+
+def gust_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest monthly gust of January to June per station and year."""
+    return W.gust_peak(W.daily_weather_table(read_daily_weather(spark, data_dir)))
 
 
 def daily_band_mean(spark: SparkSession, data_dir: str, a: int = 12, b: int = 16) -> DataFrame:
@@ -87,52 +73,16 @@ def annual_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.annual_weather(W.daily_weather_table(read_daily_weather(spark, data_dir)))
 
 
-STAGED_TABLES = ["harvest_features", "daily_weather_features", "hourly_weather_features"]
-
-
-def stage_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
-    """Build and write the three staged feature tables and their manifests.
-
-    Each table is written with overwrite semantics, so a rerun after a stop
-    replaces what an interrupted run left instead of appending to it.
-    """
-    out_dir = out_dir or dataset_root(spark, data_dir)
-    return {
-        "harvest_features": write_harvest_features(spark, harvest_features_frame(spark, data_dir), out_dir),
-        "daily_weather_features": write_daily_weather_features(
-            spark, daily_weather_features_frame(spark, data_dir), out_dir),
-        "hourly_weather_features": write_hourly_weather_features(
-            spark, hourly_weather_features_frame(spark, data_dir), out_dir),
-    }
-
-
-def read_staged(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in STAGED_TABLES}
-
-
 def prepare_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the three raw inputs into the three staged tables; report their shapes."""
-    tables = stage_all(spark, data_dir)
+    """Turn the three raw inputs into the three stored feature tables; report their shapes."""
+    tables = {name: write_current(spark, data_dir, name) for name in FEATURE_TABLES}
     rows = [(name, df.count(), len(df.columns)) for name, df in tables.items()]
     return spark.createDataFrame(rows, "table string, rows bigint, columns int")
 
 
-def staged_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The staged tables of ``data_dir`` as an earlier preparation run wrote them,
-    built first if any is missing."""
-    out_dir = dataset_root(spark, data_dir)
-    try:
-        return read_staged(spark, out_dir)
-    except AnalysisException:
-        stage_all(spark, data_dir, out_dir)
-        return read_staged(spark, out_dir)
-
-
 def enrich_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel feature row with its station-season daily and hourly weather."""
-    staged = stage_all(spark, data_dir)
-    return W.enrich_with_weather(staged["harvest_features"], staged["daily_weather_features"],
-                                 staged["hourly_weather_features"])
+    return W.enrich_with_weather(*current_features(spark, data_dir).values())
 
 
 def training_frame_of(enriched: DataFrame, lo: int = 14, hi: int = 21) -> DataFrame:

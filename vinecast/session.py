@@ -6,16 +6,22 @@ import hashlib
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "vinecast") -> SparkSession:
-    """A session configured for the library: AQE on, UTC clock, no web UI."""
+    """A session configured for the library: AQE on, UTC clock, no web UI.
+
+    ``shuffle_partitions`` suits small local runs; a cluster's own setting holds where it is not given.
+    """
+    builder = SparkSession.builder.master(master).appName(app_name)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -62,7 +68,7 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
-    """Stable folder for outputs derived from one input folder; reruns replace them."""
+    """Stable folder for outputs derived from one input folder; each run adds a version there."""
     place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
     digest = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/data-{digest}"
@@ -74,11 +80,11 @@ def run_root(spark: SparkSession) -> str:
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet (replacing any earlier copy) and read it back.
+    """Write ``df`` as Parquet to a new path and read it back.
 
     This cuts lineage and gives later steps a materialised, restartable input.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -86,3 +92,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared checkpoint folder (set up first if needed)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_concurrently(tasks: list, workers: int | None = None) -> list:
+    """Run independent driver-side calls (each submitting its own Spark jobs) in
+    threads, so small jobs of different fits overlap on the cluster."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=workers or min(len(tasks), 4)) as pool:
+        return list(pool.map(lambda t: t(), tasks))

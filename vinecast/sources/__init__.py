@@ -4,12 +4,14 @@ from vinecast.sources.readers import (
     read_table, read_harvest, read_daily_weather, read_hourly_weather,
     read_prior_forecast, read_delimited,
 )
+from vinecast.sources.versions import content_stamp, latest_version, new_version, write_version
 from vinecast.sources.writers import (
-    write_table, write_manifest, read_manifest, export_forecast, read_forecast_file,
+    write_features, write_manifest, read_manifest, export_forecast, read_forecast_file,
 )
 
 __all__ = [
     "read_table", "read_harvest", "read_daily_weather", "read_hourly_weather",
-    "read_prior_forecast", "read_delimited", "write_table", "write_manifest",
+    "read_prior_forecast", "read_delimited", "write_features", "write_manifest",
     "read_manifest", "export_forecast", "read_forecast_file",
+    "content_stamp", "latest_version", "new_version", "write_version",
 ]

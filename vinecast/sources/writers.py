@@ -1,4 +1,7 @@
-"""Sinks: staged tables, feature-name manifests and the forecast file."""
+"""Sinks: feature tables with their manifests, and the forecast file.
+
+Every function writes to a path that does not exist yet and fails on one that does.
+"""
 
 from __future__ import annotations
 
@@ -8,25 +11,11 @@ from pyspark.sql import functions as F
 from vinecast.schema import FORECAST_KEYS
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet, replacing an earlier run's output, and read it back.
-
-    Spark's commit protocol publishes files only when the job succeeds, so a run
-    stopped half-way and restarted leaves one complete copy, never two.
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def write_manifest(spark: SparkSession, names: list[str], path: str) -> None:
     """Write ordered feature names, one per line, as a single text file."""
     rows = [(i, n) for i, n in enumerate(names)]
     (spark.createDataFrame(rows, "position int, name string")
-     .orderBy("position").select("name").coalesce(1)
-     .write.mode("overwrite").text(path))
+     .orderBy("position").select("name").coalesce(1).write.text(path))
 
 
 def read_manifest(spark: SparkSession, path: str) -> list[str]:
@@ -35,21 +24,28 @@ def read_manifest(spark: SparkSession, path: str) -> list[str]:
     return [r.value for r in df.orderBy("_pos").collect()]
 
 
+def write_features(df: DataFrame, names: list[str], path: str) -> DataFrame:
+    """Write the feature table to ``path`` and, before it, ``names`` to ``<path>_manifest``; read the table back."""
+    write_manifest(df.sparkSession, names, f"{path}_manifest")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def sort_forecast(df: DataFrame) -> DataFrame:
     """Ascending on farm, variety, mode, type, colour and area, nulls last."""
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in FORECAST_KEYS])
 
 
-def export_forecast(df: DataFrame, path: str, single_file: bool = True) -> None:
+def export_forecast(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write the seven forecast columns pipe-delimited, without header, sorted.
 
-    With ``single_file`` the sorted rows go to one file (the submission format);
-    otherwise the range-partitioned parts are written in order.
+    Large forecasts become several files, sorted within and from one to the
+    next. With ``single_file`` one task writes them all to one.
     """
     out = sort_forecast(df.select(*FORECAST_KEYS, "produccion"))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("sep", "|").option("header", False).csv(path)
+    out.write.option("sep", "|").option("header", False).csv(path)
 
 
 def read_forecast_file(spark: SparkSession, path: str) -> DataFrame:

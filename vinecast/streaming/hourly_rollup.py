@@ -3,10 +3,10 @@
 Readings are read as a file stream with a declared schema and aggregated per
 (station, UTC date). No watermark is set: a reading, however late, must update
 its own day, so the state keeps one small row per station-day (bounded by the
-calendar, not by the number of readings). Each micro-batch writes the complete
-result table, replacing the previous one, and the query's checkpoint records
-which files were consumed: a restart resumes from the checkpoint without
-losing or double-counting readings, and rewriting the table is idempotent.
+calendar, not by the number of readings). Each micro-batch appends only the days
+that it changed, with its number; the reader takes each day's newest summary.
+The query's checkpoint records which files were consumed, so a restart resumes
+there, and a batch that runs twice appends equal rows that count once.
 """
 
 from __future__ import annotations
@@ -47,17 +47,24 @@ def start_rollup(spark: SparkSession, source_dir: str, table_path: str, checkpoi
     summary = daily_summary(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(table_path)
 
-    writer = (summary.writeStream.outputMode("complete").foreachBatch(write_batch)
+    writer = (summary.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def read_rollup(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest summary of every station and day."""
+    keys, values = OUTPUT_COLUMNS[:2], OUTPUT_COLUMNS[2:]
+    newest = spark.read.parquet(table_path).groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("day"))
+    return newest.select(*keys, "day.*")
+
+
 def run_rollup(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
                file_glob: str = "hourly_weather*.parquet") -> DataFrame:
     """Process every reading available now, then return the daily table."""
     query = start_rollup(spark, source_dir, table_path, checkpoint_path, file_glob)
     query.awaitTermination()
-    return spark.read.parquet(table_path).select(*OUTPUT_COLUMNS)
+    return read_rollup(spark, table_path)
