@@ -65,3 +65,13 @@ def test_isolation_scores_do_not_depend_on_storage(spark):
             for rows in (df, df.orderBy(F.desc("b")).repartition(3))]
     assert runs[0].equals(runs[1])
     assert runs[0]["iso_score"].idxmax() == runs[0]["a"].idxmax() and runs[0]["iso_score"].between(0, 1).all()
+
+
+def test_leaderboard_ranks_models_by_their_mean_error(spark, sf001):
+    from vinecast.plans import modeling
+    names = ["group_mean_baseline", "linear_baseline", "linear_all_features"]
+    board = modeling.model_leaderboard(spark, sf001, {n: modeling.COMPARED[n] for n in names}).toPandas()
+    assert len(board) == 9 and board.groupby("season")["test_rows"].nunique().eq(1).all()
+    means = board.groupby("model")["test_rmse"].mean()
+    assert np.allclose(board["mean_test_rmse"], board["model"].map(means))
+    assert (board["model"].map(means.rank()) == board["rank"]).all()

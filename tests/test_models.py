@@ -79,3 +79,10 @@ def test_stacked_forecast_scores_every_test_row(spark, sf001):
     assert len(out) > 0
     assert out["prediction"].notna().all()
     assert np.isfinite(out["prediction"]).all()
+
+
+def test_stack_weights_state_the_blend(spark, sf001):
+    from vinecast.plans.modeling import BASE_MODELS, stacked_forecast_weights
+    out = stacked_forecast_weights(spark, sf001, folds=2, rounds=2).toPandas()
+    assert list(out["term"]) == [*BASE_MODELS, "intercept"]
+    assert np.isfinite(out["weight"]).all() and out["penalty"].nunique() == 1
