@@ -21,8 +21,11 @@ CACHED_WORDS = 150_000
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any language, and state the language where the source did not."""
-    found = with_language(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without any letter, and state the language where the source did not.
+
+    It stays open where no document states one to learn from.
+    """
+    found = with_language(docs, train(docs)).where(~F.col("lang_pred").eqNullSafe(UNKNOWN))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from vinecast.llm import decontamination, language, line_dedup, packing, simhash, token_files
 from vinecast.llm.tokens import text_encoder, tokenizer_file
 
@@ -141,6 +142,14 @@ def test_texts_without_letters_have_no_language(documents):
     assert found[PASSAGE[:50] + " and " + PASSAGE].lang_pred in ("en", "fr")
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_stay_where_no_language_is_stated(spark, label):
+    texts = ["the vine and the sun", "la vigne", None, "", "12 !?"]
+    documents = spark.createDataFrame([(i, t, label) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    found = corpus_pipeline.identify_language(spark, documents, "").collect()
+    assert sorted(tuple(r) for r in found) == [(0, texts[0], label), (1, texts[1], label)]
+
+
 @pytest.mark.parametrize("job", [packing.pack_documents, simhash.near_duplicates, line_dedup.drop_repeated_lines])
 def test_empty_tables_give_no_rows(documents, job):
     assert job(documents.limit(0)).count() == 0

@@ -78,8 +78,8 @@ def fit(texts: list[bytes], languages: list[str], landmarks: int = LANDMARKS, pe
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Learn from about ``sample`` texts of each language, drawn by hash of ``doc_id``."""
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    """Learn from about ``sample`` texts of each language, drawn by hash of ``doc_id``; ``und`` is none."""
+    labelled = labelled.where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull())
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
     if not sizes:
         return fit([], [])
@@ -94,8 +94,8 @@ def with_language(documents: DataFrame, model: LanguageModel, keep: list[str] |
     """``documents`` with ``lang_pred`` and a ``score`` from 0 to 1, from whole texts alone.
 
     The score says how clearly the language leads the next one. A text that is null
-    or has no letters is ``und`` with score 0, as is every text if the model has
-    learnt no language.
+    or has no letters is ``und`` with score 0. If the model has learnt no language,
+    that of every other text is null, with score 0.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -104,7 +104,11 @@ def with_language(documents: DataFrame, model: LanguageModel, keep: list[str] |
 
         def predict(texts: list[bytes | None]) -> list:
             names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-            at = [i for i, t in enumerate(texts) if t and model.languages and _LETTER.search(t.decode())]
+            at = [i for i, t in enumerate(texts) if t and _LETTER.search(t.decode())]
+            if not model.languages:
+                for i in at:
+                    names[i] = None
+                return [names, scores]
             for some in (at[i:i + 64] for i in range(0, len(at), 64)):
                 found = model.score([texts[i] for i in some])
                 best = found.argmax(1)
@@ -127,4 +131,4 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from four fifths of the labelled documents and predict that of every document."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     found = with_language(documents, train(documents.where(~held_out())), ["doc_id"])
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out().alias("held_out"), F.coalesce("lang_pred", F.lit(UNKNOWN)).alias("lang_pred"), "score")
