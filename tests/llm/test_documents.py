@@ -107,6 +107,12 @@ def test_repeated_lines_stay_in_the_last_document(documents, rows):
     assert sum(r.n_dropped for r in found.values()) >= 10
 
 
+def test_rows_that_share_an_id_lose_only_their_own_lines(spark):
+    texts = [(1, f"{LINE}\nown"), (1, "clean\nown"), (2, f"a\n{LINE}"), (2, f"a\n{LINE}"), (3, LINE)]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"), min_documents=4).collect()
+    assert sorted((r.doc_id, r.text, r.n_dropped) for r in found) == [(1, "clean\nown", 0), (1, "own", 1), (2, "a", 1), (2, "a", 1), (3, LINE, 0)]
+
+
 @pytest.mark.parametrize("block_words", [decontamination.BLOCK_WORDS, 1])
 def test_shared_passages_equal_all_windows(spark, documents, rows, monkeypatch, block_words):
     monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)

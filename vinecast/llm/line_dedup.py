@@ -86,7 +86,7 @@ class LineShard:
 
 
 def repeated_lines(documents: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
-    """(doc_id, dropped): the numbers of the lines that each document loses."""
+    """(doc_id, text_hash, dropped): the numbers of the lines that each document loses."""
     scratch = Scratch(documents.sparkSession)
 
     def start() -> Callable:
@@ -99,17 +99,17 @@ def repeated_lines(documents: DataFrame, min_chars: int, min_documents: int) ->
             return [{"key": k, "print": p, "numbers": n} for (k, p), n in zip(keys, found.values())]
         return lambda texts: [[numbered(t) for t in texts]]
 
-    held = with_text_columns(documents, "text", "lines array<struct<key:bigint,print:bigint,numbers:array<int>>>", start, ["doc_id"])
-    lines = scratch.keep(held.where("doc_id IS NOT NULL").select("doc_id", F.inline("lines")))
+    held = with_text_columns(documents, "text", "lines array<struct<key:bigint,print:bigint,numbers:array<int>>>", start, ["doc_id", "text_hash"])
+    lines = scratch.keep(held.where("doc_id IS NOT NULL").select("doc_id", "text_hash", F.inline("lines")))
     shared = scratch.keep(lines.groupBy("key", "print").agg(F.count("*").alias("documents"), F.max("doc_id").alias("doc_id"))
                           .where("documents > 1"))
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(parts, shared.count() // LINES_PER_SHARD)
     shard = F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")
     entries = shared.select(shard, F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy"), "key", "print",
-                            "documents", "doc_id", F.lit(None).cast("array<int>").alias("numbers"))
+                            "documents", "doc_id", F.lit(0).cast("long").alias("text_hash"), F.lit(None).cast("array<int>").alias("numbers"))
     probes = lines.select(shard, F.pmod(F.hash("doc_id"), F.lit(COPIES)).alias("copy"), "key", "print",
-                          F.lit(0).cast("long").alias("documents"), "doc_id", "numbers")
+                          F.lit(0).cast("long").alias("documents"), "doc_id", "text_hash", "numbers")
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, index, given = None, None, []
@@ -127,12 +127,13 @@ def repeated_lines(documents: DataFrame, min_chars: int, min_documents: int) ->
                 index = index or LineShard(*(np.concatenate(c) for c in zip(*given)))
                 dropped.append(a + index.dropped(keys[a:b], prints[a:b], holders[a:b], min_documents))
             at = pa.array(np.concatenate(dropped))
-            yield pa.RecordBatch.from_arrays([batch.column(5).take(at), batch.column(6).take(at)], ["doc_id", "numbers"])
+            yield pa.RecordBatch.from_arrays([batch.column(i).take(at) for i in (5, 6, 7)], ["doc_id", "text_hash", "numbers"])
 
     dealt = (entries.union(probes).repartition("shard", "copy")
              .sortWithinPartitions("shard", "copy", F.col("documents") == 0))
-    return (dealt.mapInArrow(probe, "doc_id bigint, numbers array<int>")
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("numbers")).alias("dropped")))
+    # Rows repeated exactly send the same numbers, which count once.
+    return (dealt.mapInArrow(probe, "doc_id bigint, text_hash bigint, numbers array<int>")
+            .groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_set("numbers")).alias("dropped")))
 
 
 def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -144,12 +145,14 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_do
     ``doc_id`` that holds it. Replaces ``text`` and adds ``n_lines`` (before) and
     ``n_dropped``. A null or empty text is one empty line and comes back empty. A
     row without ``doc_id`` keeps its lines and does not count; repeated rows count
-    as documents of their own. Other columns stay as they are.
+    as documents of their own, each of which loses only its own lines. Other columns
+    stay as they are.
     """
-    drop = repeated_lines(documents.select(F.col("doc_id").cast("long"), "text"), min_chars, min_documents)
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    drop = repeated_lines(documents.select(F.col("doc_id").cast("long"), "text", text_hash.alias("text_hash")), min_chars, min_documents)
     columns = [F.col(f"`{c}`") for c in documents.columns if c not in ("text", "n_lines", "n_dropped")]
-    joined = documents.join(drop.select(F.col("doc_id").alias("__doc"), F.col("dropped").alias("__dropped")),
-                            F.col("doc_id") == F.col("__doc"), "left")
+    joined = documents.join(drop.select(F.col("doc_id").alias("__doc"), F.col("text_hash").alias("__hash"), F.col("dropped").alias("__dropped")),
+                            (F.col("doc_id") == F.col("__doc")) & (text_hash == F.col("__hash")), "left")
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__dropped")
     kept = F.array_join(F.transform(rest, lambda i: F.get(lines, i)), "\n")
