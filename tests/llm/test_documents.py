@@ -119,7 +119,9 @@ def test_shared_passages_equal_all_windows(spark, documents, rows, monkeypatch,
     items = [(1, PASSAGE), (2, "Short one"), (2, "short one"), (3, None), (4, "..."), (5, rows[3][1])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
-    found = {r.doc_id: r for r in decontamination.with_shared_passages(documents, benchmark).collect()}
+    shared = decontamination.with_shared_passages(documents, benchmark)
+    assert shared._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    found = {r.doc_id: r for r in shared.collect()}
     for i, text in rows:
         own, hit, names = words(text), set(), set()
         for name, item in items:

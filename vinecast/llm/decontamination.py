@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vinecast.llm.scratch import Scratch
 from vinecast.llm.texts import with_text_columns
 
 SPAN = 13
@@ -110,14 +111,15 @@ class PassageIndex:
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes | None]]]:
-    block, size = [], 0
+    block, size, number = [], 0, 0
     for name, text in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator():
         block.append((name or "", text))
         size += len(text or b"") // 6 + 1
         if size >= BLOCK_WORDS:
             yield block
-            block, size = [], 0
-    yield block
+            block, size, number = [], 0, number + 1
+    if block or not number:
+        yield block
 
 
 def with_shared_passages(documents: DataFrame, benchmark: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -131,12 +133,20 @@ def with_shared_passages(documents: DataFrame, benchmark: DataFrame, keep: list[
     string. ``keep`` lists the columns of ``documents`` to return; a column with
     the name of a new one is replaced.
 
-    The benchmark is looked for in blocks of bounded size, each in memory once per
-    task; a longer benchmark only means more passes within the same job.
+    The benchmark is looked for in blocks of bounded size. What one block finds is
+    written before the next is read, so the driver and each task hold one block at a
+    time, and a longer benchmark only means more passes over the documents.
     """
     kept = [c for c in (documents.columns if keep is None else keep) if c not in ("n_words", "n_hit", "hit_spans", "hit_items")]
-    out, parts = documents, []
+    scratch = Scratch(documents.sparkSession)
+    out, parts, shared = documents, [], None
     for number, block in enumerate(_blocks(benchmark)):
+        if shared:
+            written = scratch.keep(out)
+            if number > 1:
+                scratch.drop(out)
+            shared.destroy()
+            out = written
         shared = documents.sparkSession.sparkContext.broadcast(block)
 
         def start(shared=shared) -> Callable:
