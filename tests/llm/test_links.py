@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from vinecast.llm import embeddings
-from vinecast.llm.tool_calls import linked_calls
+from vinecast.llm.scratch import Scratch
+from vinecast.llm.tool_calls import call_steps, linked_calls
 from vinecast.llm.url_filter import judge_urls
 from vinecast.llm.web_archive import derive_records
 
@@ -62,6 +63,17 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert all(json.loads(r.message)["id"] == r.call_id for r in found.values())
 
 
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    kept = []
+    keep = Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda self, df: kept.append(df) or keep(self, df))
+    needs = {i: [i - 1, i // 2] if i else [] for i in range(30)} | {30: [31], 31: [30], 32: [30, 5], 33: [5, 12, 99]}
+    calls = spark.createDataFrame([(1, str(i), [str(n) for n in own]) for i, own in needs.items()], "conv_id long, call_id string, needs array<string>")
+    found = {int(r.call_id): r.step for r in call_steps(calls, Scratch(spark)).collect()}
+    assert found == {i: i for i in range(30)} | {33: 13}
+    assert len(kept) <= 14
+
+
 def test_archive_records_refer_to_their_source(spark):
     html = "<title>A &amp; B</title><script>no()</script><p>One<br>two <b>three</b></p><a class=x href='/y'>link</a>"
     rows = [("<urn:1>", "http://a", "2020-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: s", "sha1:X", html), ("<urn:2>", None, None, None, None, None)]

@@ -6,8 +6,6 @@ is gathered in one place.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,26 +20,29 @@ KEY = ["conv_id", "call_id"]
 def call_steps(calls: DataFrame, scratch: Scratch) -> DataFrame:
     """(conv_id, call_id, step): how many calls stand before each in the longest chain of calls it needs.
 
-    In every round the calls that wait for no other are placed and their dependants
-    freed, so there are as many rounds as the longest chain has calls. Calls that
-    wait for each other in a circle get no row.
+    Every round joins the links with themselves, which doubles their length. A call
+    from which no longer link starts comes that length after the last call that its
+    links reach, which an earlier round has placed. So the rounds grow with the
+    logarithm of the longest chain. Calls that wait for each other in a circle, or
+    for such calls, get no row.
     """
     nodes = calls.select(*KEY)
-    waits = (calls.select(*KEY, F.explode("needs").alias("needed")).distinct()
+    links = (calls.select(*KEY, F.explode("needs").alias("needed")).distinct()
              .join(nodes.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"]))
-    waits = scratch.keep(waits)
-    placed = [nodes.join(waits, KEY, "left_anti").withColumn("step", F.lit(0))]
-    left = waits.count()
+    links = scratch.keep(links)
+    placed = scratch.keep(nodes.join(links, KEY, "left_anti").withColumn("step", F.lit(0)))
+    length, left = 1, links.select(*KEY).distinct().count()
     while left:
-        done = placed[-1].select("conv_id", F.col("call_id").alias("needed"))
-        rest = scratch.keep(waits.join(done, ["conv_id", "needed"], "left_anti"))
-        still = rest.count()
+        onward = links.select("conv_id", F.col("call_id").alias("needed"), F.col("needed").alias("further"))
+        longer = scratch.keep(links.join(onward, ["conv_id", "needed"]).select(*KEY, F.col("further").alias("needed")).distinct())
+        still = longer.select(*KEY).distinct().count()
         if still == left:
             break
-        freed = waits.select(*KEY).distinct().join(rest, KEY, "left_anti")
-        placed.append(scratch.keep(freed.withColumn("step", F.lit(len(placed)))))
-        waits, left = rest, still
-    return reduce(DataFrame.union, placed)
+        before = placed.select("conv_id", F.col("call_id").alias("needed"), "step")
+        ended = links.join(longer.select(*KEY).distinct(), KEY, "left_anti").join(before, ["conv_id", "needed"])
+        placed = placed.union(scratch.keep(ended.groupBy(KEY).agg((F.max("step") + length).alias("step"))))
+        links, left, length = longer, still, 2 * length
+    return placed
 
 
 def argument_errors(params: str, given: str) -> Column:
