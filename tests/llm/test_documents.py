@@ -92,6 +92,13 @@ def test_near_duplicates_equal_all_pairs(documents, rows):
     assert simhash.without_near_duplicates(documents).count() == len(set(group))
 
 
+def test_one_row_of_each_group_stays(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(50)) for name in "abc")
+    texts = [(1, first), (1, first), (2, first), (None, first), (None, second), (None, second), (1, third), (3, third.upper())]
+    found = simhash.without_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in found) == [(first, 1), (second, None), (third, 1)]
+
+
 def test_repeated_lines_stay_in_the_last_document(documents, rows):
     key = lambda line: lower(line.strip(" \t\r\x0b\x0c"))
     holders = {}

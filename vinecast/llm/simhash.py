@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinecast.llm.components import components, join_roots
@@ -160,12 +160,35 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = MAX_
 
 
 def without_near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """``documents`` with only the row of the smallest ``doc_id`` of each group of near duplicates.
+    """``documents`` with one row of each group of near duplicates, one with the smallest ``doc_id``.
 
-    Rows without ``doc_id`` stay, and so do repeated rows of a document that stays.
+    Rows are grouped by their texts alone, also where they share an id or have none.
+    A row without ``doc_id`` stays only where its whole group has none.
     """
-    found = near_duplicates(documents, shingle, max_bits)
-    return documents.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+    scratch = Scratch(documents.sparkSession)
+    doc, text_hash = F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string"))
+    prints = scratch.keep(with_fingerprints(documents.select(doc.alias("doc"), text_hash.alias("hash"), "text"), shingle, ["doc", "hash"]))
+    classes = scratch.keep(prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct())
+    reach = components(linked_fingerprints(classes, max_bits), scratch)
+    rows = scratch.keep(prints.groupBy("fingerprint", "doc", "hash").agg(F.count("*").alias("n"))
+                        .join(reach.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+                        .select(F.coalesce("component", "fingerprint").alias("group"), "doc", "hash", "n"))
+    first = F.min(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "hash", "n")).alias("first")
+    stay = scratch.keep(rows.groupBy("group").agg(first).select("first.*"))
+
+    def same(other: DataFrame) -> Column:
+        return doc.eqNullSafe(other["__doc"]) & (text_hash == other["__hash"])
+
+    def named(some: DataFrame) -> DataFrame:
+        return some.select(F.col("doc").alias("__doc"), F.col("hash").alias("__hash"))
+
+    single, repeated = named(stay.where("n = 1")), named(stay.where("n > 1"))
+    others = scratch.keep(named(rows).join(single.toDF("d", "h"), F.col("__doc").eqNullSafe(F.col("d")) & (F.col("__hash") == F.col("h")), "left_anti"))
+    kept = documents.join(others, same(others), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    once = documents.join(repeated, same(repeated)).dropDuplicates(["__doc", "__hash"])
+    return kept.union(once.select(documents.columns))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
