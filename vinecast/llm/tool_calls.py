@@ -57,6 +57,21 @@ def argument_errors(params: str, given: str) -> Column:
             ELSE array() END))))""")
 
 
+def quoted(value: str) -> Column:
+    """A string as JSON writes it, or null."""
+    return F.regexp_replace(F.to_json(F.array(value)), r"(?s)^\[(.*)\]$", "$1")
+
+
+def plain_messages(turns: DataFrame) -> DataFrame:
+    """Turns (conv_id, turn, role, text) that call no tool, with the columns of ``linked_calls``.
+
+    Their status is ``message``, and they have no call_id, step or errors.
+    """
+    message = F.concat(F.lit('{"content":'), quoted("text"), F.lit(',"role":'), quoted("role"), F.lit("}"))
+    return turns.select("conv_id", F.lit(None).cast("string").alias("call_id"), "turn", F.lit(None).cast("int").alias("step"),
+                        F.lit("message").alias("status"), F.array().cast("array<string>").alias("errors"), message.alias("message"))
+
+
 def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """One canonical message for each tool call, with its result, place and faults.
 
@@ -92,10 +107,6 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
               .otherwise(argument_errors("params", "given")))
     status = F.when(F.col("asked").isNull(), "no call").when(F.col("answer").isNull(), "unanswered").otherwise("answered")
 
-    def quoted(value: str) -> Column:
-        """A string as JSON writes it, or null."""
-        return F.regexp_replace(F.to_json(F.array(value)), r"(?s)^\[(.*)\]$", "$1")
-
     arguments = F.when(F.col("given").isNotNull(), F.to_json("json")).otherwise("null")
     message = F.concat(F.lit('{"arguments":'), arguments, F.lit(',"id":'), quoted("call_id"), F.lit(',"name":'), quoted("name"),
                        F.lit(',"result":'), quoted("answer.content"), F.lit("}"))
