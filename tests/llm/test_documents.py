@@ -150,6 +150,14 @@ def test_languages_are_told_apart(spark, sf01):
     assert all(zlib.crc32(str(i).encode()) % 5 == 0 for i in held.doc_id)
 
 
+def test_every_stated_language_is_learnt(spark):
+    rng = random.Random(5)
+    texts = [(i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)), f"l{i}") for i in range(230)]
+    documents = spark.createDataFrame(texts + [(None, texts[0][1], "l0")] * 400, "doc_id long, text string, lang string")
+    found = language.with_language(documents, language.train(documents)).select("lang", "lang_pred").distinct().collect()
+    assert len(found) == 230 and all(r.lang == r.lang_pred for r in found)
+
+
 def test_texts_without_letters_have_no_language(documents):
     model = language.fit([b"the vine and the sun"] * 3 + ["la vigne et l'été".encode()] * 3, ["en"] * 3 + ["fr"] * 3)
     found = {r.text: r for r in language.with_language(documents, model).collect()}

@@ -23,11 +23,13 @@ from vinecast.llm.texts import with_text_columns
 
 BUCKETS = 1 << 14
 LONGEST_RUN = 4
+#: Landmark texts in all, unless the languages are so many that their least number comes to more.
 LANDMARKS = 256
+LEAST_LANDMARKS = 4
 #: Training texts per language; a sample of about this size is drawn by hash of the id.
 SAMPLE = 300
-#: Languages that can be learnt, the most frequent first.
-LANGUAGES = 200
+#: Training texts whose presence vectors are held at once.
+TEXTS_AT_ONCE = 1024
 PENALTY = 1e-3
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -61,33 +63,39 @@ class LanguageModel:
 
 
 def fit(texts: list[bytes], languages: list[str], landmarks: int = LANDMARKS, penalty: float = PENALTY) -> LanguageModel:
-    """One-versus-rest kernel ridge regression on the first ``landmarks`` texts as landmarks."""
+    """One-versus-rest kernel ridge regression; each language's first texts are its share of the ``landmarks``."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
-    rows = presence(texts)
-    marks = rows[:landmarks]
+    own = np.searchsorted(names, languages)
+    order = np.argsort(own, kind="stable")
+    nth = np.arange(len(own)) - np.searchsorted(own[order], own[order])
+    marks = presence([texts[i] for i in order[nth < max(LEAST_LANDMARKS, landmarks // len(names))]])
     between = (marks @ marks.T).astype(float)
     values, vectors = np.linalg.eigh(between)
     sound = values > 1e-6 * values.max()
     whiten = vectors[:, sound] / np.sqrt(values[sound])
-    features = (rows @ marks.T) @ whiten
-    wanted = np.where(np.array(languages)[:, None] == np.array(names), 1.0, -1.0)
-    ridge = features.T @ features + penalty * len(rows) * np.eye(features.shape[1])
-    return LanguageModel(names, (marks.T @ (whiten @ np.linalg.solve(ridge, features.T @ wanted))).astype(np.float32))
+    ridge = penalty * len(texts) * np.eye(whiten.shape[1])
+    target = np.zeros((whiten.shape[1], len(names)))
+    for i in range(0, len(texts), TEXTS_AT_ONCE):
+        features = (presence(texts[i:i + TEXTS_AT_ONCE]) @ marks.T) @ whiten
+        ridge += features.T @ features
+        target += features.T @ np.where(own[i:i + TEXTS_AT_ONCE, None] == np.arange(len(names)), 1.0, -1.0)
+    weights = (whiten @ np.linalg.solve(ridge, target)).astype(np.float32)
+    return LanguageModel(names, marks.T @ weights)
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Learn from about ``sample`` texts of each language, drawn by hash of ``doc_id``; ``und`` is none."""
+    """Learn from about ``sample`` texts of each language, drawn by hash; ``und`` is none."""
     labelled = labelled.where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull())
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    if not sizes:
-        return fit([], [])
-    share = F.create_map(*(F.lit(v) for lang, n in sizes for v in (lang, sample / n)))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) / float(1 << 30)
-    rows = labelled.where(draw < share[F.col("lang")]).select("doc_id", F.col("text").cast("binary"), "lang").collect()
-    rows = sorted((r for r in rows if _LETTER.search(r[1].decode())), key=lambda r: zlib.crc32(r[1]))
-    return fit([bytes(r[1]) for r in rows], [r[2] for r in rows])
+    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("draw")), F.lit(1 << 30)) / float(1 << 30)
+    texts = labelled.select(F.col("text").cast("binary").alias("text"), "lang", draw.alias("draw"))
+    sizes = texts.groupBy("lang").agg(F.count("*").alias("n"), F.min("draw").alias("least"))
+    # The least draw is always in, so that each language has a text even where one is repeated throughout.
+    drawn = texts.join(F.broadcast(sizes), "lang").where((F.col("draw") * F.col("n") < sample) | (F.col("draw") == F.col("least")))
+    rows = drawn.select("text", "lang").distinct().collect()
+    rows = sorted((r for r in rows if _LETTER.search(r[0].decode())), key=lambda r: (zlib.crc32(r[0]), r[1]))
+    return fit([bytes(r[0]) for r in rows], [r[1] for r in rows])
 
 
 def with_language(documents: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
