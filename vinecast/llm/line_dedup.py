@@ -36,20 +36,25 @@ def line_hash(line: str, min_chars: int) -> bytes | None:
 
 
 class PerfectHash:
-    """Places 0 to n - 1 for n distinct numbers, in about three bits for each.
+    """Places 0 to n - 1 for n distinct numbers, in about seven bits for each.
 
     Each level marks the slots that a single number hashes to; the others go on to
-    the next level. A number's place is the count of marks before its own.
+    the next level. A number's place is the count of marks before its own: those
+    before its 64-bit word are stored, those within the word are counted.
     """
 
     def __init__(self, keys: np.ndarray):
-        self.levels: list[np.ndarray] = []
+        self.levels: list[tuple[int, np.ndarray, np.ndarray]] = []
+        start = 0
         while len(keys):
-            slots = self._slots(keys, len(self.levels), 2 * len(keys))
-            marks = np.bincount(slots, minlength=2 * len(keys)) == 1
-            self.levels.append(marks)
-            keys = keys[~marks[slots]]
-        self.before = np.cumsum([0, *(m.sum() for m in self.levels)])
+            size = 2 * len(keys)
+            slots = self._slots(keys, len(self.levels), size)
+            single = np.bincount(slots, minlength=-(-size // 64) * 64) == 1
+            words = np.packbits(single, bitorder="little").view("<u8")
+            before = start + np.cumsum(np.bitwise_count(words), dtype=np.int64) - np.bitwise_count(words)
+            self.levels.append((size, words, before))
+            start += int(single.sum())
+            keys = keys[~single[slots]]
 
     @staticmethod
     def _slots(keys: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -60,18 +65,28 @@ class PerfectHash:
     def places(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key; any place, or -1, for keys that were not given."""
         out, left = np.full(len(keys), -1), np.arange(len(keys))
-        for level, marks in enumerate(self.levels):
-            slots = self._slots(keys[left], level, len(marks))
-            found = marks[slots]
-            out[left[found]] = self.before[level] + np.cumsum(marks)[slots[found]] - 1
+        for level, (size, words, before) in enumerate(self.levels):
+            slots = self._slots(keys[left], level, size)
+            word, bit = slots >> 6, (slots & 63).astype(np.uint64)
+            found = (words[word] >> bit & np.uint64(1)).astype(bool)
+            lower = words[word] & ((np.uint64(1) << bit) - np.uint64(1))
+            out[left[found]] = (before[word] + np.bitwise_count(lower))[found]
             left = left[~found]
         return out
 
 
 class LineShard:
-    """Arrays of the lines of one shard, found by their perfect hash."""
+    """Arrays of the lines of one shard, found by their perfect hash.
+
+    Of different lines with the same key, which are very rare, the first is hashed
+    and the others stand in a list.
+    """
 
     def __init__(self, keys: np.ndarray, prints: np.ndarray, documents: np.ndarray, last: np.ndarray):
+        lines = np.stack([keys, prints, documents, last])
+        first = np.unique(keys, return_index=True)[1]
+        self.others = np.delete(lines, first, axis=1).T.tolist()
+        keys, prints, documents, last = lines[:, first]
         self.hash = PerfectHash(keys.view(np.uint64))
         order = np.argsort(self.hash.places(keys.view(np.uint64)))
         self.prints, self.documents, self.last = prints[order], documents[order], last[order]
@@ -82,7 +97,11 @@ class LineShard:
             return np.zeros(0, np.int64)
         at = self.hash.places(keys.view(np.uint64))
         known = (at >= 0) & (self.prints[at] == prints)
-        return np.flatnonzero(known & (self.documents[at] >= min_documents) & (self.last[at] != holders))
+        lost = known & (self.documents[at] >= min_documents) & (self.last[at] != holders)
+        for key, code, documents, last in self.others:
+            if documents >= min_documents:
+                lost |= (keys == key) & (prints == code) & (holders != last)
+        return np.flatnonzero(lost)
 
 
 def repeated_lines(documents: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
