@@ -18,10 +18,11 @@ from vinecast.llm.texts import with_text_columns
 
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|h[1-6]|tr|table|pre|form|nav|main|header|footer|section|article|aside|"
-                    r"blockquote|figure|figcaption)\b[^>]*>", re.I)
-_TAG = re.compile(r"</?[a-z!?][^>]*>", re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_LINK = re.compile(r"""<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+                    r"blockquote|figure|figcaption)\b[^<>]*>", re.I)
+#: No tag reaches past the next one, so a page of unclosed tags is read once.
+_TAG = re.compile(r"</?[a-z!?][^<>]*>", re.I)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^<>]*>", re.I), re.compile(r"</title", re.I)
+_LINK = re.compile(r"""<a\s[^<>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 
 
 def visible_text(html: str) -> str:
@@ -31,8 +32,10 @@ def visible_text(html: str) -> str:
 
 
 def page_title(html: str) -> str:
-    found = _TITLE.search(html)
-    return " ".join(unescape(found[1]).split()) if found else ""
+    """The text of the page's first title, empty if it is not closed."""
+    start = _TITLE.search(html)
+    end = start and _TITLE_END.search(html, start.end())
+    return " ".join(unescape(html[start.end():end.start()]).split()) if end else ""
 
 
 def page_links(html: str) -> list[str]:
