@@ -1,6 +1,7 @@
 """Vectors, URLs, tool calls and archive records, on small made-up rows."""
 
 import json
+import time
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from vinecast.llm import embeddings
 from vinecast.llm.scratch import Scratch
 from vinecast.llm.tool_calls import call_steps, linked_calls
 from vinecast.llm.url_filter import judge_urls
-from vinecast.llm.web_archive import derive_records
+from vinecast.llm.web_archive import derive_records, page_links, page_title, visible_text
 
 
 @pytest.mark.parametrize(("block", "copy_cost"), [(2048, 200), (16, 1)])
@@ -33,6 +34,28 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch, block, copy_cost):
     assert any(n > 1 for _, n, _ in wanted)
 
 
+def test_vectors_may_share_an_id_or_have_none(spark):
+    rows = [(None, [1.0, 0.0]), (5, [1.0, 0.001]), (5, [0.0, 1.0]), (None, [0.0, -1.0]), (2, None)]
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<double>, label int"))
+    assert sorted(map(tuple, found.collect()), key=str) == [(2, 0, 2), (5, 0, 5), (5, 1, 5), (None, 0, None), (None, 1, 5)]
+    assert embeddings.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
+def test_dense_group_of_vectors_links_every_pair(spark):
+    rng = np.random.default_rng(0)
+    vectors = 1 + 1e-3 * rng.standard_normal((3000, 16))
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                                                                    "vec_id long, embedding array<double>, label int"))
+    assert {(r.n_links, r.component_id) for r in found.collect()} == {(2999, 0)}
+
+
+@pytest.mark.parametrize("page", ["<a " * 2_000_000, "<title>x" * 800_000, "<a href='" * 500_000, "<!-- <p" * 800_000, "<p <br " * 800_000])
+def test_broken_pages_are_read_once(page):
+    started = time.monotonic()
+    visible_text(page), page_title(page), page_links(page)
+    assert time.monotonic() - started < 20
+
+
 def test_longest_rule_decides(spark):
     urls = ["http://a.example.org/en/12?q", "HTTP://EXAMPLE.ORG/es/x", "https://badexample.org/es/", "http://org", "x", None,
             "http://shop.com/a/b/pay", "http://shop.com:80/a/b/pay"]

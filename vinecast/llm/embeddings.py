@@ -93,15 +93,17 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
     the smallest id that links reach. A vector that is null or zero, or holds null
     or non-finite numbers, or has no label, links with nothing, nor do vectors of
     different length. Equal vectors are compared once and counted as often as they
-    occur. Other columns are ignored.
+    occur, also under one id. A component whose vectors all lack an id has none.
+    Other columns are ignored.
     """
     scratch = Scratch(vectors.sparkSession)
     sound = F.expr("""label IS NOT NULL AND exists(embedding, x -> x <> 0)
         AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))""")
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), F.col("embedding").cast("array<double>"))
     rows = scratch.keep(rows.withColumn("embedding", F.when(sound, F.col("embedding"))))
-    classes = scratch.keep(rows.where("embedding IS NOT NULL").groupBy("label", "embedding")
-                           .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    # Different vectors can share an id or have none, so each distinct vector is a node of its own.
+    grouped = rows.where("embedding IS NOT NULL").groupBy("label", "embedding").agg(F.min("vec_id").alias("least"), F.count("*").alias("copies"))
+    classes = scratch.keep(grouped.withColumn("node", F.monotonically_increasing_id()))
     lengths = F.array(*(F.lit(band_bits(2**power, threshold)) for power in range(41)))
     groups = classes.groupBy("label", F.size("embedding").alias("size")).agg(
         F.get(lengths, F.ceil(F.log2(F.count("*"))).cast("int")).alias("bits"))
@@ -124,7 +126,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
                      pa.array(list(signs @ (1 << np.arange(bits, dtype=np.int64))), pa.list_(pa.int64()))],
                     ["label", "size", "node", "copies", "unit", "code", "factor", "buckets"])
 
-    coded = scratch.keep(classes.withColumn("size", F.size("embedding")).join(groups, ["label", "size"]).mapInArrow(
+    coded = scratch.keep(classes.drop("least").withColumn("size", F.size("embedding")).join(groups, ["label", "size"]).mapInArrow(
         encode, "label string, size int, node bigint, copies bigint, unit array<double>, code binary, factor double, buckets array<bigint>"))
     place = ["label", "size", "band", "bucket"]
     spread = coded.select("*", F.posexplode("buckets").alias("band", "bucket"))
@@ -139,8 +141,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
         block, low, high = (table[c][0].as_py() if c != "block" else table[c].to_numpy() for c in ("block", "low", "high"))
         a, b = _side(table.filter(pa.array(block == low))), _side(table.filter(pa.array(block == high)))
         x, y = linked_pairs(a, b, threshold)
+        step = PAIRS_AT_ONCE
         band = table["band"][0].as_py()
-        new = ~(a["buckets"][x, :band] == b["buckets"][y, :band]).any(1)
+        # Pairs that share an earlier band have met there.
+        met = [(a["buckets"][x[i:i + step], :band] == b["buckets"][y[i:i + step], :band]).any(1) for i in range(0, len(x), step)]
+        new = ~np.concatenate([np.zeros(0, bool), *met])
         new &= (x < y) if low == high else True
         x, y = x[new], y[new]
         nodes, at = np.unique(np.concatenate([a["node"][x], b["node"][y]]), return_inverse=True)
@@ -150,9 +155,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
 
     linked = scratch.keep(meetings.groupBy(*place, "low", "high").applyInArrow(link, "node bigint, links bigint, root bigint"))
     reach = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")), scratch)
-    found = (classes.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(reach, "node", "left")
-             .select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "node").alias("component_id")))
+    placed = scratch.keep(classes.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(reach, "node", "left")
+                          .withColumn("component", F.coalesce("component", "node")))
+    least = placed.groupBy("component").agg(F.min("least").alias("component_id"))
+    found = placed.join(least, "component").select("label", "embedding", "component_id",
+                                                   (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return rows.join(found, ["label", "embedding"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
 
