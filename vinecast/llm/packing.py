@@ -118,7 +118,7 @@ def pack(lengths: np.ndarray, window: int = WINDOW) -> Iterator[list[tuple[int,
 
 def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: int = WINDOW,
                    end_id: int = 0, cached_words: int = CACHED_WORDS,
-                   keep_words: bool = True) -> DataFrame:
+                   keep_words: bool = True, plain_tokens: bool = False) -> DataFrame:
     """The pieces of all documents with their place in the packed sequences.
 
     Takes ``doc_id`` and ``text``; a null text counts as empty, and each document
@@ -131,7 +131,7 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: i
     Each task packs the documents it reads, so nothing is shuffled, and holds
     ``TOKENS_AT_ONCE`` tokens at most besides one document, and the ids of
     ``cached_words`` words; fewer take less memory and more time. With ``keep_words``, a worker keeps them
-    for its next task.
+    for its next task. With ``plain_tokens`` the strings of special tokens in a text are ordinary text.
     """
     path, end = tokenizer_file(tokenizer), np.array([end_id], ID).tobytes()
 
@@ -153,7 +153,7 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: i
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(path, cached_words)
+        encoder = text_encoder(path, cached_words, plain_tokens)
         # A group of documents cannot fill more sequences than it has tokens, so ranges of that size never meet.
         sequence = TaskContext.get().partitionId() << 40
         ids: list = []

@@ -124,18 +124,20 @@ def decode(payload: bytes, checkpoints: np.ndarray, sizes: np.ndarray, table: np
     return out
 
 
-def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None, end_id: int = 2) -> None:
+def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None, end_id: int = 2,
+                 plain_tokens: bool = False) -> None:
     """Write the ids of all documents to the folder ``path`` in ascending order of ``doc_id``.
 
     Takes ``doc_id`` and ``text``; a null text counts as empty, and each document
     ends with ``end_id``. Repeated rows are written repeatedly, null ids first;
-    other columns are ignored. An empty table gives a folder without blocks.
+    other columns are ignored. An empty table gives a folder without blocks. With
+    ``plain_tokens`` the strings of special tokens in a text are ordinary text.
     """
     spark, scratch, file = documents.sparkSession, Scratch(documents.sparkSession), tokenizer_file(tokenizer)
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(file, CACHED_WORDS), np.array([end_id], ID).tobytes()
+        encoder, end = text_encoder(file, CACHED_WORDS, plain_tokens), np.array([end_id], ID).tobytes()
         small = np.dtype("<u2") if encoder.tokenizer.get_vocab_size() <= 1 << 16 else ID
         for batch in batches:
             ids = [np.frombuffer(t + end, ID).astype(small).tobytes()

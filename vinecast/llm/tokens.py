@@ -39,17 +39,19 @@ def _has_runs(text: str) -> bool:
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, exactly as the tokenizer does.
 
-    Strings that look like special tokens are ordinary text here, so a document
-    cannot smuggle in an end-of-text id.
+    The strings of special tokens become those tokens. With ``plain`` they are
+    ordinary text, so that a document cannot smuggle in an end-of-text id.
     """
 
-    def __init__(self, path: str, cached_words: int):
+    def __init__(self, path: str, cached_words: int, plain: bool = False):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.cached_words = cached_words
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        #: Special tokens part a text before its words are found, so texts with one are encoded in one call.
+        self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.line_break = self._ids("\n")
         #: A mark after a letter at a word's end is a piece of its own.
         self.marks = {mark: self._ids(mark).tobytes() for mark in ",."}
@@ -88,7 +90,7 @@ class TextEncoder:
         if len(self.words) > self.cached_words:
             # Frequent words were met first; the later half is mostly words that never return.
             self.words = dict(islice(self.words.items(), self.cached_words // 2))
-        split = [None if not t or _has_runs(t) else f"\n{t}".replace("\n", " \n").split(" ")[1:]
+        split = [None if not t or _has_runs(t) or any(s in t for s in self.special) else f"\n{t}".replace("\n", " \n").split(" ")[1:]
                  for t in texts]
         new = set().union(*filter(None, split)).difference(self.words)
         ended = {w: w[:-1] for w in new if w[-1] in self.marks and w[-2:-1].isalpha()}
@@ -100,6 +102,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def text_encoder(path: str, cached_words: int = CACHED_WORDS) -> TextEncoder:
+def text_encoder(path: str, cached_words: int = CACHED_WORDS, plain: bool = False) -> TextEncoder:
     """One encoder for each Python worker, kept between tasks."""
-    return TextEncoder(path, cached_words)
+    return TextEncoder(path, cached_words, plain)
