@@ -13,7 +13,7 @@ import xxhash
 
 import corpus_pipeline
 from vinecast.llm import decontamination, language, line_dedup, packing, simhash, token_files
-from vinecast.llm.tokens import text_encoder, tokenizer_file
+from vinecast.llm.tokens import TextEncoder, text_encoder, tokenizer_file
 
 LINE = "This invented line is long enough to count as a repeat."
 PASSAGE = " ".join(f"w{i}" for i in range(20))
@@ -44,6 +44,13 @@ def test_token_ids_equal_the_tokenizers(rows):
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_special_tokens_in_texts():
+    text = "a <|endoftext|> b"
+    for plain, times in ((False, 1), (True, 0)):
+        ids = np.frombuffer(next(iter(TextEncoder(tokenizer_file(), 100, plain).encode([text]))), "<u4").tolist()
+        assert ids.count(50256) == times
+
+
 def test_packing_covers_every_token_once(documents, rows):
     pieces = packing.pack_documents(documents).toPandas()
     encoder = text_encoder(tokenizer_file())
@@ -99,6 +106,15 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((r.text, r.doc_id) for r in found) == [(first, 1), (second, None), (third, 1)]
 
 
+def test_lines_that_share_a_key_are_told_apart():
+    keys = np.array([7, 7, 7, *range(100, 1100)], np.int64)
+    prints, documents, last = np.arange(len(keys)), np.full(len(keys), 9), np.arange(len(keys)) + 5000
+    shard = line_dedup.LineShard(keys, prints, documents, last)
+    assert shard.dropped(keys, prints, last, 5).tolist() == []
+    assert shard.dropped(keys, prints, last - 1, 5).tolist() == list(range(len(keys)))
+    assert shard.dropped(keys, prints + 5000, last - 1, 5).tolist() == []
+
+
 def test_repeated_lines_stay_in_the_last_document(documents, rows):
     key = lambda line: lower(line.strip(" \t\r\x0b\x0c"))
     holders = {}
@@ -159,7 +175,9 @@ def test_every_stated_language_is_learnt(spark):
 
 
 def test_texts_without_letters_have_no_language(documents):
-    model = language.fit([b"the vine and the sun"] * 3 + ["la vigne et l'été".encode()] * 3, ["en"] * 3 + ["fr"] * 3)
+    texts = [b"the vine and the sun"] * 3 + ["la vigne et l'été".encode()] * 3
+    model = language.fit([language.packed_runs(t) for t in texts], ["en"] * 3 + ["fr"] * 3)
+    assert not any(language.has_letter(t.encode()) for t in ("", "12 ²½Ⅷ_!", "\n")) and language.has_letter("² é".encode())
     found = {r.text: r for r in language.with_language(documents, model).collect()}
     assert all(found[t].lang_pred == "und" and found[t].score == 0 for t in (None, "", "!?"))
     assert found[PASSAGE[:50] + " and " + PASSAGE].lang_pred in ("en", "fr")

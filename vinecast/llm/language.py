@@ -32,13 +32,22 @@ SAMPLE = 300
 TEXTS_AT_ONCE = 1024
 PENALTY = 1e-3
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and a few signs that count as numbers, like ² and Ⅷ.
+_SIGN = re.compile(r"[^\W\d_]")
 #: Bytes of lower-cased letters stand for themselves, all others for a gap.
 _LETTERS = np.array([c if 97 <= c <= 122 or c >= 128 else 0 for c in range(256)], np.uint32)
 
 
-def presence(texts: list[bytes]) -> np.ndarray:
-    """One row per text, of length one, over the hashed letter runs that it contains."""
+def has_letter(text: bytes | None) -> bool:
+    return any(sign[0].isalpha() for sign in _SIGN.finditer((text or b"").decode()))
+
+
+def _unit(out: np.ndarray) -> np.ndarray:
+    return out / np.sqrt(out.sum(1, keepdims=True))
+
+
+def runs_held(texts: list[bytes]) -> np.ndarray:
+    """One row per text, with 1 for each hashed letter run that it contains."""
     out = np.zeros((len(texts), BUCKETS), np.float32)
     for row, text in zip(out, texts):
         letters = _LETTERS[np.frombuffer(b" %b " % text.decode().lower().encode(), np.uint8)]
@@ -47,10 +56,14 @@ def presence(texts: list[bytes]) -> np.ndarray:
             if n > 1:
                 run = run[:-1] << np.uint32(8) | letters[n - 1:]
             row[(run * np.uint32(0x9E3779B1) + np.uint32(n)) * np.uint32(0x85EBCA6B) >> np.uint32(18)] = 1
-        row /= np.sqrt(row.sum())
     return out
 
 
+def packed_runs(text: bytes) -> bytes:
+    """The text's row of ``runs_held`` as bits."""
+    return np.packbits(runs_held([text]) > 0).tobytes()
+
+
 @dataclass
 class LanguageModel:
     """The languages, in the order of the columns of ``weights``."""
@@ -59,11 +72,17 @@ class LanguageModel:
     weights: np.ndarray
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        return presence(texts) @ self.weights
+        return _unit(runs_held(texts)) @ self.weights
 
 
 def fit(texts: list[bytes], languages: list[str], landmarks: int = LANDMARKS, penalty: float = PENALTY) -> LanguageModel:
-    """One-versus-rest kernel ridge regression; each language's first texts are its share of the ``landmarks``."""
+    """One-versus-rest kernel ridge regression; each language's first texts are its share of the ``landmarks``.
+
+    Each text is given by its ``packed_runs``.
+    """
+    def presence(some: list[bytes]) -> np.ndarray:
+        return _unit(np.unpackbits(np.frombuffer(b"".join(some), np.uint8).reshape(len(some), -1), axis=1).astype(np.float32))
+
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
@@ -86,15 +105,22 @@ def fit(texts: list[bytes], languages: list[str], landmarks: int = LANDMARKS, pe
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Learn from about ``sample`` texts of each language, drawn by hash; ``und`` is none."""
+    """Learn from about ``sample`` texts of each language, drawn by hash; ``und`` is none.
+
+    The driver gets which runs each text holds, in 2 kB, never the text.
+    """
     labelled = labelled.where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull())
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("draw")), F.lit(1 << 30)) / float(1 << 30)
     texts = labelled.select(F.col("text").cast("binary").alias("text"), "lang", draw.alias("draw"))
     sizes = texts.groupBy("lang").agg(F.count("*").alias("n"), F.min("draw").alias("least"))
     # The least draw is always in, so that each language has a text even where one is repeated throughout.
     drawn = texts.join(F.broadcast(sizes), "lang").where((F.col("draw") * F.col("n") < sample) | (F.col("draw") == F.col("least")))
-    rows = drawn.select("text", "lang").distinct().collect()
-    rows = sorted((r for r in rows if _LETTER.search(r[0].decode())), key=lambda r: (zlib.crc32(r[0]), r[1]))
+
+    def start() -> Callable:
+        return lambda texts: [[packed_runs(t) if has_letter(t) else None for t in texts]]
+
+    held = with_text_columns(drawn, "text", "runs binary", start, ["lang"]).where("runs IS NOT NULL")
+    rows = sorted(held.select("runs", "lang").distinct().collect(), key=lambda r: (zlib.crc32(r[0]), r[1]))
     return fit([bytes(r[0]) for r in rows], [r[1] for r in rows])
 
 
@@ -112,7 +138,7 @@ def with_language(documents: DataFrame, model: LanguageModel, keep: list[str] |
 
         def predict(texts: list[bytes | None]) -> list:
             names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-            at = [i for i, t in enumerate(texts) if t and _LETTER.search(t.decode())]
+            at = [i for i, t in enumerate(texts) if has_letter(t)]
             if not model.languages:
                 for i in at:
                     names[i] = None
