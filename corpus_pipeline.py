@@ -6,6 +6,8 @@ return them with the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,18 +22,25 @@ from vinecast.llm.simhash import without_near_duplicates
 CACHED_WORDS = 150_000
 
 
+def beside(docs: DataFrame, added: list[str], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``stage``, which adds columns named ``added``, and return the documents' own columns, also those so named."""
+    own = {c: f"__own_{c}" for c in docs.columns if c.lower() in added}
+    return stage(docs.withColumnsRenamed(own)).select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any letter, and state the language where the source did not.
 
     It stays open where no document states one to learn from.
     """
-    found = with_language(docs, train(docs)).where(~F.col("lang_pred").eqNullSafe(UNKNOWN))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    model = train(docs)
+    return beside(docs, ["lang_pred", "score"], lambda some: with_language(some, model).where(
+        ~F.col("lang_pred").eqNullSafe(UNKNOWN)).withColumn("lang", F.coalesce("lang", "lang_pred")))
 
 
 def dedupe_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out lines that many documents repeat, but for one copy."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return beside(docs, ["n_lines", "n_dropped"], lambda some: drop_repeated_lines(some).withColumn("n_chars", F.length("text").cast("long")))
 
 
 def dedupe_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,8 +50,9 @@ def dedupe_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that benchmark passages make up to a twentieth or more."""
-    found = with_shared_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return found.where(~contaminated()).select(docs.columns)
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return beside(docs, ["n_words", "n_hit", "hit_spans", "hit_items"],
+                  lambda some: with_shared_passages(some, benchmark).where(~contaminated()))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
