@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-MODULES = ["panel", "weather", "encoding", "modeling", "profiling", "diagnostics", "streaming"]
+MODULES = ["panel", "weather", "encoding", "modeling", "profiling", "diagnostics", "streaming", "feature_sets", "backtests"]
 
 
 def find_job(name: str):

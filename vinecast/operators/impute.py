@@ -88,6 +88,28 @@ def fill_global_mean(df: DataFrame, cols: list[str]) -> DataFrame:
     return joined.withColumns({c: F.coalesce(F.col(c), F.col(prefix + c)) for c in cols}).select(*df.columns)
 
 
+def fill_element_means(df: DataFrame, col: str, size: int, key: str, weight: str) -> DataFrame:
+    """Nulls within an array column take that element's mean over rows sharing
+    ``key``, then over all rows so filled, then 0. A null array counts as ``size``
+    nulls. Each row weighs ``weight``.
+    """
+    def means(rows: DataFrame, *keys: str) -> DataFrame:
+        cells = rows.select(*keys, weight, F.posexplode(col).alias("_at", "_x"))
+        mean = F.try_divide(F.sum(F.col("_x") * F.col(weight)), F.sum(F.when(F.col("_x").isNotNull(), F.col(weight))))
+        found = cells.groupBy(*keys, "_at").agg(mean.alias("_mean")).groupBy(*keys)
+        return found.agg(F.array_sort(F.collect_list(F.struct("_at", "_mean"))).getField("_mean").alias("_means"))
+
+    def filled(rows: DataFrame) -> DataFrame:
+        known = F.coalesce("_means", nulls)
+        return rows.withColumn(col, F.zip_with(col, known, lambda x, mean: F.coalesce(x, mean))).select(*df.columns)
+
+    nulls = F.array_repeat(F.lit(None).cast("double"), size)
+    whole = df.withColumn(col, F.coalesce(col, nulls))
+    once = reliable_checkpoint(filled(whole.join(means(whole, key), key, "left")))
+    twice = filled(once.crossJoin(F.broadcast(means(once))))
+    return twice.withColumn(col, F.transform(col, lambda x: F.coalesce(x, F.lit(0.0))))
+
+
 def fill_from_fit(df: DataFrame, col: str, keys: list[str], fit_condition) -> DataFrame:
     """Null ``col`` takes its group mean learnt only from rows meeting ``fit_condition``."""
     prefix = "_fit_"

@@ -10,7 +10,7 @@ the assembler and regressor as an MLlib ``PipelineModel``.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Callable
 
 from pyspark import StorageLevel
@@ -23,10 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinecast.operators import encoders as E
-from vinecast.session import run_concurrently
+from vinecast.operators import fitted_inputs as I
+from vinecast.session import reliable_checkpoint, run_concurrently
 
 FILL = -1.0
 
+
+def fit_tree_input(fit: DataFrame, column: str, depth: int = 10) -> I.ModelStep:
+    """A regression tree's prediction of ``column`` as an input."""
+    spec = replace(tree_spec(), regressor="tree", params={"max_depth": depth}, label=column)
+    return I.ModelStep("model", column, "tree_pred", model=spec.fit(fit))
+
+
 # Encoder name -> fitting function; recipes refer to encoders by these names.
 ENCODERS: dict[str, Callable] = {
     "ordinal": E.fit_ordinal,
@@ -39,6 +47,10 @@ ENCODERS: dict[str, Callable] = {
     "target": E.fit_target,
     "ordered_target": E.fit_ordered_target,
     "one_hot": E.fit_one_hot,
+    "tree": fit_tree_input,
+    "isolation": I.fit_isolation,
+    "density": I.fit_density,
+    "components": I.fit_array_components,
 }
 # Encoders that fit many columns in one pass.
 FITTED_TOGETHER = {"ordinal": E.fit_ordinals, "minmax": E.fit_minmaxes}
@@ -47,22 +59,31 @@ FITTED_TOGETHER = {"ordinal": E.fit_ordinals, "minmax": E.fit_minmaxes}
 @dataclass
 class ModelSpec:
     """What to fit: ``encoders`` as (encoder name, column, options), pass-through
-    numeric ``columns``, and the regressor's name and parameters."""
+    numeric ``columns``, array columns with their lengths, and the regressor's name and parameters."""
     encoders: list[tuple[str, str, dict]] = field(default_factory=list)
     columns: list[str] = field(default_factory=list)
     regressor: str = "forest"
     params: dict = field(default_factory=dict)
     label: str = "produccion"
     weight: str | None = None
+    arrays: dict[str, int] = field(default_factory=dict)
 
     def with_params(self, **params) -> "ModelSpec":
-        return ModelSpec(list(self.encoders), list(self.columns), self.regressor,
-                         {**self.params, **params}, self.label, self.weight)
+        return replace(self, params={**self.params, **params})
+
+    def encoded(self, train: DataFrame, *others: DataFrame) -> tuple["ModelSpec", list[DataFrame]]:
+        """Fit the encoders once, for many fits on the same rows: a recipe without
+        encoders, and ``train`` and the ``others`` with their outputs."""
+        steps = self._fit_encoders(train)
+        inputs = _input_columns(steps, self.columns, self.arrays)
+        arrays = {c.removesuffix("_vec"): int(kind.split(":")[1]) for c, kind in inputs if kind != "scalar"}
+        spec = replace(self, encoders=[], columns=[c for c, kind in inputs if kind == "scalar"], arrays=arrays)
+        return spec, [reliable_checkpoint(_apply(steps, df)) for df in (train, *others)]
 
     def fit(self, train: DataFrame) -> "FittedModel":
         steps = self._fit_encoders(train)
         encoded = _apply(steps, train)
-        inputs = _input_columns(steps, self.columns)
+        inputs = _input_columns(steps, self.columns, self.arrays)
         vec_cols = [INPUT_PREFIX + c for c, _ in inputs]
         keep = vec_cols + [self.label] + ([self.weight] if self.weight else [])
         assembled = _assemble_inputs(encoded, inputs).where(F.col(self.label).isNotNull()).select(*keep)
@@ -124,15 +145,16 @@ def _apply(steps: list[E.FittedStep], df: DataFrame) -> DataFrame:
     return df
 
 
-def _input_columns(steps: list[E.FittedStep], columns: list[str]) -> list[tuple[str, str]]:
-    """(assembled column, kind) pairs: scalar outputs, then vector outputs."""
+def _input_columns(steps: list[E.FittedStep], columns: list[str], arrays: dict[str, int]) -> list[tuple[str, str]]:
+    """(assembled column, kind) pairs: the steps' outputs, then the columns and arrays passed through."""
     out = []
     for s in steps:
-        if s.kind in ("one_hot", "base_n"):
-            out.append((s.output + "_vec", f"array:{s.params['size'] if s.kind == 'one_hot' else s.params['width']}"))
+        if s.kind in ("one_hot", "base_n", "components"):
+            out.append((s.output + "_vec", f"array:{s.params['width' if s.kind == 'base_n' else 'size']}"))
         else:
             out.append((s.output, "scalar"))
     out += [(c, "scalar") for c in columns]
+    out += [(f"{c}_vec", f"array:{size}") for c, size in arrays.items()]
     return out
 
 
@@ -191,7 +213,7 @@ class FittedModel:
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FittedModel":
         meta = json.loads(spark.read.text(f"{path}/meta").first().value)
-        steps = [E.FittedStep.load(spark, f"{path}/step_{i:02d}") for i in range(meta["steps"])]
+        steps = [I.load_step(spark, f"{path}/step_{i:02d}") for i in range(meta["steps"])]
         inputs = [tuple(x) for x in meta["inputs"]]
         return FittedModel(steps, inputs, PipelineModel.load(f"{path}/pipeline"), meta["regressor"])
 

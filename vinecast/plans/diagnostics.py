@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from vinecast.operators import validation as V
 from vinecast.operators.encoders import fit_one_hot
 from vinecast.operators.models import ModelSpec
-from vinecast.operators.weather import enrich_with_weather as enrich_op
 from vinecast.operators import impute, panel
 from vinecast.plans.encoding import fit_rows
 from vinecast.plans.modeling import BACKTEST_FOLDS, group_mean_baseline, saved_model
-from vinecast.plans.panel import materialised_clean_panel
-from vinecast.plans.storage import current
+from vinecast.plans.panel import cleaned_panel, materialised_clean_panel
+from vinecast.plans.storage import current, enriched_rows
 from vinecast.plans.weather import training_frame_of
-from vinecast.schema import FORECAST_KEYS, HARVEST_COLUMNS
+from vinecast.schema import FORECAST_KEYS, HARVEST_COLUMNS, STORED_COLUMNS
 from vinecast.session import dataset_root, reliable_checkpoint
-from vinecast.sources import read_harvest, read_prior_forecast, write_version
+from vinecast.sources import content_stamp, latest_version, read_harvest, read_parts, read_prior_forecast, replace_part, write_whole
 from vinecast.sources.writers import sort_forecast
 
 
@@ -42,9 +41,12 @@ SHUFFLE_COLUMNS = ["campana", "id_finca", "variedad", "modo", "tipo", "color", "
 
 
 def shuffled_folds(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42) -> DataFrame:
-    """Each row's fold from a seeded hash of its values: order- and partition-free."""
+    """Each row's fold from a seeded hash of its delivered values: order- and partition-free.
+
+    Computed averages take no part; their last digits can differ from run to run.
+    """
     frame = training_frame_of(current(spark, data_dir, "harvest_features"))
-    fold = F.floor(V.hashed_unit(frame.columns, seed) * folds).cast("int")
+    fold = F.floor(V.hashed_unit(STORED_COLUMNS, seed) * folds).cast("int")
     return frame.withColumn("fold", fold).select(*SHUFFLE_COLUMNS, "fold")
 
 
@@ -75,23 +77,20 @@ def compare_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_target(spark: SparkSession, data_dir: str, season: int = 22) -> DataFrame:
     """The cleaned panel with the season's missing harvest filled by the forecast.
 
-    Rows carry an id from the scan onwards, so each forecast row lands on the
-    very row it was made for, repeated rows included. The result replaces the
-    back-filled panel of earlier runs as its newest version.
+    The panel is stored once for each state of the harvest table, by season. The
+    season's stored feature rows, one for each cleaned row, take their own forecasts
+    and replace that season alone; a rerun replaces it again.
     """
-    model = saved_model(spark, data_dir)
-    raw = read_harvest(spark, data_dir).withColumn("_row_id", F.monotonically_increasing_id())
-    clean = reliable_checkpoint(impute.clean_panel(raw))
-    feats = panel.add_harvest_features(clean)
-    scored = model.transform(enrich_op(feats.where(F.col("campana") == season),
-                                       current(spark, data_dir, "daily_weather_features"),
-                                       current(spark, data_dir, "hourly_weather_features")))
-    preds = scored.select("_row_id", F.col("prediction").alias("_pred"))
-    out = clean.join(preds, "_row_id", "left")
-    fill = (F.col("campana") == season) & F.col("produccion").isNull() & F.col("_pred").isNotNull()
-    out = out.select(*[F.when(fill, F.col("_pred")).otherwise(F.col(c)).alias(c) if c == "produccion" else c
-                       for c in HARVEST_COLUMNS], fill.alias("predicted"))
-    return write_version(out, f"{dataset_root(spark, data_dir)}/backfilled_panel")
+    root = f"{dataset_root(spark, data_dir)}/backfilled_panel/{content_stamp(spark, f'{data_dir}/harvest.parquet')}"
+    if not latest_version(spark, root, "whole"):
+        write_whole(cleaned_panel(spark, data_dir).select(*HARVEST_COLUMNS, F.lit(False).alias("predicted")), root, "campana")
+    scored = saved_model(spark, data_dir).transform(enriched_rows(spark, data_dir).where(F.col("campana") == season))
+    # Feature tables hold the sentinel where the cleaned panel has no value.
+    known = scored.withColumns({c: F.nullif(F.col(c), F.lit(panel.SENTINEL)) for c in ("altitud", "superficie", "produccion")})
+    filled = known.select(*HARVEST_COLUMNS[:-1], F.coalesce("produccion", "prediction").alias("produccion"),
+                          (F.col("produccion").isNull() & F.col("prediction").isNotNull()).alias("predicted"))
+    replace_part(filled, root, "campana", season)
+    return read_parts(spark, root, "campana", [*HARVEST_COLUMNS, "predicted"])
 
 
 def fill_by_model(spark: SparkSession, data_dir: str, trees: int = 50) -> DataFrame:
@@ -121,22 +120,14 @@ def tree_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explained variance of the principal components of the standardised daily features."""
-    from pyspark.ml.feature import PCA, StandardScaler
-    from pyspark.ml.functions import array_to_vector
-    from vinecast.operators.weather import daily_feature_array
-    from vinecast.plans.weather import daily_weather_features_frame
-    table = daily_weather_features_frame(spark, data_dir)
-    arr = table.select(daily_feature_array(table).alias("a"))
-    arr = arr.where(F.forall("a", lambda x: x.isNotNull())).select(array_to_vector("a").alias("v"))
-    scaled = StandardScaler(inputCol="v", outputCol="z", withMean=True, withStd=True).fit(arr).transform(arr)
-    k = len(arr.first().v)
-    model = PCA(k=k, inputCol="z", outputCol="p").fit(scaled)
-    ev = [float(x) for x in model.explainedVariance.toArray()]
-    total = sum(ev) or 1.0
+    from vinecast.operators.components import fit_components
+    from vinecast.operators.weather import DAILY_FEATURES, daily_feature_array
+    table = current(spark, data_dir, "daily_weather_features")
+    found = fit_components(table.select(daily_feature_array(table).alias("features")), "features", len(DAILY_FEATURES))
     rows, run = [], 0.0
-    for i, e in enumerate(ev):
-        run += e / total
-        rows.append((i + 1, e / total, run))
+    for component, share in found.select("component", "share").orderBy("component").collect():
+        run += share
+        rows.append((component, share, run))
     return spark.createDataFrame(rows, "component int, explained_variance_ratio double, cumulative double")
 
 

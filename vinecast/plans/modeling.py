@@ -24,7 +24,7 @@ from vinecast.operators.weather import enrich_with_weather as enrich_op
 from vinecast.plans.panel import labelled_panel
 from vinecast.plans.storage import FEATURE_TABLES, current, enriched_rows
 from vinecast.plans.weather import training_frame_of
-from vinecast.schema import CATEGORICAL_COLUMNS, FORECAST_KEYS, PREDICTION_ID_COLUMNS
+from vinecast.schema import CATEGORICAL_COLUMNS, FORECAST_KEYS, PREDICTION_ID_COLUMNS, STORED_COLUMNS
 from vinecast.session import dataset_root, reliable_checkpoint, run_concurrently, run_root, stage
 from vinecast.sources import export_forecast, latest_version, new_version, read_forecast_file, write_features, write_version
 from vinecast.sources.readers import read_daily_weather_text, read_harvest_text, read_hourly_weather_text
@@ -39,8 +39,10 @@ NUMERIC_FEATURES = ["altitud", "superficie", "campana"] + [c for c in HARVEST_FE
 
 def score_fold(spec: M.ModelSpec, frame: DataFrame, k: int) -> tuple:
     """Fit on seasons < k, score seasons < k and season k."""
-    train = frame.where(F.col("campana") < k)
-    test = frame.where(F.col("campana") == k)
+    return score_sides(spec, *split_at(frame, k), k)
+
+
+def score_sides(spec: M.ModelSpec, train: DataFrame, test: DataFrame, k: int) -> tuple:
     model = spec.fit(train)
     tr = model.transform(train).agg(F.count(F.lit(1)).alias("n"), V.rmse().alias("r")).first()
     te = model.transform(test).agg(F.count(F.lit(1)).alias("n"), V.rmse().alias("r")).first()
@@ -201,8 +203,8 @@ def seed_ensemble(spark: SparkSession, data_dir: str, test_season: int = 21, run
                   trees: int = 200) -> DataFrame:
     """Mean and population spread of ``runs`` forests with seeds 42 x (1 + i)."""
     train, test = holdout(spark, data_dir, test_season)
-    models = run_concurrently([lambda i=i: M.final_forest(trees=trees, seed=42 * (1 + i)).fit(train)
-                               for i in range(runs)])
+    spec, (train, test) = M.final_forest(trees=trees).encoded(train, test)
+    models = run_concurrently([lambda i=i: spec.with_params(seed=42 * (1 + i)).fit(train) for i in range(runs)])
     scored = test
     names = []
     for i, model in enumerate(models):
@@ -273,9 +275,10 @@ def grid_search(spark: SparkSession, data_dir: str, trees=(100, 200), min_leaf=(
     """Walk-forward mean test RMSE of each forest setting; the best is refitted and saved."""
     frame = training_frame_of(enriched_rows(spark, data_dir))
     combos = [(t, m) for t in trees for m in min_leaf]
-    tasks = [lambda t=t, m=m, k=k: score_fold(M.final_forest(trees=t, min_leaf=m), frame, k)
-             for t, m in combos for k in BACKTEST_FOLDS]
-    results = run_concurrently(tasks)
+    # Encoders do not depend on the forest's settings, so each fold is encoded once.
+    folds = run_concurrently([lambda k=k: (k, M.final_forest().encoded(*split_at(frame, k))) for k in BACKTEST_FOLDS])
+    results = run_concurrently([lambda t=t, m=m, k=k, spec=spec, sides=sides: score_sides(spec.with_params(trees=t, min_leaf=m), *sides, k)
+                                for t, m in combos for k, (spec, sides) in folds])
     rows = []
     for i, (t, m) in enumerate(combos):
         scores = results[i * len(BACKTEST_FOLDS):(i + 1) * len(BACKTEST_FOLDS)]
@@ -322,7 +325,7 @@ def fit_stack(spark: SparkSession, data_dir: str, test_season: int = 21, folds:
     """
     train, test = holdout(spark, data_dir, test_season)
     train = reliable_checkpoint(train.withColumn("_sid", F.monotonically_increasing_id()).withColumn(
-        "_fold", F.floor(V.hashed_unit(train.columns[:39], seed) * folds).cast("int")))
+        "_fold", F.floor(V.hashed_unit(STORED_COLUMNS, seed) * folds).cast("int")))
     test = reliable_checkpoint(test.withColumn("_sid", F.monotonically_increasing_id()))
     boost = M.boosted_spec(NUMERIC_FEATURES, rounds=rounds)
 

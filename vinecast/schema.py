@@ -34,6 +34,9 @@ CATEGORICAL_COLUMNS = [
     "prod_shift1_gt_shift2",
 ]
 
+# Columns that cleaning leaves as they were delivered.
+STORED_COLUMNS = ["campana", "id_finca", "id_zona", "id_estacion", "variedad", "modo", "tipo", "color", "produccion"]
+
 FORECAST_KEYS = ["id_finca", "variedad", "modo", "tipo", "color", "superficie"]
 PREDICTION_ID_COLUMNS = ["campana", "id_finca", "variedad", "modo", "tipo", "color",
                          "superficie", "produccion"]
