@@ -265,6 +265,25 @@ def fit_ordered_target(fit: DataFrame, column: str, target: str = "produccion")
     return FittedStep("lookup", column, f"{column}_cb", {"default": prior, "type": "double"}, t)
 
 
+def encode_by_earlier_rows(fit: DataFrame, columns: list[str], order: list[str], target: str = "produccion") -> DataFrame:
+    """``fit`` with ``<column>_cb``: (target sum + prior) / (count + 1) over each category's earlier rows only.
+
+    Rows come in the ``order`` given, nulls first. No row's own target enters its
+    codes, so a model can learn from them without seeing it. Targets must be known;
+    a null category has the prior. Other rows take the codes of
+    :func:`fit_ordered_target`, which cover all of ``fit``.
+    """
+    from vinecast.operators.running import sums_before
+    prior = _scalar(fit, F.avg(target))
+    rows = reliable_checkpoint(fit.orderBy(*[F.col(c).asc_nulls_first() for c in order]).withColumn("_place", F.monotonically_increasing_id()))
+    cells = rows.select("_place", F.col(target).alias("_y"), F.lit(1).alias("_one"),
+                        F.posexplode(F.array(*[F.col(c).cast("string") for c in columns])).alias("_column", "_value"))
+    before = sums_before(cells, ["_column", "_value"], ["_place"], {"_s": "_y", "_n": "_one"})
+    code = F.when(F.col("_value").isNull(), F.lit(prior)).otherwise((F.col("_s") + F.lit(prior)) / (F.col("_n") + 1))
+    codes = before.groupBy("_place").agg(F.array_sort(F.collect_list(F.struct("_column", code.alias("code")))).getField("code").alias("_codes"))
+    return rows.join(codes, "_place").select(*fit.columns, *[F.col("_codes")[i].alias(f"{c}_cb") for i, c in enumerate(columns)])
+
+
 def fit_count(fit: DataFrame, column: str, min_group_size: int = 20) -> FittedStep:
     """Fit-row count per category; categories under ``min_group_size`` share the
     pooled count of all such categories; unseen -> 0."""
@@ -365,7 +384,7 @@ def fit_yeo_johnson(fit: DataFrame, column: str, lo: float = -5.0, hi: float = 5
     """Maximum-likelihood Yeo-Johnson exponent by successive grid refinement
     (each round one aggregate over the fit rows), then standardisation."""
     values = fit.where(F.col(column).isNotNull()).select(column)
-    step = (hi - lo) / 40
+    width, step = hi - lo, (hi - lo) / 40
     best = None
     while True:
         grid = [lo + i * step for i in range(int(round((hi - lo) / step)) + 1)]
@@ -374,6 +393,12 @@ def fit_yeo_johnson(fit: DataFrame, column: str, lo: float = -5.0, hi: float = 5
             best = 1.0
             break
         best = max(scores, key=lambda s: s[1])[0]
+        # While the best exponent lies at an edge, the search moves on beyond it.
+        if width and abs(best) < 100 and best in (scores[0][0], scores[-1][0]) and len(scores) > 1:
+            lo, hi = (best - width, best + step) if best == scores[0][0] else (best - step, best + width)
+            width, step = 2 * width, (hi - lo) / 40
+            continue
+        width = 0
         if step <= tol:
             break
         lo, hi, step = best - step, best + step, step / 20

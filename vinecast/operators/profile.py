@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vinecast.operators.running import sums_before
+from vinecast.session import reliable_checkpoint
+
 
 def _unpivot_struct(row_df: DataFrame, names: list[str], fields: dict[str, callable]) -> DataFrame:
     """Turn one wide aggregate row into one row per name via an array of structs."""
@@ -85,10 +88,11 @@ def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
 def describe_categorical(df: DataFrame, cols: list[str]) -> DataFrame:
     """Non-null count, distinct values, most frequent value (ties: smallest) and its count."""
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols]
-    long = df.select(F.explode(F.array(*structs)).alias("s")).select("s.*").where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    long = df.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+    # A null value keeps its column in the result with a count of 0.
+    counts = long.groupBy("column_name", "value").agg(F.count("value").alias("n"))
     return counts.groupBy("column_name").agg(
-        F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique_values"),
+        F.sum("n").alias("count"), F.count("value").alias("unique_values"),
         F.min_by("value", F.struct(-F.col("n"), F.col("value"))).alias("top"), F.max("n").alias("freq"))
 
 
@@ -183,7 +187,7 @@ def categorical_association(df: DataFrame, cols: list[str]) -> DataFrame:
     cells = df.select(F.explode(F.array(*structs)).alias("s")).select("s.*") \
         .where(F.col("x").isNotNull() & F.col("y").isNotNull()) \
         .groupBy("col_a", "col_b", "x", "y").agg(F.count(F.lit(1)).alias("o"))
-    cells = cells.persist()
+    cells = reliable_checkpoint(cells)
     pk = ["col_a", "col_b"]
     rowm = cells.groupBy(*pk, "x").agg(F.sum("o").alias("rt"))
     colm = cells.groupBy(*pk, "y").agg(F.sum("o").alias("ct"))
@@ -214,14 +218,10 @@ def ten_bins(long: DataFrame, key: str = "feature", value: str = "value", out: s
     """Equal-frequency bin of each value within its key: with r its minimum rank
     among the key's m non-null values, bin = floor(bins (r - 1) / m) + 1.
 
-    Ranks come from per-(key, value) counts accumulated over distinct values, so
-    repeated values never enlarge the window input."""
+    Ranks are running sums of the counts of distinct values, so no task ranks a whole column."""
     counts = long.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(key).orderBy(value)
-    ranked = counts.select(
-        key, value,
-        (F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1).alias("_r"),
-        F.sum("_c").over(Window.partitionBy(key)).alias("_m"))
+    ranked = sums_before(counts, [key], [value], {"_before": "_c"})
+    ranked = ranked.join(counts.groupBy(key).agg(F.sum("_c").alias("_m")), key).withColumn("_r", F.col("_before") + 1)
     ranked = ranked.select(key, value, (F.floor(bins * (F.col("_r") - 1) / F.col("_m")) + 1).cast("int").alias(out))
     return long.join(ranked, [key, value], "left")
 
@@ -230,7 +230,7 @@ def mutual_information(df: DataFrame, numeric: dict[str, Column], categorical: l
                        target: str = "produccion", bins: int = 10) -> DataFrame:
     """Binned mutual information (nats) between each column and the target."""
     rows = df.where(F.col(target).isNotNull()).withColumn("_rid", F.monotonically_increasing_id())
-    rows = rows.persist()
+    rows = reliable_checkpoint(rows)
     ylong = rows.select("_rid", F.lit("_y").alias("feature"), F.col(target).cast("double").alias("value"))
     ybins = ten_bins(ylong, bins=bins).select("_rid", F.col("bin").alias("ybin"))
     structs = [F.struct(F.lit(n).alias("feature"), e.cast("double").alias("value"), F.lit(False).alias("cat"))
@@ -267,7 +267,9 @@ def approx_profile(df: DataFrame) -> DataFrame:
     kinds = {}
     for i, c in enumerate(cols):
         t = df.schema[c].dataType.typeName()
-        x = F.unix_micros(F.col(c).cast("timestamp")).cast("double") if t.startswith("timestamp") else F.col(c)
+        # Readings without a zone count from 1970 on their own clock, whatever the session's.
+        x = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', `{c}`)") if t == "timestamp_ntz" else \
+            F.unix_micros(c) if t == "timestamp" else F.col(c)
         numeric = t in ("integer", "long", "double", "float", "short", "byte") or t.startswith("timestamp")
         kinds[c] = numeric
         aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}"),

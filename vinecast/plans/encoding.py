@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinecast.operators import encoders as E
-from vinecast.plans.panel import harvest_features_frame, materialised_clean_panel
+from vinecast.plans.panel import materialised_clean_panel
+from vinecast.plans.storage import current
 from vinecast.schema import HARVEST_COLUMNS
 
 
@@ -39,6 +40,22 @@ def ordered_target_encode(spark, data_dir, column: str = "id_finca"):
     return _encode(spark, data_dir, E.fit_ordered_target, column=column)
 
 
+EARLIER_ROWS_COLUMNS = ["id_finca", "id_zona", "id_estacion", "variedad", "modo", "tipo", "color"]
+#: The order in which training rows count as earlier.
+EARLIER_ROWS_ORDER = ["campana", "id_finca", "variedad", "modo", "tipo", "color", "id_zona", "id_estacion", "altitud", "superficie", "produccion"]
+
+
+def earlier_rows_encode(spark, data_dir, columns=tuple(EARLIER_ROWS_COLUMNS)):
+    """Training rows coded by their category's earlier rows only, all other rows by all its training rows."""
+    clean = materialised_clean_panel(spark, data_dir)
+    fitted = F.col("campana").between(14, 21) & F.col("produccion").isNotNull()
+    others = clean.where(~F.coalesce(fitted, F.lit(False)))
+    for column in columns:
+        others = E.fit_ordered_target(fit_rows(clean), column).transform(others)
+    coded = E.encode_by_earlier_rows(fit_rows(clean), list(columns), EARLIER_ROWS_ORDER)
+    return coded.unionByName(others).select(*HARVEST_COLUMNS, *[f"{c}_cb" for c in columns])
+
+
 def base_n_encode(spark, data_dir, column: str = "variedad", base: int = 2):
     return _encode(spark, data_dir, E.fit_base_n, column=column, base=base)
 
@@ -85,11 +102,9 @@ MINMAX_COLUMNS = ["campana", "superficie", "prod_shift_max", "prod_shift_avg", "
 
 def minmax_scale(spark, data_dir, columns=tuple(MINMAX_COLUMNS)):
     """Min-max scaling fitted on the feature rows of seasons 14-21."""
-    feats = harvest_features_frame(spark, data_dir)
-    fit = feats.where(F.col("campana").between(14, 21))
-    out = feats
-    for c in columns:
-        out = E.fit_minmax(fit, c).transform(out)
+    out = current(spark, data_dir, "harvest_features")
+    for step in E.fit_minmaxes(out.where(F.col("campana").between(14, 21)), list(columns)):
+        out = step.transform(out)
     return out.select(*HARVEST_COLUMNS, *[f"{c}_mm" for c in columns])
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vinecast.operators import models as M
 from vinecast.operators import validation as V
 from vinecast.operators.encoders import fit_ordered_target
+from vinecast.operators.grown_tree import grown_tree_predictions
 from vinecast.operators.linear import least_squares, ridge
 from vinecast.operators.neighbours import knn_mean
 from vinecast.operators.panel import HARVEST_FEATURES
@@ -155,8 +156,11 @@ def boosted_forecast(spark: SparkSession, data_dir: str, test_season: int = 21,
 
 
 def tree_forecast(spark: SparkSession, data_dir: str, test_season: int = 21) -> DataFrame:
-    train, test = holdout(spark, data_dir, test_season)
-    return _predictions(M.tree_spec().fit(train).transform(test))
+    """One regression tree grown until every leaf is pure or holds equal inputs."""
+    spec, (train, test) = M.tree_spec().encoded(*holdout(spark, data_dir, test_season))
+    numbers = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(M.FILL)) for c in spec.columns])
+    inputs = F.concat(numbers, *[F.col(a).cast("array<double>") for a in spec.arrays])
+    return _predictions(grown_tree_predictions(train, test, inputs, "produccion"))
 
 
 def linear_baseline(spark: SparkSession, data_dir: str, test_season: int = 21,
