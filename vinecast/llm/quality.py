@@ -22,7 +22,7 @@ from vinecast.llm.texts import with_text_columns
 BUCKETS = 1 << 12
 LONGEST_RUN = 3
 #: Labelled texts of each label to learn from; a sample of about this size is drawn by hash of the text.
-SAMPLE = 1500
+SAMPLE = 1000
 DIMENSIONS = 64
 NEIGHBOURS = 7
 #: Votes weigh as this power of the cosine, so that one close neighbour outvotes several distant ones.
@@ -81,9 +81,12 @@ def fit(terms: np.ndarray, labels: np.ndarray, share: float, dimensions: int = D
     if not len(terms):
         return QualityModel(np.zeros((BUCKETS, 0), np.float32), np.zeros((0, 0), np.float32), labels, share)
     rarity = np.log((1 + len(terms)) / (1 + (terms > 0).sum(0))).astype(np.float32) + 1
-    _, sizes, axes = np.linalg.svd(terms * rarity, full_matrices=False)
-    axes = axes[:min(dimensions, int((sizes > 1e-6 * sizes[0]).sum()))].T * rarity[:, None]
-    return QualityModel(axes.astype(np.float32), _unit(terms @ axes).astype(np.float32), labels.astype(float), share)
+    weighted = terms * rarity
+    # The texts are fewer than the terms, so their products give the singular vectors with less memory.
+    squares, sides = np.linalg.eigh(weighted @ weighted.T)
+    sides = sides[:, squares > 1e-6 * squares[-1]][:, -dimensions:]
+    axes = _unit(sides.T @ weighted).T * rarity[:, None]
+    return QualityModel(axes, _unit(terms @ axes), labels.astype(float), share)
 
 
 def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
@@ -95,17 +98,19 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qual
     marked = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("quality"))
     sizes = {r.quality: r["count"] for r in marked.groupBy("quality").count().collect()}
     share = sizes.get(1, 0) / sum(sizes.values()) if sizes else 0.5
-    chance = F.create_map(*(F.lit(x) for q in (0, 1) for x in (q, sample / max(1, sizes.get(q, 0)))))
+    chances = F.array(*(F.lit(sample / max(1, sizes.get(q, 0))) for q in (0, 1)))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) / float(1 << 30)
-    drawn = documents.select("doc_id", "text").join(marked.where(draw < F.get(F.map_values(chance), F.col("quality"))), "doc_id")
+    chosen = marked.where(draw < F.get(chances, F.col("quality")))
+    # At most about twice the sample, so it goes to the documents and not they to it.
+    drawn = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def start() -> Callable:
         return lambda texts: [[term_weights(t).tobytes() for t in texts]]
 
-    rows = with_text_columns(drawn, "text", "terms binary", start, ["doc_id", "quality"]).distinct().toArrow().sort_by([("doc_id", "ascending"), ("quality", "ascending")])
-    terms = np.frombuffer(b"".join(rows["terms"].to_pylist()), np.float32).reshape(-1, BUCKETS)
-    worded = terms.any(1)
-    return fit(terms[worded], rows["quality"].to_numpy()[worded], share)
+    found = with_text_columns(drawn, "text", "terms binary", start, ["doc_id", "quality"]).distinct()
+    rows = sorted(found.where(F.col("terms") != F.lit(term_weights(None).tobytes())).collect())
+    terms = np.frombuffer(b"".join(r.terms for r in rows), np.float32).reshape(-1, BUCKETS)
+    return fit(terms, np.array([r.quality for r in rows]), share)
 
 
 def with_quality(documents: DataFrame, model: QualityModel, keep: list[str] | None = None) -> DataFrame:
