@@ -6,6 +6,7 @@ import shutil
 
 from tests.frames import assert_same_rows
 from vinecast.operators.weather import hourly_daily_summary
+from vinecast.plans.streaming import hourly_stream_rollup
 from vinecast.sources import read_hourly_weather
 from vinecast.streaming.hourly_rollup import OUTPUT_COLUMNS, read_rollup, run_rollup
 
@@ -41,3 +42,12 @@ def test_folder_of_part_files_is_read(spark, sf001, tmp_path):
     hourly.repartition(3).write.parquet(str(tmp_path / "in" / "hourly_weather.parquet"))
     got = run_rollup(spark, str(tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "ckpt")).toPandas()
     assert_same_rows(got, hourly_daily_summary(hourly).select(*OUTPUT_COLUMNS).toPandas())
+
+
+def test_readings_rewritten_in_place_are_read_again(spark, sf001, tmp_path):
+    hourly = read_hourly_weather(spark, sf001)
+    for readings in (hourly.where("validTimeUtc < timestamp_ntz'2017-01-01 00:00:00'"), hourly):
+        readings.write.mode("overwrite").parquet(str(tmp_path / "hourly_weather.parquet"))
+        for _ in range(2):
+            got = hourly_stream_rollup(spark, str(tmp_path)).toPandas()
+            assert_same_rows(got[OUTPUT_COLUMNS], hourly_daily_summary(readings).select(*OUTPUT_COLUMNS).toPandas())
