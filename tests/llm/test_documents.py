@@ -136,14 +136,20 @@ def test_rows_that_share_an_id_lose_only_their_own_lines(spark):
     assert sorted((r.doc_id, r.text, r.n_dropped) for r in found) == [(1, "clean\nown", 0), (1, "own", 1), (2, "a", 1), (2, "a", 1), (3, LINE, 0)]
 
 
-@pytest.mark.parametrize("block_words", [decontamination.BLOCK_WORDS, 1])
-def test_shared_passages_equal_all_windows(spark, documents, rows, monkeypatch, block_words):
-    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
-    items = [(1, PASSAGE), (2, "Short one"), (2, "short one"), (3, None), (4, "..."), (5, rows[3][1])]
+@pytest.mark.parametrize("filtered", [True, False])
+def test_shared_passages_equal_all_windows(spark, rows, monkeypatch, filtered):
+    if not filtered:
+        monkeypatch.setattr(decontamination, "key_filter", lambda prints: np.full(1 << 20, -1).view(np.uint64))
+    # Few different words, so that runs, ties and overlaps abound.
+    rng = random.Random(3)
+    drawn = [" ".join(rng.choices("ab", k=rng.choice([0, 3, 12, 13, 14, 40]))) for _ in range(60)]
+    rows = rows + [(1000 + i, text) for i, text in enumerate(drawn)]
+    documents = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, n_words int")
+    items = [(1, PASSAGE), (2, "Short one"), (2, "short one"), (3, None), (4, "..."), (5, rows[3][1]),
+             *((6 + i, " ".join(rng.choices("ab", k=k))) for i, k in enumerate([5, 10, 12, 13, 14, 30, 60]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
     shared = decontamination.with_shared_passages(documents, benchmark)
-    assert shared._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
     found = {r.doc_id: r for r in shared.collect()}
     for i, text in rows:
         own, hit, names = words(text), set(), set()
@@ -156,6 +162,15 @@ def test_shared_passages_equal_all_windows(spark, documents, rows, monkeypatch,
                     hit.update(range(j, j + n))
                     names.add(str(name))
         assert (found[i].n_words, found[i].n_hit, found[i].hit_items) == (len(own), len(hit), sorted(names)), text
+        assert {j for s in found[i].hit_spans for j in range(s.first, s.end)} == hit, text
+
+
+def test_no_benchmark_or_no_documents_share_nothing(spark, documents):
+    nothing = spark.createDataFrame([], "item_id long, text string")
+    found = decontamination.with_shared_passages(documents, nothing)
+    assert found.count() == documents.count() and found.where("n_hit > 0 OR size(hit_items) > 0").count() == 0
+    some = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
+    assert decontamination.with_shared_passages(documents.limit(0), some).count() == 0
 
 
 def test_languages_are_told_apart(spark, sf01):

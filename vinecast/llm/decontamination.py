@@ -1,19 +1,20 @@
-"""Find benchmark passages in documents by winnowed fingerprints.
+"""Find benchmark passages in documents by joining winnowed fingerprints.
 
-Words become numbers of the benchmark's vocabulary, 0 for any other word. Of all
-runs of ``GRAM`` words, winnowing keeps the one with the least hash in every
-``SPAN - GRAM + 1`` runs, so a passage of ``SPAN`` words shared by a document and
-an item leaves a common fingerprint. Each such hit is then extended word by word.
-Items shorter than ``SPAN`` words are looked up whole.
+Of all runs of ``GRAM`` words, winnowing keeps the one with the least hash in every
+``SPAN - GRAM + 1`` successive runs, so a passage of ``SPAN`` words that a document
+and an item share leaves the same fingerprint in both. The fingerprints of both
+tables are joined, and each hit is extended to the passages around it. Items shorter
+than ``SPAN`` words are looked up whole.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,33 +22,32 @@ from vinecast.llm.scratch import Scratch
 from vinecast.llm.texts import with_text_columns
 
 SPAN = 13
-GRAM = 5
-#: Benchmark words that one pass over the documents looks for; a longer benchmark takes more passes.
-BLOCK_WORDS = 3_000_000
+GRAM = 9
+#: Passages of ``SPAN`` words that hold a given run of ``GRAM``.
+AROUND = SPAN - GRAM + 1
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
-FOUND = "struct<n_words:bigint,spans:array<struct<first:bigint,end:bigint>>,items:array<string>>"
+PRINTS = "array<struct<key:bigint,first:bigint,size:int,runs:array<bigint>>>"
+SPANS = "array<struct<first:bigint,end:bigint>>"
+NEW = ("n_words", "n_hit", "hit_spans", "hit_items")
 #: Words that sorted spans cover, counting overlaps once.
 COVERED = """aggregate(hit_spans, struct(0L AS n, 0L AS upto), (done, s) -> struct(
     done.n + greatest(0L, s.end - greatest(s.first, done.upto)) AS n, greatest(done.upto, s.end) AS upto), done -> done.n)"""
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    """Runs of digits, a-z and non-ASCII characters, with A-Z lower-cased."""
-    return _WORD.findall((text or b"").lower())
+def word_hashes(text: bytes | None) -> np.ndarray:
+    """Hashes of the runs of digits, a-z and non-ASCII characters, with A-Z lower-cased."""
+    words = _WORD.findall((text or b"").lower())
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def gram_hashes(ids: np.ndarray, n: int) -> np.ndarray:
-    """A hash of each run of ``n`` words; the largest number where one of them is unknown."""
-    if len(ids) < n:
-        return np.zeros(0, np.uint64)
-    size = len(ids) - n + 1
-    total, known = np.zeros(size, np.uint64), np.ones(size, bool)
-    for i in range(n):
-        part = ids[i:i + size]
+def run_hashes(parts: Iterable[np.ndarray], seed: int) -> np.ndarray:
+    """Hashes of runs from their first words, second words and so on; the largest number where a word is 0."""
+    total, known = np.uint64(seed), np.True_
+    for part in parts:
         total = (total ^ part) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
-        known &= part > 0
+        known = known & (part > 0)
     return np.where(known, total, _NONE)
 
 
@@ -65,109 +65,103 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     return at[np.append(True, at[1:] != at[:-1])] if len(at) else at
 
 
-class PassageIndex:
-    """The fingerprints of some benchmark items, in memory."""
-
-    def __init__(self, items: list[tuple[str, bytes | None]]):
-        self.vocabulary: dict[bytes, int] = {}
-        self.items: list[tuple[str, np.ndarray]] = []
-        anchors: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
-        for name, text in items:
-            words = words_of(text)
-            if not words:
-                continue
-            ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.uint64)
-            gram = GRAM if len(ids) >= SPAN else len(ids)
-            hashes = gram_hashes(ids, gram)
-            for at in winnow(hashes, SPAN - GRAM + 1 if len(ids) >= SPAN else 1).tolist():
-                anchors[0 if len(ids) >= SPAN else gram][int(hashes[at])].append((len(self.items), at))
-            self.items.append((name, ids))
-        self.anchors = {gram: (np.sort(np.fromiter(found, np.uint64)), dict(found)) for gram, found in anchors.items()}
-
-    def search(self, texts: list[list[bytes]]) -> Iterator[tuple[int, int, int, str]]:
-        """(text, first word, end, item) of every longest run that a text and an item share."""
-        sizes = np.array([len(t) + 1 for t in texts])
-        first = np.cumsum(sizes) - sizes
-        get = self.vocabulary.get
-        ids = np.fromiter((get(w, 0) for t in texts for w in (*t, b"")), np.uint64, sizes.sum())
-        for gram, (known, found) in self.anchors.items():
-            hashes = gram_hashes(ids, gram or GRAM)
-            at = winnow(hashes, 1 if gram else SPAN - GRAM + 1)
-            place = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
-            seen: set[tuple[int, int]] = set()
-            for p in at[known[place] == hashes[at]].tolist():
-                for item, q in found[int(hashes[p])]:
-                    if (item, p - q) in seen:
-                        continue
-                    seen.add((item, p - q))
-                    name, words = self.items[item]
-                    low, high = max(0, q - p), min(len(words), len(ids) - (p - q))
-                    same = np.concatenate([[False], ids[low + p - q:high + p - q] == words[low:high], [False]])
-                    edges = np.flatnonzero(same[1:] != same[:-1]) + low + p - q
-                    for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
-                        if end - start >= min(SPAN, len(words)):
-                            text = int(np.searchsorted(first, start, "right")) - 1
-                            yield text, start - int(first[text]), end - int(first[text]), name
-
-
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes | None]]]:
-    block, size, number = [], 0, 0
-    for name, text in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator():
-        block.append((name or "", text))
-        size += len(text or b"") // 6 + 1
-        if size >= BLOCK_WORDS:
-            yield block
-            block, size, number = [], 0, number + 1
-    if block or not number:
-        yield block
+def fingerprints(texts: list[np.ndarray], sizes: list[int], wanted: np.ndarray | None = None) -> pa.Array:
+    """Where each text may hold passages of the given ``sizes`` in words, ``SPAN`` at most.
+
+    A fingerprint has its ``key``, the hashes of the passages that it may belong to
+    (``runs``), and the word at which the first of these begins. Only keys in the
+    filter ``wanted`` are returned, if there is one.
+    """
+    gap, begins = np.zeros(1, np.uint64), SPAN + np.cumsum([0, *(len(t) + 1 for t in texts)])
+    ids = np.concatenate([np.zeros(SPAN, np.uint64), *(part for t in texts for part in (t, gap)), np.zeros(SPAN, np.uint64)])
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros((0, AROUND), np.uint64))]
+    for size in sizes:
+        gram = GRAM if size == SPAN else size
+        keys = run_hashes((ids[i:len(ids) - gram + 1 + i] for i in range(gram)), size)
+        at = winnow(keys, AROUND if size == SPAN else 1)
+        if wanted is not None:
+            key = keys[at]
+            at = at[wanted[key >> np.uint64(44)] >> (key >> np.uint64(38) & np.uint64(63)) & np.uint64(1) > 0]
+        key, runs = keys[at], np.full((len(at), AROUND), _NONE)
+        if size == SPAN:
+            at = at - (AROUND - 1)
+            starts = at[:, None] + np.arange(AROUND)
+            runs = run_hashes((ids[starts + i] for i in range(SPAN)), 0)
+        else:
+            runs[:, 0] = key
+        found.append((at, key, np.full(len(at), size, np.int32), runs))
+    at, key, size, runs = (np.concatenate(column) for column in zip(*found))
+    # A passage may begin before its text; the fingerprint itself never does.
+    text = np.searchsorted(begins, at + np.where(size == SPAN, AROUND - 1, 0), "right") - 1
+    order = np.argsort(text, kind="stable")
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(0, runs.size + 1, AROUND, dtype=np.int32)), pa.array(runs[order].ravel().view(np.int64)))
+    rows = pa.StructArray.from_arrays([pa.array(key[order].view(np.int64)), pa.array((at - begins[text])[order]), pa.array(size[order]), lists],
+                                      ["key", "first", "size", "runs"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[order], np.arange(len(texts) + 1)).astype(np.int32)), rows)
+
+
+def benchmark_prints(benchmark: DataFrame) -> DataFrame:
+    """(item, key, size, runs): the fingerprints of every item."""
+
+    def start() -> Callable:
+        def compute(texts: list[bytes | None]) -> list:
+            words = [word_hashes(t) for t in texts]
+            return [pa.concat_arrays([fingerprints([w], [min(SPAN, len(w))] if len(w) else []) for w in words])]
+        return compute
+
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
+    found = with_text_columns(items, "text", f"prints {PRINTS}", start, ["item"])
+    return found.select("item", F.explode("prints").alias("p")).select("item", "p.key", "p.size", "p.runs").distinct()
+
+
+def key_filter(prints: DataFrame) -> np.ndarray:
+    """A bit for each value of a key's first 26 bits, set if a key has it: 8 MB, however many keys there are."""
+    marks = prints.groupBy(F.shiftrightunsigned("key", 44).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(shiftrightunsigned(key, 38) & 63 AS int)))").alias("bits")).toArrow()
+    wanted = np.zeros(1 << 20, np.uint64)
+    wanted[marks["at"].to_numpy()] = marks["bits"].to_numpy().view(np.uint64)
+    return wanted
 
 
 def with_shared_passages(documents: DataFrame, benchmark: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``documents`` with the words and benchmark items that they share.
 
     Adds ``n_words``; ``n_hit``, how many of them lie in a shared passage;
-    ``hit_spans``, the runs of words that make up those passages; and ``hit_items``,
-    the sorted ids of the items with one. A shared passage is ``SPAN`` successive
-    words, or a whole item that has fewer. Null and wordless texts share nothing,
-    repeated items count once, and an item without an id is named by the empty
-    string. ``keep`` lists the columns of ``documents`` to return; a column with
-    the name of a new one is replaced.
-
-    The benchmark is looked for in blocks of bounded size. What one block finds is
-    written before the next is read, so the driver and each task hold one block at a
-    time, and a longer benchmark only means more passes over the documents.
+    ``hit_spans``, the runs of words that make up those passages, which may overlap;
+    and ``hit_items``, the sorted ids of the items with one. A shared passage is
+    ``SPAN`` successive words, or a whole item that has fewer. Null and wordless
+    texts share nothing, repeated items count once, and an item without an id is
+    named by the empty string. ``keep`` lists the columns of ``documents`` to return;
+    a column with the name of a new one is replaced.
+
+    Texts are read once, however long the benchmark is. A filter of fixed size keeps
+    back most fingerprints that no item has; the join decides on the others. Words and
+    passages are compared by 64-bit hashes.
     """
-    kept = [c for c in (documents.columns if keep is None else keep) if c not in ("n_words", "n_hit", "hit_spans", "hit_items")]
+    kept = [c for c in (documents.columns if keep is None else keep) if c.lower() not in NEW]
     scratch = Scratch(documents.sparkSession)
-    out, parts, shared = documents, [], None
-    for number, block in enumerate(_blocks(benchmark)):
-        if shared:
-            written = scratch.keep(out)
-            if number > 1:
-                scratch.drop(out)
-            shared.destroy()
-            out = written
-        shared = documents.sparkSession.sparkContext.broadcast(block)
-
-        def start(shared=shared) -> Callable:
-            index = PassageIndex(shared.value)
-
-            def search(texts: list[bytes | None]) -> list:
-                words = [words_of(t) for t in texts]
-                found = [{"n_words": len(w), "spans": [], "items": []} for w in words]
-                for text, first, end, name in index.search(words):
-                    found[text]["spans"].append({"first": first, "end": end})
-                    found[text]["items"].append(name)
-                return [found]
-            return search
-
-        out = with_text_columns(out, "text", f"__found_{number} {FOUND}", start, list(dict.fromkeys([*kept, "text", *parts])))
-        parts.append(f"__found_{number}")
-    gathered = out.select(
-        *(F.col(f"`{c}`") for c in kept), F.col(f"{parts[0]}.n_words").alias("n_words"),
-        F.array_sort(F.flatten(F.array(*(f"{p}.spans" for p in parts)))).alias("hit_spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.array(*(f"{p}.items" for p in parts))))).alias("hit_items"))
-    return gathered.withColumn("n_hit", F.expr(COVERED))
+    prints = scratch.keep(benchmark_prints(benchmark))
+    sizes = sorted(r["size"] for r in prints.select("size").distinct().collect())
+    wanted = documents.sparkSession.sparkContext.broadcast(key_filter(prints))
+
+    def start() -> Callable:
+        def compute(texts: list[bytes | None]) -> list:
+            words = [word_hashes(t) for t in texts]
+            return [[len(w) for w in words], fingerprints(words, sizes, wanted.value)]
+        return compute
+
+    numbered = documents.withColumn("__row", F.monotonically_increasing_id())
+    read = scratch.keep(with_text_columns(numbered, "text", f"n_words bigint, __prints {PRINTS}", start, [*kept, "__row"]))
+    hits = read.select("__row", F.explode("__prints").alias("p")).select("__row", "p.key", "p.first", F.col("p.runs").alias("own"))
+    same = F.expr(f"filter(sequence(0, {AROUND - 1}), i -> own[i] = runs[i] AND own[i] != -1)")
+    shared = (hits.join(prints, "key").withColumn("same", same).where(F.size("same") > 0)
+              .groupBy("__row").agg(
+                  F.array_sort(F.collect_set(F.struct((F.col("first") + F.array_min("same")).alias("first"),
+                                                      (F.col("first") + F.array_max("same") + F.col("size")).alias("end")))).alias("hit_spans"),
+                  F.array_sort(F.collect_set("item")).alias("hit_items")))
+    return read.join(shared, "__row", "left").select(
+        *(F.col(f"`{c}`") for c in kept), "n_words", F.coalesce("hit_spans", F.array().cast(SPANS)).alias("hit_spans"),
+        F.coalesce("hit_items", F.array().cast("array<string>")).alias("hit_items")).withColumn("n_hit", F.expr(COVERED))
 
 
 def contaminated(share: int = 20) -> Column:
