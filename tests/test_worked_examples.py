@@ -275,7 +275,7 @@ def test_knn_matches_brute_force(spark):
     test = [(i, float(a), float(b)) for i, (a, b) in enumerate(rng.normal(0, 1, (40, 2)) * [10, 1])]
     tr = spark.createDataFrame(train, "a double, b double, y double")
     te = spark.createDataFrame(test, "qid long, a double, b double")
-    got = {r.qid: r.prediction for r in knn_mean(tr, te, ["a", "b"], "y", "qid", k=10, rows_per_bucket=20).collect()}
+    got = {r.qid: r.prediction for r in knn_mean(tr, te, ["a", "b"], "y", "qid", k=10, rows_per_cell=20).collect()}
     X = np.array([(a, b) for a, b, _ in train]); Y = np.array([y for *_, y in train])
     for qid, a, b in test:
         d = np.sqrt(((X - [a, b]) ** 2).sum(axis=1))
@@ -290,6 +290,31 @@ def test_knn_matches_brute_force(spark):
         assert lo - 1e-9 <= got[qid] <= hi + 1e-9
 
 
+def test_neighbours_over_many_small_cells(spark):
+    import numpy as np
+    from vinecast.operators.neighbours import cells, knn_pairs
+    rng = np.random.default_rng(8)
+    points = rng.normal(0, 1, (4000, 4)) * [5, 4, 3, 1]
+    points[:1500, 0] = 2.0                      # many ties on the widest axis
+    points[1500:1800] = [1.0, 1.0, 1.0, 1.0]    # copies
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "id long, a double, b double, c double, d double")
+    asked = df.where("id % 40 = 0").unionByName(df.limit(1).selectExpr("-1L AS id", "900D AS a", "b", "c", "d"))
+    pairs = knn_pairs(df, asked, ["a", "b", "c", "d"], "id", 7, train_id="id", exclude_self=True, rows_per_cell=50)
+    got = {}
+    for r in pairs.collect():
+        got.setdefault(r.id, []).append((r._d, r._rid))
+    for r in asked.collect():
+        d = np.sqrt(((points - [r.a, r.b, r.c, r.d]) ** 2).sum(axis=1))
+        want = sorted((x, i) for i, x in enumerate(d) if i != r.id)[:7]
+        assert [i for _, i in sorted(got[r.id])] == [i for _, i in want]
+
+    rows = df.selectExpr("true AS _train", "id AS _id", "array(a, b, c, d) AS _v", "0D AS _y", "CAST(NULL AS string) AS _parent", "'0' AS _node")
+    placed, levels = cells(rows, 4, 50)
+    sizes = placed.groupBy("_node").count().toPandas()["count"]
+    assert placed.count() == 4000 and len(levels) > 2
+    assert sorted(sizes)[-2] <= 50 and sizes.max() == 300
+
+
 def test_local_outlier_factor_matches_definition(spark):
     import numpy as np
     from vinecast.operators.neighbours import local_outlier_factor

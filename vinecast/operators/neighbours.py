@@ -1,41 +1,89 @@
 """Exact k-nearest-neighbour search without pairing every query with every row.
 
-Training rows are cut into buckets by their value on one axis (the feature with
-the largest variance); the distance along one axis never exceeds the Euclidean
-distance, so it bounds which buckets can hold a neighbour:
-
-1. each query is compared with the training rows of its own and the two
-   adjacent buckets, which gives an upper bound ``d`` on its k-th distance;
-2. every training row within ``d`` of the query along the axis is a possible
-   neighbour. The query is sent to exactly the buckets overlapping
-   ``[axis - d, axis + d]`` (an equi-join on bucket ids), the exact distances
-   are computed, and a window over each query's candidates keeps the k nearest.
-
-Work grows with the candidates each query really needs, not with the product
-of the two tables. Ties at the k-th distance are broken by row id.
+Training rows are cut into cells. A cell of more than ``rows_per_cell`` rows is cut
+again, by quantiles of the feature that varies most within it, so cells stay small
+however many rows there are. Queries pass through the same cuts:
+
+1. each query is compared with the training rows of its own cell, which gives an
+   upper bound on its k-th distance;
+2. from the whole table down, it enters every part whose bounding box lies within
+   that bound, and is compared with the rows of the cells it reaches.
+
+No row outside those cells can be nearer. Ties at the k-th distance are broken by
+row id, so of equal training rows only the first few ids can be neighbours, and the
+others take no part. The cuts and boxes are tables too; nothing is gathered.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vinecast.operators.quantiles import exact_quantiles
 from vinecast.session import reliable_checkpoint
 
+#: Parts that one cut makes of a cell.
+PARTS = 16
+
 
 def _distance(a: str, b: str) -> Column:
     return F.sqrt(F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y)),
                               F.lit(0.0), lambda acc, v: acc + v))
 
 
-def _bucket(x: Column, edges: list[float]) -> Column:
-    return sum((F.when(x >= F.lit(e), 1).otherwise(0) for e in edges), F.lit(0))
+def _box_distance(q: str, lo: str, hi: str, farthest: bool = False) -> Column:
+    """Distance from a point to the nearest (or farthest) point of a box; rounding keeps it a bound."""
+    gap = f"greatest(abs(x - {lo}[i]), abs({hi}[i] - x))" if farthest else f"greatest({lo}[i] - x, x - {hi}[i], 0D)"
+    return F.expr(f"sqrt(aggregate(transform({q}, (x, i) -> {gap}), 0D, (acc, g) -> acc + g * g))")
+
+
+def _boxes(rows: DataFrame, width: int, size: int) -> DataFrame:
+    """(_node, _parent, _n, _lo, _hi, _axis) of every cell's training rows; the axis to cut is null if it stays whole."""
+    v = [F.col("_v")[i] for i in range(width)]
+    found = rows.where("_train").groupBy("_node", "_parent").agg(
+        F.count(F.lit(1)).alias("_n"), F.array(*map(F.min, v)).alias("_lo"), F.array(*map(F.max, v)).alias("_hi"),
+        F.array(*(F.when(F.max(x) > F.min(x), F.var_pop(x)).otherwise(F.lit(-1.0)) for x in v)).alias("_spread"))
+    widest = F.expr("CAST(array_position(_spread, array_max(_spread)) - 1 AS int)")
+    return found.withColumn("_axis", F.when((F.col("_n") > size) & (F.col("_lo") != F.col("_hi")), widest)).drop("_spread")
+
+
+def _cut(rows: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The rows of the cells that have an axis, each in its part of the cell."""
+    inner = boxes.where("_axis IS NOT NULL").select("_node", "_axis", F.expr("_lo[_axis]").alias("_least"), F.expr("_hi[_axis]").alias("_most"))
+    placed = rows.join(inner, "_node").withColumn("_x", F.expr("_v[_axis]"))
+    edges = placed.where("_train").groupBy("_node").agg(
+        F.percentile_approx("_x", [i / PARTS for i in range(1, PARTS)]).alias("_edges"))
+    # Every part must hold a row, so no edge is the greatest value.
+    part = F.expr("""size(filter(CASE WHEN exists(_edges, e -> e < _most) THEN array_distinct(filter(_edges, e -> e < _most))
+                                      ELSE array(_least) END, e -> _x > e))""")
+    return placed.join(edges, "_node").select(
+        "_train", "_id", "_v", "_y", F.col("_node").alias("_parent"), F.concat_ws(".", "_node", part).alias("_node"))
+
+
+def cells(rows: DataFrame, width: int, size: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The rows with their final cell (``_node``), and the boxes of each level of cuts.
+
+    Only cells of equal training rows hold more than ``size`` of them.
+    """
+    levels, done = [], []
+    while True:
+        boxes = reliable_checkpoint(_boxes(rows, width, size))
+        levels.append(boxes)
+        done.append(rows.join(boxes.where("_axis IS NULL").select("_node"), "_node", "left_semi").select("_train", "_id", "_v", "_y", "_node"))
+        if boxes.where("_axis IS NOT NULL").isEmpty():
+            return reduce(DataFrame.unionByName, done), levels
+        rows = reliable_checkpoint(_cut(rows, boxes))
+
+
+def _nearest(pairs: DataFrame, k: int, exclude_self: bool) -> DataFrame:
+    pairs = pairs.where(F.col("_qid") != F.col("_rid")) if exclude_self else pairs
+    w = Window.partitionBy("_qid").orderBy("_d", "_rid")
+    return pairs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
 
 
 def knn_pairs(train: DataFrame, test: DataFrame, features: list[str], query_id: str, k: int = 10,
-              train_id: str | None = None, exclude_self: bool = False,
-              rows_per_bucket: int | None = None) -> DataFrame:
+              train_id: str | None = None, exclude_self: bool = False, rows_per_cell: int = 1000) -> DataFrame:
     """The ``k`` nearest training rows of every test row: (``query_id``, ``_rid``,
     ``_d``, ``_y``) with ``_y`` the training row's label if ``train`` has a
     ``_label`` column. With ``exclude_self`` (a table searched against itself,
@@ -43,49 +91,40 @@ def knn_pairs(train: DataFrame, test: DataFrame, features: list[str], query_id:
     vec = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in features])
     label = F.col("_label").cast("double") if "_label" in train.columns else F.lit(None).cast("double")
     rid = F.col(train_id) if train_id else F.monotonically_increasing_id()
-    tr = reliable_checkpoint(train.select(vec.alias("_v"), label.alias("_y"), rid.alias("_rid")))
-    te = test.select(F.col(query_id).alias("_qid"), vec.alias("_qv"))
-    variances = tr.select([F.col("_v")[i].alias(f"f{i}") for i in range(len(features))]) \
-        .agg(*[F.var_pop(f"f{i}").alias(f"f{i}") for i in range(len(features))]).first()
-    axis = max(range(len(features)), key=lambda i: variances[f"f{i}"] or 0.0)
-    n = tr.count()
-    size = rows_per_bucket or max(4 * k, n // 2000)
-    buckets = max(1, n // size)
-    edges = sorted(set(e for e in exact_quantiles(tr.select(F.col("_v")[axis].alias("a")), "a",
-                                                   [i / buckets for i in range(1, buckets)]) if e is not None))
-    last = len(edges)
-    tr = tr.withColumns({"_a": F.col("_v")[axis]}).withColumn("_b", _bucket(F.col("_a"), edges))
-    te = te.withColumns({"_qa": F.col("_qv")[axis]}).withColumn("_qb", _bucket(F.col("_qa"), edges))
-
-    def nearest(pairs: DataFrame) -> DataFrame:
-        if exclude_self:
-            pairs = pairs.where(F.col("_qid") != F.col("_rid"))
-        w = Window.partitionBy("_qid").orderBy("_d", "_rid")
-        return pairs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
-
-    # Pass 1: own and adjacent buckets give an upper bound on the k-th distance.
-    near = te.select("_qid", "_qv", "_qa", F.explode(F.sequence(F.greatest(F.col("_qb") - 1, F.lit(0)),
-                                                               F.least(F.col("_qb") + 1, F.lit(last))))
-                     .alias("_b"))
-    first = nearest(near.join(tr, "_b").withColumn("_d", _distance("_qv", "_v")))
-    bound = first.groupBy("_qid").agg(F.max("_d").alias("_bound"), F.count(F.lit(1)).alias("_found"))
-    # Queries that found fewer than k rows nearby must look at every bucket.
-    te2 = te.join(bound, "_qid", "left").withColumn(
-        "_r", F.when(F.col("_found") >= k, F.col("_bound")).otherwise(F.lit(float("inf"))))
-    lo_b = F.when(F.col("_r") == float("inf"), F.lit(0)).otherwise(_bucket(F.col("_qa") - F.col("_r"), edges))
-    hi_b = F.when(F.col("_r") == float("inf"), F.lit(last)).otherwise(_bucket(F.col("_qa") + F.col("_r"), edges))
-    band = te2.select("_qid", "_qv", "_qa", "_r", F.explode(F.sequence(lo_b, hi_b)).alias("_b"))
-    cand = band.join(tr, "_b").where(F.abs(F.col("_a") - F.col("_qa")) <= F.col("_r"))
-    best = nearest(cand.withColumn("_d", _distance("_qv", "_v")))
+    known = reliable_checkpoint(train.select(F.lit(True).alias("_train"), rid.alias("_id"), vec.alias("_v"), label.alias("_y")))
+    copies = Window.partitionBy("_v").orderBy("_id")
+    known = known.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k + 1).drop("_copy")
+    asked = test.select(F.lit(False).alias("_train"), F.col(query_id).alias("_id"), vec.alias("_v"), F.lit(None).cast("double").alias("_y"))
+    rows = reliable_checkpoint(known.unionByName(asked).withColumns({"_parent": F.lit(None).cast("string"), "_node": F.lit("0")}))
+    placed, levels = cells(rows, len(features), rows_per_cell)
+    known = placed.where("_train").select("_node", F.col("_id").alias("_rid"), "_v", "_y")
+    asked = placed.where("NOT _train").select("_node", F.col("_id").alias("_qid"), F.col("_v").alias("_qv"))
+
+    best = _nearest(asked.join(known, "_node").withColumn("_d", _distance("_qv", "_v")), k, exclude_self)
+    if len(levels) > 1:
+        bound = best.groupBy("_qid").agg(F.when(F.count(F.lit(1)) >= k, F.max("_d")).alias("_bound"))
+        search = asked.drop("_node").join(bound, "_qid", "left").select(
+            "_qid", "_qv", F.coalesce("_bound", F.lit(float("inf"))).alias("_bound"), F.lit(None).cast("string").alias("_at"))
+        reached = []
+        for boxes in levels:
+            # A box of more than k rows bounds the distance too, which counts where the own cell held too few.
+            far = F.when(F.col("_n") > k, _box_distance("_qv", "_lo", "_hi", farthest=True)).otherwise(F.lit(float("inf")))
+            search = (search.join(boxes, F.col("_at").eqNullSafe(F.col("_parent")))
+                      .where(_box_distance("_qv", "_lo", "_hi") <= F.col("_bound"))
+                      .withColumn("_bound", F.least("_bound", far)))
+            reached.append(search.where("_axis IS NULL").select("_qid", "_qv", "_bound", "_node"))
+            search = search.where("_axis IS NOT NULL").select("_qid", "_qv", "_bound", F.col("_node").alias("_at"))
+        near = reduce(DataFrame.unionByName, reached).join(known, "_node").withColumn("_d", _distance("_qv", "_v"))
+        best = _nearest(near.where(F.col("_d") <= F.col("_bound")), k, exclude_self)
     return best.select(F.col("_qid").alias(query_id), "_rid", "_d", "_y")
 
 
 def knn_mean(train: DataFrame, test: DataFrame, features: list[str], label: str, query_id: str,
-             k: int = 10, rows_per_bucket: int | None = None) -> DataFrame:
+             k: int = 10, rows_per_cell: int = 1000) -> DataFrame:
     """Mean ``label`` of each test row's ``k`` nearest training rows (Euclidean
     over ``features``; nulls count as -1). Returns ``query_id`` and ``prediction``."""
     pairs = knn_pairs(train.withColumn("_label", F.col(label)), test, features, query_id, k,
-                      rows_per_bucket=rows_per_bucket)
+                      rows_per_cell=rows_per_cell)
     return pairs.groupBy(query_id).agg(F.avg("_y").alias("prediction"))
 
 
