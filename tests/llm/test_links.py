@@ -69,6 +69,25 @@ def test_longest_rule_decides(spark):
                      ("a.example.org", "/en/12", "example.org/en/1", "block")]
 
 
+def test_equal_arguments_are_written_alike(spark):
+    # Arguments made up for this test; the rows of a group are equal values.
+    groups = [['{"a":1e2,"b":[1.50]}', '{ "b": [1.5e0], "a": 100 }', '{"a":100.0,"b":[15E-1]}'],
+              ['{"a":0.000015}', '{"a":1.5e-5}'], ['{"a":-0.0}', '{"a":0}', '{"a":-0e0}'], ['{"a":-1.25e21}', '{"a":-1250000000000000000000}'],
+              ['{"a":"1.0 \\" 2.0E5 \\\\","b":1.0}', '{"b":1e0,"a":"1.0 \\u0022 2.0E5 \\u005c"}'],
+              ['{"a":"' + "x 1.0 \\n" * 50_000 + '","b":1e1}']]
+    texts = [(g, f"{g}-{i}", text) for g, group in enumerate(groups) for i, text in enumerate(group)] + [(99, "twice", '{"a":1,"a":2}')]
+    calls = spark.createDataFrame([(g, i, 0, "f", text, []) for g, i, text in texts],
+                                  "conv_id long, call_id string, turn long, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame([], "conv_id long, call_id string, turn long, content string")
+    tools = spark.createDataFrame([("f", None, None, None)], "name string, parameter string, type string, required boolean")
+    found = {r.call_id: r for r in linked_calls(calls, results, tools).collect()}
+    assert found["twice"].errors == ["arguments repeat a name"]
+    for g, group in enumerate(groups):
+        written = {found[f"{g}-{i}"].message.split(',"id":')[0] for i in range(len(group))}
+        assert len(written) == 1, written
+        assert json.loads(written.pop() + "}")["arguments"] == json.loads(group[0])
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = spark.createDataFrame(
         [(1, "late", 0, "find", '{"q": "x", "n": 2.5}', ["early"]), (1, "early", 1, "find", '{"n": 1, "q": "é"}', None),

@@ -15,6 +15,8 @@ from vinecast.llm.scratch import Scratch
 JSON_TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DECIMAL|DOUBLE", "boolean": "BOOLEAN",
               "array": "ARRAY", "object": "OBJECT", "null": "VOID"}
 KEY = ["conv_id", "call_id"]
+#: A string, a number, or what stands between them in JSON. Possessive, so long strings need no deep stack.
+JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.E+-]*|[^"0-9-]+'
 
 
 def call_steps(calls: DataFrame, scratch: Scratch) -> DataFrame:
@@ -62,6 +64,26 @@ def quoted(value: str) -> Column:
     return F.regexp_replace(F.to_json(F.array(value)), r"(?s)^\[(.*)\]$", "$1")
 
 
+def plain_number(number: Column) -> Column:
+    """A decimal fraction as text, with or without exponent, in the one form without exponent or needless zeros."""
+    whole, rest = (F.regexp_extract(number, r"([0-9]+)\.([0-9]+)", group) for group in (1, 2))
+    digits = F.concat(whole, rest)
+    point = F.length(whole) + F.coalesce(F.regexp_extract(number, r"E(.+)", 1).try_cast("int"), F.lit(0))
+    padded = F.concat(F.repeat(F.lit("0"), 1 - point), digits, F.repeat(F.lit("0"), point - F.length(digits)))
+    units = F.substring(padded, F.lit(1), F.greatest(point, F.lit(1)))
+    parts = F.regexp_replace(F.substring(padded, F.greatest(point, F.lit(1)) + 1, F.length(padded)), "0+$", "")
+    sign = F.when(number.startswith("-") & digits.rlike("[1-9]"), "-").otherwise("")
+    return F.concat(sign, units, F.when(parts == "", "").otherwise(F.concat(F.lit("."), parts)))
+
+
+def canonical_json(value: str) -> Column:
+    """A JSON value as text with sorted keys, no spaces, and equal numbers written alike."""
+    text = F.to_json(value)
+    tokens = F.regexp_extract_all(text, F.lit(JSON_TOKEN), F.lit(0))
+    alike = F.transform(tokens, lambda x: F.when(x.rlike(r"^-?[0-9]+\.[0-9]"), plain_number(x)).otherwise(x))
+    return F.when(text.rlike(r"[0-9]\.[0-9]"), F.array_join(alike, "")).otherwise(text)
+
+
 def plain_messages(turns: DataFrame) -> DataFrame:
     """Turns (conv_id, turn, role, text) that call no tool, with the columns of ``linked_calls``.
 
@@ -85,8 +107,9 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
     step is null for calls that need each other in a circle. The status is
     ``answered``, ``unanswered``, or ``no call`` for a result that answers none. If an
     id is repeated in a chat, the first call and the first result under it count. The
-    message is JSON with sorted keys and no spaces. Unparsable arguments, or ones that
-    are no object, are an error and null in the message. Rows without conv_id or
+    message is JSON with sorted keys, no spaces, and equal numbers written alike.
+    Unparsable arguments, and ones that are no object or repeat a name, are an error
+    and null in the message. Rows without conv_id or
     call_id link with nothing and are left out.
     """
     scratch = Scratch(calls.sparkSession)
@@ -100,14 +123,15 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
               .join(schemas, F.col("name") == F.col("tool"), "left"))
     parsed = joined.withColumn("json", F.try_parse_json("arguments"))
     parsed = parsed.withColumn("given", F.when(F.expr("schema_of_variant(json) LIKE 'OBJECT%'"), F.expr("try_cast(json AS map<string, variant>)")))
-    none = F.array().cast("array<string>")
+    none, names = F.array().cast("array<string>"), F.json_object_keys("arguments")
     errors = (F.when(F.col("asked").isNull(), none)
+              .when(F.col("given").isNull() & (F.size(names) > F.size(F.array_distinct(names))), F.array(F.lit("arguments repeat a name")))
               .when(F.col("given").isNull(), F.array(F.lit("arguments are no JSON object")))
               .when(F.col("params").isNull(), F.array(F.lit("unknown tool")))
               .otherwise(argument_errors("params", "given")))
     status = F.when(F.col("asked").isNull(), "no call").when(F.col("answer").isNull(), "unanswered").otherwise("answered")
 
-    arguments = F.when(F.col("given").isNotNull(), F.to_json("json")).otherwise("null")
+    arguments = F.when(F.col("given").isNotNull(), canonical_json("json")).otherwise("null")
     message = F.concat(F.lit('{"arguments":'), arguments, F.lit(',"id":'), quoted("call_id"), F.lit(',"name":'), quoted("name"),
                        F.lit(',"result":'), quoted("answer.content"), F.lit("}"))
     return parsed.select(*KEY, F.coalesce("turn", "answer.turn").alias("turn"), "step", status.alias("status"),
