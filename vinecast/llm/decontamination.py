@@ -159,7 +159,10 @@ def with_shared_passages(documents: DataFrame, benchmark: DataFrame, keep: list[
                   F.array_sort(F.collect_set(F.struct((F.col("first") + F.array_min("same")).alias("first"),
                                                       (F.col("first") + F.array_max("same") + F.col("size")).alias("end")))).alias("hit_spans"),
                   F.array_sort(F.collect_set("item")).alias("hit_items")))
-    return read.join(shared, "__row", "left").select(
+    # Texts without any fingerprint of the benchmark need not move to be joined.
+    hit = F.size("__prints") > 0
+    told = read.where(hit).join(shared, "__row", "left").unionByName(read.where(~hit), allowMissingColumns=True)
+    return told.select(
         *(F.col(f"`{c}`") for c in kept), "n_words", F.coalesce("hit_spans", F.array().cast(SPANS)).alias("hit_spans"),
         F.coalesce("hit_items", F.array().cast("array<string>")).alias("hit_items")).withColumn("n_hit", F.expr(COVERED))
 
