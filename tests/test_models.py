@@ -73,6 +73,10 @@ def test_importances_sum_to_one(frame):
     assert len({n for n, _ in imps}) == len(imps)
 
 
+def test_forest_tasks_side_by_side_fit_into_one_executor(spark):
+    assert 4 * M.make_regressor("forest", {}, "y", None).getMaxMemoryInMB() <= 1024
+
+
 def test_stacked_forecast_scores_every_test_row(spark, sf001):
     from vinecast.plans.modeling import stacked_forecast
     out = stacked_forecast(spark, sf001, rounds=5).toPandas()
