@@ -73,6 +73,16 @@ def test_importances_sum_to_one(frame):
     assert len({n for n, _ in imps}) == len(imps)
 
 
+def test_few_training_rows_are_fitted_in_few_tasks(spark, monkeypatch):
+    tasks, fit = [], M.Pipeline.fit
+    monkeypatch.setattr(M.Pipeline, "fit", lambda self, rows: tasks.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    rows = spark.range(0, 60, 1, 8).select(F.col("id").alias("x"), (F.col("id") * 2.0).alias("y"))
+    for most, expected in ((20_000, 1), (20, 3)):
+        monkeypatch.setattr(M, "ROWS_PER_TASK", most)
+        M.ModelSpec([], ["x"], "forest", {"trees": 2}, label="y").fit(rows)
+        assert tasks.pop() == expected
+
+
 def test_forest_tasks_side_by_side_fit_into_one_executor(spark):
     assert 4 * M.make_regressor("forest", {}, "y", None).getMaxMemoryInMB() <= 1024
 
