@@ -87,6 +87,19 @@ def test_forest_tasks_side_by_side_fit_into_one_executor(spark):
     assert 4 * M.make_regressor("forest", {}, "y", None).getMaxMemoryInMB() <= 1024
 
 
+def test_seed_ensemble_keeps_predictions_not_forests(spark, sf001, capsys):
+    from vinecast.plans.modeling import holdout, seed_ensemble
+    out = seed_ensemble(spark, sf001, runs=3, trees=2)
+    out.explain()
+    assert "UDF" not in capsys.readouterr().out
+    train, test = holdout(spark, sf001)
+    lo, hi = train.agg(F.min("produccion"), F.max("produccion")).first()
+    rows = out.collect()
+    assert len(rows) == test.count()
+    assert all(lo - 1e-6 <= r.prediction <= hi + 1e-6 and r.prediction_std >= 0 for r in rows)
+    assert any(r.prediction_std > 0 for r in rows)
+
+
 def test_stacked_forecast_scores_every_test_row(spark, sf001):
     from vinecast.plans.modeling import stacked_forecast
     out = stacked_forecast(spark, sf001, rounds=5).toPandas()
