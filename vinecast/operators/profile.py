@@ -53,8 +53,13 @@ def null_report(df: DataFrame, by: str = "campana") -> DataFrame:
 
 
 def duplicate_counts(df: DataFrame, table_name: str, keys: list[str] | None) -> DataFrame:
-    """Rows, distinct key combinations (null equals null) and surplus rows."""
-    cols = keys or df.columns
+    """Rows, distinct key combinations (null equals null) and surplus rows.
+
+    Whole rows are told apart by 128 bits of hashes, so that no task holds wide rows
+    in memory. Hashes skip nulls, so the places of the nulls are hashed as well.
+    """
+    values = [*df.columns, *[F.isnull(c) for c in df.columns]]
+    cols = keys or [F.xxhash64(*values).alias("_h1"), F.xxhash64(F.lit("second"), *reversed(values)).alias("_h2")]
     per_key = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     return per_key.agg(F.sum("_c").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_keys")).select(
         F.lit(table_name).alias("table_name"), F.lit(",".join(keys) if keys else "*").alias("key_columns"),
