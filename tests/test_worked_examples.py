@@ -290,6 +290,23 @@ def test_knn_matches_brute_force(spark):
         assert lo - 1e-9 <= got[qid] <= hi + 1e-9
 
 
+def test_neighbours_of_wide_rows(spark):
+    import numpy as np
+    from vinecast.operators.neighbours import knn_pairs
+    rng = np.random.default_rng(4)
+    points = rng.normal(0, 1, (3000, 3)) @ rng.normal(0, 500, (3, 14)) + rng.normal(0, 1, (3000, 14))
+    names = [f"f{i}" for i in range(14)]
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], ["id", *names])
+    pairs = knn_pairs(df, df.where("id % 50 = 0"), names, "id", 5, train_id="id", exclude_self=True, rows_per_cell=100)
+    got = {}
+    for r in pairs.collect():
+        got.setdefault(r.id, []).append((r._d, r._rid))
+    assert len(got) == 60
+    for q, found in got.items():
+        d = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
+        assert [i for _, i in sorted(found)] == [i for i in np.argsort(d) if i != q][:5]
+
+
 def test_neighbours_over_many_small_cells(spark):
     import numpy as np
     from vinecast.operators.neighbours import cells, knn_pairs
