@@ -45,3 +45,13 @@ def test_tasks_that_share_the_rows_grow_the_same_trees(rows, monkeypatch):
     assert np.allclose(alone[0], boosted(rows), atol=1e-6)
     assert np.allclose(alone[1], boosted(weighted, weight="w"), atol=1e-6)
     assert not np.allclose(*alone, atol=1e-3)
+
+
+def test_a_quarter_million_rows_take_no_jobs_for_each_tree(spark):
+    rows = spark.range(0, 250_000, 1, 4).select((F.col("id") % 50).alias("a"), (F.col("id") % 7).alias("b"), (F.col("id") % 3).alias("c"), (F.col("id") % 50 * 2.0).alias("y"))
+    spark.sparkContext.setJobGroup("boosting-many", "fit")
+    try:
+        ModelSpec([], ["a", "b", "c"], "boosting", {"rounds": 8}, label="y").fit(rows)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting-many")) < 12
